@@ -10,16 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridlens.functions.calendar import with_time_features
-from gridlens.operators import daily, diagnostics, features, profiles, series, signatures
+from gridlens.operators import daily, diagnostics, evaluation, features, profiles, reports, series, signatures
+from gridlens.plans import ingest
 from gridlens.sources.tables import (
+    READING_COLUMNS,
+    READINGS_SCHEMA,
     read_asset_classes,
     read_corrections,
     read_readings,
     read_registry,
     table_path,
 )
+from gridlens.sources.workspace import output_path, write_table
 
 
 # ---------------------------------------------------------------- tables
@@ -145,3 +150,252 @@ def load_autocorrelation(spark, data_dir):
 def approx_base_load(spark, data_dir, q: float = 0.05):
     """Per meter: sketch-based low quantile of raw consumption."""
     return diagnostics.approx_base_load(readings(spark, data_dir), q)
+
+
+# ---------------------------------------------------------------- ingest and cleaning
+
+def _tag(data_dir: str) -> str:
+    """Short stable name for a data folder, used to keep outputs of different inputs apart."""
+    import hashlib
+    import os
+
+    base = os.path.basename(os.path.normpath(data_dir)) or "data"
+    return f"{base}-{hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:8]}"
+
+
+def store(spark, data_dir: str, name: str) -> str:
+    """Location of a job's stored table for this input folder under the shared folder."""
+    return output_path(spark, _tag(data_dir), name)
+
+
+def read_stored_readings(spark, path: str) -> DataFrame:
+    """A stored readings table (partitioned by ``date``) with the readings columns."""
+    schema = T.StructType(READINGS_SCHEMA.fields + [T.StructField("date", T.DateType())])
+    return spark.read.schema(schema).parquet(path).select(*READING_COLUMNS)
+
+
+def clean_readings_df(spark, data_dir):
+    return ingest.clean_readings(readings(spark, data_dir))
+
+
+def corrected_readings_df(spark, data_dir):
+    return ingest.apply_corrections(clean_readings_df(spark, data_dir), corrections(spark, data_dir))
+
+
+def clean_registry_df(spark, data_dir):
+    return ingest.clean_registry(registry(spark, data_dir))
+
+
+def ingest_meter_readings(spark, data_dir):
+    """Validate raw readings, quarantine rejects, keep the latest version per interval.
+
+    Writes the clean table partitioned by interval date and the quarantine
+    table, replacing earlier runs, and returns the stored clean table.
+    """
+    raw = readings(spark, data_dir)
+    clean_path = store(spark, data_dir, "clean_readings")
+    write_table(ingest.quarantine_readings(raw), store(spark, data_dir, "quarantine_readings"))
+    write_table(ingest.clean_readings(raw).withColumn("date", F.to_date("ts")), clean_path, ["date"])
+    return read_stored_readings(spark, clean_path)
+
+
+def quarantine_meter_readings(spark, data_dir):
+    """Raw readings the ingest rejects, with the first reason that applies."""
+    return ingest.quarantine_readings(readings(spark, data_dir))
+
+
+def parse_correction_timestamps(spark, data_dir):
+    """The corrections' interval text parsed into local timestamps (NULL when unreadable)."""
+    return ingest.parse_correction_timestamps(corrections(spark, data_dir))
+
+
+def quarantine_reading_corrections(spark, data_dir):
+    """Corrections that cannot be applied, with the first reason that applies."""
+    return ingest.quarantine_corrections(corrections(spark, data_dir))
+
+
+def apply_reading_corrections(spark, data_dir):
+    """Clean readings with the latest valid correction per interval merged in.
+
+    Stores the corrected table (partitioned by date) and the corrections
+    quarantine; rerunning replaces both with the same content.
+    """
+    corr = corrections(spark, data_dir)
+    path = store(spark, data_dir, "corrected_readings")
+    write_table(ingest.quarantine_corrections(corr), store(spark, data_dir, "quarantine_corrections"))
+    merged = ingest.apply_corrections(clean_readings_df(spark, data_dir), corr)
+    write_table(merged.withColumn("date", F.to_date("ts")), path, ["date"])
+    return read_stored_readings(spark, path)
+
+
+def ingest_meter_registry(spark, data_dir):
+    """One registry row per meter; meters with conflicting labels go to quarantine."""
+    reg = registry(spark, data_dir)
+    write_table(ingest.quarantine_registry(reg), store(spark, data_dir, "quarantine_registry"))
+    path = store(spark, data_dir, "registry")
+    write_table(ingest.clean_registry(reg), path)
+    return spark.read.parquet(path).select(*ingest.REGISTRY_COLUMNS)
+
+
+def quarantine_meter_registry(spark, data_dir):
+    """Registry meters rejected for conflicting asset labels."""
+    return ingest.quarantine_registry(registry(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reports
+
+def meter_inventory(spark, data_dir):
+    """Per meter with readings: rows, span, days, missing values, distinct intervals."""
+    return reports.meter_inventory(readings(spark, data_dir))
+
+
+def readings_without_registry(spark, data_dir):
+    """Meters sending readings that the registry does not know."""
+    return reports.readings_without_registry(readings(spark, data_dir), registry(spark, data_dir))
+
+
+def registry_without_readings(spark, data_dir):
+    """Registered meters that have sent no readings."""
+    return reports.registry_without_readings(
+        registry(spark, data_dir), clean_registry_df(spark, data_dir), readings(spark, data_dir)
+    )
+
+
+def reading_gaps(spark, data_dir):
+    """Stretches of missing quarter hours inside each meter's covered period."""
+    return reports.reading_gaps(clean_readings_df(spark, data_dir))
+
+
+def duplicate_readings_report(spark, data_dir):
+    """Per meter: repeated intervals, exact resends and conflicting versions."""
+    return reports.duplicate_readings_report(readings(spark, data_dir))
+
+
+def late_arrival_summary(spark, data_dir):
+    """Per interval date: late-arriving rows and delays."""
+    return reports.late_arrival_summary(readings(spark, data_dir))
+
+
+def daily_energy_totals(spark, data_dir):
+    """Per meter and day: energy drawn and fed in from clean readings, with completeness."""
+    return reports.daily_energy_totals(clean_readings_df(spark, data_dir))
+
+
+def monthly_energy_by_class(spark, data_dir):
+    """Monthly energy per surveyed class from corrected readings."""
+    return reports.monthly_energy_by_class(
+        corrected_readings_df(spark, data_dir), clean_registry_df(spark, data_dir)
+    )
+
+
+def labelled_counts_by_postcode(spark, data_dir):
+    """Surveyed asset adoption per postcode."""
+    return reports.labelled_counts_by_postcode(clean_registry_df(spark, data_dir), asset_classes(spark, data_dir))
+
+
+def approx_daily_active_meters(spark, data_dir):
+    """Approximate distinct reporting meters per day."""
+    return reports.approx_daily_active_meters(readings(spark, data_dir))
+
+
+def approx_hourly_consumption_quantiles(spark, data_dir):
+    """Approximate median and 95th percentile of clean consumption per clock hour."""
+    return reports.approx_hourly_consumption_quantiles(clean_readings_df(spark, data_dir))
+
+
+def net_load_by_hour_of_day(spark, data_dir):
+    """Fleet mean net load per clock hour, weekday against weekend."""
+    return reports.net_load_by_hour_of_day(clean_readings_df(spark, data_dir))
+
+
+def top_meters_by_consumption(spark, data_dir):
+    """Per postcode, the ten meters with the largest total consumption."""
+    return reports.top_meters_by_consumption(
+        corrected_readings_df(spark, data_dir), clean_registry_df(spark, data_dir)
+    )
+
+
+def postcode_hourly_net_load(spark, data_dir):
+    """Hourly energy drawn, fed in and net per postcode."""
+    return reports.postcode_hourly_net_load(
+        corrected_readings_df(spark, data_dir), clean_registry_df(spark, data_dir)
+    )
+
+
+def reading_quality_by_meter(spark, data_dir):
+    """Per meter: final intervals by quality class."""
+    return reports.reading_quality_by_meter(corrected_readings_df(spark, data_dir))
+
+
+def label_distribution(spark, data_dir):
+    """Surveyed meters per class, overall and with readings."""
+    return reports.label_distribution(clean_registry_df(spark, data_dir), readings(spark, data_dir))
+
+
+# ---------------------------------------------------------------- labelled meters and evaluation
+
+def labelled_meters_df(spark, data_dir):
+    """Meters with readings and a surveyed label: (meter_id, label)."""
+    reg = clean_registry_df(spark, data_dir).where(F.col("category_label").isNotNull())
+    with_readings = readings(spark, data_dir).select("meter_id").distinct()
+    return with_readings.join(reg.select("meter_id", F.col("category_label").alias("label")), "meter_id")
+
+
+def labelled_feature_matrix(spark, data_dir):
+    """Training set: the feature matrix of meters with a surveyed label."""
+    fm = build_feature_matrix(spark, data_dir)
+    return labelled_meters_df(spark, data_dir).join(fm, "meter_id").select(
+        "meter_id", "label", *features.FEATURE_COLUMNS
+    )
+
+
+def meters_to_score(spark, data_dir):
+    """Meters with readings but no usable label, with the reason."""
+    raw_meters = readings(spark, data_dir).select("meter_id").distinct()
+    reg = registry(spark, data_dir)
+    registered = reg.select("meter_id").distinct().withColumn("_reg", F.lit(True))
+    conflicting = ingest.quarantine_registry(reg).select("meter_id").withColumn("_conf", F.lit(True))
+    labelled = labelled_meters_df(spark, data_dir).select("meter_id")
+    rest = raw_meters.join(labelled, "meter_id", "left_anti")
+    reason = (
+        F.when(F.col("_reg").isNull(), "not_registered")
+        .when(F.col("_conf").isNotNull(), "conflicting_label")
+        .otherwise("unlabelled")
+    )
+    return rest.join(registered, "meter_id", "left").join(conflicting, "meter_id", "left").select(
+        "meter_id", reason.alias("reason")
+    )
+
+
+def class_average_profiles(spark, data_dir):
+    """Average 24-hour profile of each surveyed class."""
+    return reports.class_average_profiles(labelled_feature_matrix(spark, data_dir))
+
+
+def rule_asset_predictions(spark, data_dir):
+    """Threshold stand-in predictions for every labelled meter."""
+    return evaluation.rule_predictions(readings(spark, data_dir), labelled_meters_df(spark, data_dir))
+
+
+def prediction_accuracy(spark, data_dir):
+    return evaluation.accuracy(rule_asset_predictions(spark, data_dir))
+
+
+def macro_f1_score(spark, data_dir):
+    return evaluation.macro_f1(rule_asset_predictions(spark, data_dir))
+
+
+def confusion_matrix(spark, data_dir):
+    return evaluation.confusion_matrix(rule_asset_predictions(spark, data_dir))
+
+
+def classification_report(spark, data_dir):
+    return evaluation.classification_report(rule_asset_predictions(spark, data_dir))
+
+
+def misclassified_meters(spark, data_dir):
+    return evaluation.misclassified(rule_asset_predictions(spark, data_dir))
+
+
+def error_profile(spark, data_dir, spike_kwh: float = 1.0):
+    return evaluation.error_profile(readings(spark, data_dir), rule_asset_predictions(spark, data_dir), spike_kwh)

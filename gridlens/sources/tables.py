@@ -88,8 +88,8 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_corrections(spark: SparkSession, path: str) -> DataFrame:
-    """Correction feed as issued, NaN values read as NULL."""
-    return clean_values(_read(spark, path, CORRECTIONS_SCHEMA))
+    """Correction feed exactly as issued; consumers treat NaN values as NULL."""
+    return _read(spark, path, CORRECTIONS_SCHEMA)
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
