@@ -8,13 +8,15 @@ Each job takes ``(spark, data_dir)``, reads the tables it needs from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens.functions.calendar import with_time_features
 from gridlens.operators import daily, diagnostics, evaluation, features, profiles, reports, series, signatures
-from gridlens.plans import ingest
+from gridlens.plans import ensemble, ingest, training
 from gridlens.sources.tables import (
     READING_COLUMNS,
     READINGS_SCHEMA,
@@ -157,7 +159,6 @@ def approx_base_load(spark, data_dir, q: float = 0.05):
 def _tag(data_dir: str) -> str:
     """Short stable name for a data folder, used to keep outputs of different inputs apart."""
     import hashlib
-    import os
 
     base = os.path.basename(os.path.normpath(data_dir)) or "data"
     return f"{base}-{hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:8]}"
@@ -399,3 +400,195 @@ def misclassified_meters(spark, data_dir):
 
 def error_profile(spark, data_dir, spike_kwh: float = 1.0):
     return evaluation.error_profile(readings(spark, data_dir), rule_asset_predictions(spark, data_dir), spike_kwh)
+
+
+# ---------------------------------------------------------------- training and scoring
+
+def model_dir(spark, data_dir):
+    """Folder of the asset classifier trained on this input folder."""
+    return store(spark, data_dir, "asset_classifier")
+
+
+def _labelled_split(spark, data_dir):
+    return training.stratified_split(labelled_meters_df(spark, data_dir))
+
+
+def write_feature_schema(spark, data_dir):
+    """Ordered features the classifier uses; stored next to the model."""
+    names = training.feature_schema(labelled_feature_matrix(spark, data_dir))
+    path = os.path.join(model_dir(spark, data_dir), "feature_schema_csv")
+    frame = training.schema_frame(spark, names)
+    frame.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    return frame
+
+
+def stratified_split(spark, data_dir):
+    """Seeded 80/20 split of labelled meters, class shares kept."""
+    return _labelled_split(spark, data_dir)
+
+
+def index_labels(spark, data_dir):
+    """Class labels numbered in ascending order."""
+    return training.index_labels(labelled_meters_df(spark, data_dir))
+
+
+def balanced_class_weights(spark, data_dir):
+    """Per class: training meters and balanced row weight."""
+    return training.balanced_class_weights(_labelled_split(spark, data_dir))
+
+
+def _scaled_labelled(spark, data_dir):
+    labelled = labelled_feature_matrix(spark, data_dir)
+    names = training.feature_schema(labelled)
+    split = _labelled_split(spark, data_dir)
+    flat = training.align_features(labelled, names, ["meter_id", "label"]).join(
+        split.select("meter_id", "split"), "meter_id"
+    )
+    scaler = training.fit_scaler(flat.where(F.col("split") == "train"), names)
+    return flat, scaler
+
+
+def fit_feature_scaler(spark, data_dir):
+    """Per-feature mean and population deviation over training meters; stored with the model."""
+    _, scaler = _scaled_labelled(spark, data_dir)
+    frame = scaler.frame(spark)
+    write_table(frame, os.path.join(model_dir(spark, data_dir), "scaler_statistics"))
+    return frame
+
+
+def apply_feature_scaler(spark, data_dir):
+    """Every labelled meter's features standardised with the training statistics."""
+    flat, scaler = _scaled_labelled(spark, data_dir)
+    return flat.select("meter_id", "label", "split", scaler.array().alias("features"))
+
+
+def train_asset_classifier(spark, data_dir):
+    """Train, evaluate and save the voting ensemble; one row of test scores per model."""
+    path = model_dir(spark, data_dir)
+    ens, split, scaled = ensemble.train_ensemble(labelled_feature_matrix(spark, data_dir))
+    ens.save(spark, path)
+    write_table(split, os.path.join(path, "split"))
+    write_table(training.schema_frame(spark, ens.features), os.path.join(path, "feature_schema"))
+    metrics, preds = ensemble.evaluate(ens, scaled)
+    vote = preds["soft_vote"]
+    write_table(evaluation.confusion_matrix(vote), os.path.join(path, "confusion_matrix"))
+    write_table(evaluation.classification_report(vote), os.path.join(path, "classification_report"))
+    write_table(metrics, os.path.join(path, "metrics"))
+    return spark.read.parquet(os.path.join(path, "metrics")).select("model", "accuracy", "macro_f1", "n_test")
+
+
+def trained_ensemble(spark, data_dir) -> "ensemble.Ensemble":
+    """The saved ensemble for this input folder, trained first if none is stored yet."""
+    path = model_dir(spark, data_dir)
+    try:
+        spark.read.parquet(os.path.join(path, "metrics")).schema
+    except Exception:
+        train_asset_classifier(spark, data_dir)
+    return ensemble.Ensemble.load(spark, path)
+
+
+def train_and_evaluate_models(spark, data_dir):
+    """Test accuracy and macro F1 of the three members and the vote."""
+    path = model_dir(spark, data_dir)
+    trained_ensemble(spark, data_dir)
+    return spark.read.parquet(os.path.join(path, "metrics")).select("model", "accuracy", "macro_f1")
+
+
+def _test_predictions(spark, data_dir, name):
+    ens = trained_ensemble(spark, data_dir)
+    split = spark.read.parquet(os.path.join(model_dir(spark, data_dir), "split"))
+    test_meters = split.where(F.col("split") == "test").select("meter_id")
+    matrix = labelled_feature_matrix(spark, data_dir).join(test_meters, "meter_id")
+    scaled = ens.scaled(matrix, ["meter_id", "label"])
+    return ens.member_predictions(scaled, ["meter_id", "label"])[name]
+
+
+def logistic_regression_model(spark, data_dir):
+    """Weighted multinomial logistic regression: test meters with label, prediction, probabilities."""
+    return _test_predictions(spark, data_dir, "logistic_regression")
+
+
+def random_forest_model(spark, data_dir):
+    """Weighted random forest: test meters with label, prediction, probabilities."""
+    return _test_predictions(spark, data_dir, "random_forest")
+
+
+def boosted_trees_model(spark, data_dir):
+    """Per-class boosted trees, normalised: test meters with label, prediction, probabilities."""
+    return _test_predictions(spark, data_dir, "boosted_trees")
+
+
+def soft_vote_ensemble(spark, data_dir):
+    """Mean of the three members' probabilities on test meters."""
+    return _test_predictions(spark, data_dir, "soft_vote")
+
+
+def feature_importance(spark, data_dir):
+    """Features ranked by mean absolute logistic-regression coefficient."""
+    ens = trained_ensemble(spark, data_dir)
+    coef = ens.models["logistic_regression"].coefficientMatrix.toArray()
+    rows = []
+    for j, name in enumerate(ens.features):
+        rows.append((name, float(sum(abs(coef[i][j]) for i in range(coef.shape[0])) / coef.shape[0]), j))
+    df = spark.createDataFrame(rows, "feature STRING, importance DOUBLE, position INT")
+    w = Window.orderBy(F.col("importance").desc(), F.col("position"))
+    return df.select("feature", "importance", F.row_number().over(w).cast("int").alias("rank"))
+
+
+def align_to_feature_schema(spark, data_dir):
+    """Every meter's feature row shaped to the saved training schema."""
+    ens = trained_ensemble(spark, data_dir)
+    return training.align_features(build_feature_matrix(spark, data_dir), ens.features, ["meter_id"])
+
+
+def predict_meter_assets(spark, data_dir):
+    """Label every meter in the readings with the saved ensemble; stores the predictions."""
+    ens = trained_ensemble(spark, data_dir)
+    preds = ens.predict(build_feature_matrix(spark, data_dir)).select("meter_id", "predicted_label", "probability")
+    path = store(spark, data_dir, "predictions")
+    write_table(preds, path)
+    return spark.read.parquet(path)
+
+
+def _labelled_predictions(spark, data_dir):
+    ens = trained_ensemble(spark, data_dir)
+    return ens.predict(labelled_feature_matrix(spark, data_dir), keep=["meter_id", "label"])
+
+
+def evaluate_saved_model(spark, data_dir):
+    """Confusion counts of the saved ensemble on labelled meters, with accuracy and macro F1."""
+    preds = _labelled_predictions(spark, data_dir).select("meter_id", "label", "predicted_label")
+    acc = evaluation.accuracy(preds).select("accuracy").first()["accuracy"]
+    f1_row = evaluation.macro_f1(preds).first()
+    return evaluation.confusion_matrix(preds).select(
+        "label", "predicted_label", "n",
+        F.lit(acc).cast("double").alias("accuracy"),
+        F.lit(f1_row["macro_f1"] if f1_row else None).cast("double").alias("macro_f1"),
+    )
+
+
+def label_disagreements(spark, data_dir):
+    """Labelled meters whose registry label the saved ensemble contradicts; stored."""
+    preds = _labelled_predictions(spark, data_dir)
+    out = preds.where(F.col("predicted_label") != F.col("label")).select(
+        "meter_id", "label", "predicted_label", "probability"
+    )
+    path = store(spark, data_dir, "label_disagreements")
+    write_table(out, path)
+    return spark.read.parquet(path)
+
+
+def predicted_adoption_by_postcode(spark, data_dir):
+    """Estimated asset adoption per postcode from predictions for all meters."""
+    preds = predict_meter_assets(spark, data_dir)
+    classes = F.broadcast(asset_classes(spark, data_dir).select(
+        F.col("label").alias("predicted_label"), "has_ev", "has_pv", "has_hp"))
+    joined = preds.join(clean_registry_df(spark, data_dir).select("meter_id", "postcode"), "meter_id").join(
+        classes, "predicted_label", "left"
+    )
+    return joined.groupBy("postcode").agg(
+        F.count(F.lit(1)).alias("n_meters"),
+        F.count_if(F.coalesce("has_ev", F.lit(False))).alias("n_ev"),
+        F.count_if(F.coalesce("has_pv", F.lit(False))).alias("n_pv"),
+        F.count_if(F.coalesce("has_hp", F.lit(False))).alias("n_hp"),
+    )
