@@ -592,3 +592,32 @@ def predicted_adoption_by_postcode(spark, data_dir):
         F.count_if(F.coalesce("has_pv", F.lit(False))).alias("n_pv"),
         F.count_if(F.coalesce("has_hp", F.lit(False))).alias("n_hp"),
     )
+
+
+def default_refresh_mark(spark, data_dir):
+    """A week before the latest arrival: the mark a weekly refresh would have left."""
+    latest = readings(spark, data_dir).agg(F.max("received_at")).first()[0]
+    import datetime
+
+    return latest - datetime.timedelta(days=7)
+
+
+def refresh_changed_meter_features(spark, data_dir, since=None):
+    """Recompute and upsert the feature rows of meters with readings received after ``since``.
+
+    The stored matrix (built from rows received up to ``since`` when absent)
+    gets the refreshed rows by meter_id, and the new high-water mark, the
+    latest ``received_at`` read, is recorded beside it. Returns the refreshed rows.
+    """
+    from gridlens.streaming.tables import table_exists, upsert
+
+    r = readings(spark, data_dir)
+    since = since if since is not None else default_refresh_mark(spark, data_dir)
+    matrix_path = store(spark, data_dir, "feature_matrix")
+    if not table_exists(spark, matrix_path):
+        write_table(features.build_feature_matrix(r.where(F.col("received_at") <= F.lit(since))), matrix_path)
+    refreshed = features.refresh_features(r, since)
+    upsert(spark, matrix_path, refreshed, ["meter_id"])
+    mark = r.agg(F.max("received_at").alias("high_water_mark"))
+    write_table(mark, store(spark, data_dir, "feature_matrix_mark"))
+    return features.refresh_features(r, since)

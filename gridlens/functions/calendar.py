@@ -37,9 +37,36 @@ def is_weekend(ts) -> Column:
 
 
 def time_of_day_micros(ts) -> Column:
-    """Microseconds since local midnight."""
+    """Microseconds since local midnight, computed from the wall-clock fields.
+
+    Built from hour, minute and fractional second so that no session time
+    zone is ever involved (differences of ``TIMESTAMP_NTZ`` values can go
+    through the session zone and shift by an hour on daylight-saving days).
+    """
+    t = _c(ts)
+    whole = (F.hour(t) * 3600 + F.minute(t) * 60).cast("bigint") * F.lit(1_000_000)
+    return whole + (F.extract(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("bigint")
+
+
+def epoch_micros(ts) -> Column:
+    """Wall-clock microseconds since 1970-01-01 00:00, independent of any time zone."""
     t = _c(ts)
-    return F.timestamp_diff("MICROSECOND", F.to_date(t).cast("timestamp_ntz"), t)
+    return F.unix_date(F.to_date(t)).cast("bigint") * F.lit(86_400_000_000) + time_of_day_micros(t)
+
+
+def micros_between(start, end) -> Column:
+    """end - start in microseconds of wall-clock time."""
+    return epoch_micros(end) - epoch_micros(start)
+
+
+def as_instant(ts) -> Column:
+    """The wall-clock value read as if it were UTC, as a ``TIMESTAMP`` (for watermarks)."""
+    return F.timestamp_micros(epoch_micros(ts))
+
+
+def from_instant(ts) -> Column:
+    """Inverse of :func:`as_instant`: a UTC ``TIMESTAMP`` back to a wall-clock ``TIMESTAMP_NTZ``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_c(ts)), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def clock_micros(hour: int, minute: int = 0) -> int:

@@ -79,3 +79,14 @@ def flatten_features(matrix: DataFrame, keep: list[str] | None = None) -> DataFr
         else:
             cols.append(F.col(c))
     return matrix.select(*cols)
+
+
+def changed_meter_rows(readings: DataFrame, since) -> DataFrame:
+    """All rows (old and new) of meters that received any row after ``since``."""
+    changed = readings.where(F.col("received_at") > F.lit(since)).select("meter_id").distinct()
+    return readings.join(changed, "meter_id", "left_semi")
+
+
+def refresh_features(readings: DataFrame, since) -> DataFrame:
+    """Feature rows of the meters that received readings after ``since``, over their whole history."""
+    return build_feature_matrix(changed_meter_rows(readings, since))

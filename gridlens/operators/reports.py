@@ -14,6 +14,7 @@ from gridlens.functions.calendar import (
     QUARTER_HOUR_MICROS,
     hour_start,
     is_weekend,
+    micros_between,
     quarter_hours_on_date,
 )
 
@@ -21,10 +22,10 @@ C = "consumption_kwh"
 I = "injection_kwh"
 
 
-def _delay_hours() -> Column:
+def delay_hours() -> Column:
     """received_at minus the end of the interval (ts + 15 minutes), in hours."""
     end = F.timestamp_add("MINUTE", F.lit(15), F.col("ts"))
-    return F.timestamp_diff("MICROSECOND", end, F.col("received_at")) / F.lit(3.6e9)
+    return micros_between(end, F.col("received_at")) / F.lit(3.6e9)
 
 
 def meter_inventory(raw: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def _skip_dst(t: Column, forward: bool) -> Column:
 def reading_gaps(clean: DataFrame) -> DataFrame:
     """Maximal runs of missing quarter hours between a meter's first and last clean row."""
     w = Window.partitionBy("meter_id").orderBy("ts")
-    step = F.timestamp_diff("MICROSECOND", F.col("prev_ts"), F.col("ts")) / F.lit(QUARTER_HOUR_MICROS)
+    step = micros_between(F.col("prev_ts"), F.col("ts")) / F.lit(QUARTER_HOUR_MICROS)
     pairs = clean.select("meter_id", "ts", F.lag("ts").over(w).alias("prev_ts")).where(
         F.col("prev_ts").isNotNull()
     )
@@ -118,7 +119,7 @@ def duplicate_readings_report(raw: DataFrame) -> DataFrame:
 
 def late_arrival_summary(raw: DataFrame) -> DataFrame:
     """Per interval date: rows, rows over 1 and 7 days late, maximum and mean delay in hours."""
-    d = _delay_hours()
+    d = delay_hours()
     return raw.groupBy(F.to_date("ts").alias("date")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(d > 24).alias("n_late_1d"),
@@ -130,7 +131,7 @@ def late_arrival_summary(raw: DataFrame) -> DataFrame:
 
 def late_readings(raw: DataFrame, threshold_hours: float = 24.0) -> DataFrame:
     """Readings received more than ``threshold_hours`` after their interval ended."""
-    return raw.select("meter_id", "ts", "received_at", _delay_hours().alias("delay_hours")).where(
+    return raw.select("meter_id", "ts", "received_at", delay_hours().alias("delay_hours")).where(
         F.col("delay_hours") > threshold_hours
     )
 
