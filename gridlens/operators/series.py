@@ -152,52 +152,62 @@ def gap_filled(readings: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
-def longest_true_run(rows: DataFrame, flag: Column, name: str) -> DataFrame:
-    """Per meter, the most consecutive rows (in series order) where ``flag`` holds.
-
-    ``rows`` must carry the chunk columns of :func:`gap_filled`. A NULL flag
-    counts as false. Each chunk reports its leading run, trailing run, longest
-    inner run and size; a window over the chunk table joins runs that span
-    chunk boundaries. Returns ``(meter_id, name)``; 0 when the flag never holds.
+def longest_true_runs(rows: DataFrame, flags: dict[str, Column]) -> DataFrame:
+    """Per meter, the most consecutive rows (in series order) where each flag holds.
+
+    ``rows`` must carry the chunk columns of :func:`gap_filled`; ``flags`` maps
+    output names to boolean columns (NULL counts as false). All flags share one
+    in-chunk scan: each chunk reports, per flag, its leading run, trailing run,
+    longest inner run and size, and a window over the chunk table joins runs
+    that span chunk boundaries. Returns ``meter_id`` plus one BIGINT per flag,
+    0 when the flag never holds.
     """
-    w = chunk_window()
-    flagged = rows.select(*CHUNK_KEYS, "ts", C, I, "_rn", F.coalesce(flag, F.lit(False)).alias("_flag"))
-    last_break = F.max(F.when(~F.col("_flag"), F.col("_rn"))).over(w.rowsBetween(_UNB, 0))
-    flagged = flagged.withColumn(
-        "_run", F.when(F.col("_flag"), F.col("_rn") - F.coalesce(last_break, F.lit(0))).otherwise(0)
-    )
-    chunks = flagged.groupBy(*CHUNK_KEYS).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max("_run").alias("_inner"),
-        F.min(F.when(~F.col("_flag"), F.col("_rn"))).alias("_first_break"),
-        F.max(F.when(~F.col("_flag"), F.col("_rn"))).alias("_last_break"),
-    )
-    chunks = chunks.select(
-        *CHUNK_KEYS,
-        "_n",
-        "_inner",
-        F.coalesce(F.col("_first_break") - 1, F.col("_n")).alias("_prefix"),
-        (F.col("_n") - F.coalesce(F.col("_last_break"), F.lit(0))).alias("_suffix"),
-        F.col("_first_break").isNull().alias("_all_true"),
+    names = list(flags)
+    # Order by the position itself: ``rows`` may have been re-sorted since ``_rn``
+    # was numbered, and exact duplicate rows tie on the series order.
+    w = Window.partitionBy(*CHUNK_KEYS).orderBy("_rn").rowsBetween(_UNB, 0)
+    flagged = rows.select(
+        *CHUNK_KEYS, "ts", C, I, "_rn", *[F.coalesce(flags[n], F.lit(False)).alias(f"_f_{n}") for n in names]
     )
+    runs = {}
+    for n in names:
+        f = F.col(f"_f_{n}")
+        last_break = F.max(F.when(~f, F.col("_rn"))).over(w)
+        runs[f"_run_{n}"] = F.when(f, F.col("_rn") - F.coalesce(last_break, F.lit(0))).otherwise(0)
+    flagged = flagged.withColumns(runs)
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for n in names:
+        f = F.col(f"_f_{n}")
+        aggs += [
+            F.max(f"_run_{n}").alias(f"_inner_{n}"),
+            F.min(F.when(~f, F.col("_rn"))).alias(f"_first_{n}"),
+            F.max(F.when(~f, F.col("_rn"))).alias(f"_last_{n}"),
+        ]
+    chunks = flagged.groupBy(*CHUNK_KEYS).agg(*aggs)
     wm = _meter_chunks()
     before = wm.rowsBetween(_UNB, -1)
     rows_before = F.coalesce(F.sum("_n").over(before), F.lit(0))
-    chunks = chunks.withColumns(
-        {
-            "_rows_before": rows_before,
-            "_break_end": F.when(~F.col("_all_true"), rows_before + F.col("_n")),
-            "_break_suffix": F.when(~F.col("_all_true"), F.col("_suffix")),
-        }
-    )
-    carry_in = (
-        F.coalesce(F.last("_break_suffix", ignorenulls=True).over(before), F.lit(0))
-        + F.col("_rows_before")
-        - F.coalesce(F.last("_break_end", ignorenulls=True).over(before), F.lit(0))
-    )
-    best = F.greatest(F.col("_inner"), carry_in + F.col("_prefix"))
-    return (
-        chunks.select("meter_id", best.alias("_best"))
-        .groupBy("meter_id")
-        .agg(F.max("_best").cast("bigint").alias(name))
-    )
+    chunks = chunks.withColumn("_rows_before", rows_before)
+    marks = {}
+    for n in names:
+        all_true = F.col(f"_first_{n}").isNull()
+        suffix = F.col("_n") - F.coalesce(F.col(f"_last_{n}"), F.lit(0))
+        marks[f"_break_end_{n}"] = F.when(~all_true, F.col("_rows_before") + F.col("_n"))
+        marks[f"_break_suffix_{n}"] = F.when(~all_true, suffix)
+    chunks = chunks.withColumns(marks)
+    best = []
+    for n in names:
+        carry_in = (
+            F.coalesce(F.last(f"_break_suffix_{n}", ignorenulls=True).over(before), F.lit(0))
+            + F.col("_rows_before")
+            - F.coalesce(F.last(f"_break_end_{n}", ignorenulls=True).over(before), F.lit(0))
+        )
+        prefix = F.coalesce(F.col(f"_first_{n}") - 1, F.col("_n"))
+        best.append(F.greatest(F.col(f"_inner_{n}"), carry_in + prefix).alias(f"_best_{n}"))
+    per_chunk = chunks.select("meter_id", *best)
+    return per_chunk.groupBy("meter_id").agg(*[F.max(f"_best_{n}").cast("bigint").alias(n) for n in names])
+
+
+def longest_true_run(rows: DataFrame, flag: Column, name: str) -> DataFrame:
+    """Per meter, the most consecutive rows where ``flag`` holds (see :func:`longest_true_runs`)."""
+    return longest_true_runs(rows, {name: flag})

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.calendar import EPS, epsilon_ratio, in_clock_band
-from gridlens.operators.series import CHUNK_KEYS, gap_filled, longest_true_run
+from gridlens.operators.series import CHUNK_KEYS, gap_filled, longest_true_runs
 
 # Clock-time bands of the signatures, in hours; both ends are included.
 BANDS = {
@@ -113,12 +113,13 @@ def load_signatures(readings: DataFrame, eps: float = EPS, bands: dict | None =
         .join(meter.select("meter_id", "mean_f", (F.col("max_f") > F.col("min_f")).alias("_varies")), "meter_id")
     )
     with_mean = filled.join(chunk_mean, CHUNK_KEYS)
-    above = longest_true_run(
+    runs = longest_true_runs(
         with_mean,
-        F.col("_varies") & (F.col("filled_consumption") > F.col("mean_f")),
-        "longest_above_mean",
+        {
+            "longest_above_mean": F.col("_varies") & (F.col("filled_consumption") > F.col("mean_f")),
+            "longest_increase_streak": F.col("interval_delta") > 0,
+        },
     )
-    rising = longest_true_run(filled, F.col("interval_delta") > 0, "longest_increase_streak")
 
     m = F.col
     sig = meter.select(
@@ -129,11 +130,11 @@ def load_signatures(readings: DataFrame, eps: float = EPS, bands: dict | None =
         epsilon_ratio(m("weekend_mean"), m("weekday_mean"), eps).alias("weekend_load_factor"),
         epsilon_ratio(m("max_f"), m("mean_f"), eps).alias("peak_to_avg"),
     )
-    return _assemble(sig, above, rising)
+    return _assemble(sig, runs)
 
 
-def _assemble(sig: DataFrame, above: DataFrame, rising: DataFrame) -> DataFrame:
-    joined = sig.join(above, "meter_id", "left").join(rising, "meter_id", "left")
+def _assemble(sig: DataFrame, runs: DataFrame) -> DataFrame:
+    joined = sig.join(runs, "meter_id", "left")
     return joined.select(
         "meter_id",
         *SIGNATURE_COLUMNS[:5],

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridlens.operators import features
 from gridlens.plans import ensemble as ens_mod
+from gridlens.sources.workspace import materialize
 from tests.fixtures import readings_df
 
 CLASSES = ["Baseline", "EV_Only", "EV_PV", "HP_PV", "PV_Only"]
@@ -81,8 +82,11 @@ def test_save_and_load_give_same_predictions(spark, trained):
     path = os.path.join(tempfile.mkdtemp(prefix="gridlens-model-"), "model")
     ens.save(spark, path)
     loaded = ens_mod.Ensemble.load(spark, path)
-    a = {r["meter_id"]: (r["predicted_label"], r["probability"]) for r in ens.predict(labelled).collect()}
-    b = {r["meter_id"]: (r["predicted_label"], r["probability"]) for r in loaded.predict(labelled).collect()}
+    # Both models score one checkpointed copy: tree thresholds are training values,
+    # and a recomputed sum may differ in its last bit and take the other branch.
+    fixed = materialize(labelled)
+    a = {r["meter_id"]: (r["predicted_label"], r["probability"]) for r in ens.predict(fixed).collect()}
+    b = {r["meter_id"]: (r["predicted_label"], r["probability"]) for r in loaded.predict(fixed).collect()}
     assert a.keys() == b.keys()
     for k in a:
         assert a[k][0] == b[k][0] and a[k][1] == pytest.approx(b[k][1], abs=1e-12)
@@ -90,8 +94,9 @@ def test_save_and_load_give_same_predictions(spark, trained):
 
 def test_prediction_ignores_other_meters(trained):
     ens, _, _, labelled = trained
-    whole = {r["meter_id"]: r["predicted_label"] for r in ens.predict(labelled).collect()}
-    one = ens.predict(labelled.where(F.col("meter_id") == 3)).collect()
+    fixed = materialize(labelled)
+    whole = {r["meter_id"]: r["predicted_label"] for r in ens.predict(fixed).collect()}
+    one = ens.predict(fixed.where(F.col("meter_id") == 3)).collect()
     assert [(r["meter_id"], r["predicted_label"]) for r in one] == [(3, whole[3])]
 
 
