@@ -229,6 +229,17 @@ def apply_reading_corrections(spark, data_dir):
     return read_stored_readings(spark, path)
 
 
+def clean_feature_matrix(spark, data_dir):
+    """Per meter: the 89-feature matrix over validated, deduplicated and corrected readings.
+
+    Runs the correction job first and reads its stored table back, so the
+    feature branches (daily statistics, profiles, signatures) scan one
+    written copy instead of each redoing validation, deduplication and the
+    correction merge.
+    """
+    return features.build_feature_matrix(apply_reading_corrections(spark, data_dir))
+
+
 def ingest_meter_registry(spark, data_dir):
     """One registry row per meter; meters with conflicting labels go to quarantine."""
     reg = registry(spark, data_dir)
@@ -350,6 +361,25 @@ def labelled_feature_matrix(spark, data_dir):
     )
 
 
+def meter_feature_lookup(spark, data_dir, meter: int | None = None):
+    """One meter's feature row and surveyed label; by default the meter with the smallest id.
+
+    The meter filter reaches the Parquet scans of readings and registry, and a
+    meter's features depend on its own rows only, so the cost is one filtered
+    scan plus the work on that meter's rows. No rows for a meter without readings.
+    """
+    r = readings(spark, data_dir)
+    if meter is None:
+        meter = r.agg(F.min("meter_id")).first()[0]
+    one = r.where(F.col("meter_id") == F.lit(meter))
+    reg = ingest.clean_registry(registry(spark, data_dir).where(F.col("meter_id") == F.lit(meter)))
+    return (
+        features.build_feature_matrix(one)
+        .join(reg.select("meter_id", F.col("category_label").alias("label")), "meter_id", "left")
+        .select("meter_id", "label", *features.FEATURE_COLUMNS)
+    )
+
+
 def meters_to_score(spark, data_dir):
     """Meters with readings but no usable label, with the reason."""
     raw_meters = readings(spark, data_dir).select("meter_id").distinct()

@@ -1,6 +1,8 @@
 """Laws: results ignore row order, partitioning and other meters; chunked scans equal a plain scan."""
 
 import datetime as dt
+import os
+import tempfile
 
 from hypothesis import given, settings, HealthCheck
 from hypothesis import strategies as st
@@ -21,13 +23,21 @@ def test_feature_matrix_ignores_order_and_partitioning(spark, odd):
     b = _rows(features.build_feature_matrix(r.repartition(5, F.rand(11)).orderBy(F.rand(2))))
     assert len(a) == len(b)
     for x, y in zip(a, b):
-        for u, v in zip(x, y):
-            if isinstance(u, float):
-                assert abs(u - v) <= 1e-9 * max(1.0, abs(u))
-            elif isinstance(u, list):
-                assert all(abs(p - q) <= 1e-9 * max(1.0, abs(p)) for p, q in zip(u, v))
-            else:
-                assert u == v
+        assert _same_row(x, y)
+
+
+def _same_row(x, y):
+    """Equal rows, floats to 1e-9 relative: sums may add in another order."""
+    for u, v in zip(x, y):
+        if isinstance(u, float):
+            if abs(u - v) > 1e-9 * max(1.0, abs(u)):
+                return False
+        elif isinstance(u, list):
+            if len(u) != len(v) or not all(abs(p - q) <= 1e-9 * max(1.0, abs(p)) for p, q in zip(u, v)):
+                return False
+        elif u != v:
+            return False
+    return len(x) == len(y)
 
 
 def test_meter_features_ignore_other_meters(spark, sf0001):
@@ -66,3 +76,51 @@ def test_chunked_runs_equal_plain_scan(spark, values, step_hours):
         above = rising = [False]
     assert got["longest_above_mean"] == _longest(above)
     assert got["longest_increase_streak"] == _longest(rising)
+
+
+def _made_up_tables(folder):
+    """Made-up readings and corrections: meter 11 is untouched, 12 has a later
+    revision of one interval, 13 a negative reading, 14 a correction; the
+    catch-all code also sends rows."""
+    import pandas as pd
+
+    rows = []
+    for m in (11, 12, 13, 14, 541448819999999999):
+        for k in range(2 * 96):
+            ts = dt.datetime(2024, 1, 5) + dt.timedelta(minutes=15 * k)
+            c = 0.1 + 0.01 * ((k * 7 + m) % 13) + (1.5 if 17 <= ts.hour <= 20 else 0.0)
+            i = 0.4 if 10 <= ts.hour <= 13 and m != 13 else 0.0
+            rows.append((m, ts, c, i, "A", ts + dt.timedelta(minutes=20)))
+    t = dt.datetime(2024, 1, 5, 18, 0)
+    rows.append((12, t, 9.0, 0.0, "A", t + dt.timedelta(hours=5)))
+    rows.append((13, dt.datetime(2024, 1, 6, 3, 0), -1.0, 0.0, "A", dt.datetime(2024, 1, 6, 4, 0)))
+    readings = pd.DataFrame(rows, columns=["meter_id", "ts", "consumption_kwh", "injection_kwh", "quality", "received_at"])
+    corrections = pd.DataFrame(
+        [(14, "2024-01-06 12:00:00", 3.0, 0.0, dt.datetime(2024, 1, 8), "estimate replaced")],
+        columns=["meter_id", "interval_start", "consumption_kwh", "injection_kwh", "issued_at", "reason"],
+    )
+    for df, name in ((readings, "meter_readings"), (corrections, "reading_corrections")):
+        for col in ("ts", "received_at", "issued_at"):
+            if col in df:
+                df[col] = df[col].astype("datetime64[us]")
+        df.to_parquet(os.path.join(folder, f"{name}.parquet"), index=False)
+
+
+def test_clean_matrix_equals_raw_matrix_for_untouched_meters(spark):
+    from tests.compare import assert_same_rows, duck, sql_file
+
+    folder = tempfile.mkdtemp(prefix="gridlens-clean-")
+    _made_up_tables(folder)
+    clean = catalog.clean_feature_matrix(spark, folder)
+    by_meter = {r["meter_id"]: tuple(r) for r in clean.collect()}
+    plain = {r["meter_id"]: tuple(r) for r in features.build_feature_matrix(catalog.readings(spark, folder)).collect()}
+    assert sorted(by_meter) == [11, 12, 13, 14]
+    assert _same_row(by_meter[11], plain[11])
+    for m in (12, 13, 14):
+        assert not _same_row(by_meter[m], plain[m])
+    assert_same_rows(clean, duck(folder), sql_file(features.__file__, "clean_feature_matrix"))
+
+
+def test_lookup_filters_at_the_scan(spark, sf0001):
+    plan = catalog.meter_feature_lookup(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(meter_id), EqualTo(meter_id," in plan
