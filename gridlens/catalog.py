@@ -611,8 +611,8 @@ def label_disagreements(spark, data_dir):
 def predicted_adoption_by_postcode(spark, data_dir):
     """Estimated asset adoption per postcode from predictions for all meters."""
     preds = predict_meter_assets(spark, data_dir)
-    classes = F.broadcast(asset_classes(spark, data_dir).select(
-        F.col("label").alias("predicted_label"), "has_ev", "has_pv", "has_hp"))
+    classes = asset_classes(spark, data_dir).select(
+        F.col("label").alias("predicted_label"), "has_ev", "has_pv", "has_hp")
     joined = preds.join(clean_registry_df(spark, data_dir).select("meter_id", "postcode"), "meter_id").join(
         classes, "predicted_label", "left"
     )

@@ -174,7 +174,8 @@ def monthly_energy_by_class(corrected: DataFrame, clean_registry: DataFrame) ->
 
 def labelled_counts_by_postcode(clean_registry: DataFrame, asset_classes: DataFrame) -> DataFrame:
     """Per postcode: surveyed meters and how many have each asset; share with solar."""
-    classes = F.broadcast(asset_classes.select(F.col("label").alias("category_label"), "has_ev", "has_pv", "has_hp"))
+    # The class table is tiny; Spark's size-checked join planning broadcasts it.
+    classes = asset_classes.select(F.col("label").alias("category_label"), "has_ev", "has_pv", "has_hp")
     joined = clean_registry.where(F.col("category_label").isNotNull()).join(classes, "category_label")
     return joined.groupBy("postcode").agg(
         F.count(F.lit(1)).alias("n_meters"),

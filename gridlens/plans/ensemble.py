@@ -21,6 +21,7 @@ from pyspark.ml.classification import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlens.functions.joins import broadcast_if_small
 from gridlens.operators import evaluation
 from gridlens.plans import training
 from gridlens.plans.training import MEMBERS, Scaler, argmax_index, soft_vote
@@ -123,8 +124,8 @@ def train_ensemble(labelled: DataFrame, test_share: float = 0.2, seed: int = 42,
     weights = training.balanced_class_weights(split)
     scaled = materialize(
         flat.select("meter_id", "label", "split", scaler.array().alias("features"))
-        .join(F.broadcast(classes_df), "label")
-        .join(F.broadcast(weights.select("label", "weight")), "label", "left")
+        .join(broadcast_if_small(classes_df, len(classes)), "label")
+        .join(broadcast_if_small(weights.select("label", "weight"), len(classes)), "label", "left")
     )
     train = scaled.where(F.col("split") == "train")
     models = training.fit_members(train, len(classes), seed, lr_iter, trees, boost_rounds)

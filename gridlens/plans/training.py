@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridlens.functions.joins import broadcast_if_small
 from gridlens.operators.features import ARRAY_FEATURES, DAILY_MEASURES, flatten_features
 from gridlens.operators.signatures import SIGNATURE_COLUMNS
 
@@ -92,7 +93,7 @@ def stratified_split(labelled: DataFrame, test_share: float = 0.2, seed: int = 4
     key = F.md5(F.concat(F.lit(f"{seed}:"), F.col("meter_id").cast("string")))
     w = Window.partitionBy("label").orderBy(key, F.col("meter_id"))
     ranked = labelled.select("meter_id", "label").withColumn("_r", F.row_number().over(w))
-    return ranked.join(F.broadcast(quota_df), "label", "left").select(
+    return ranked.join(broadcast_if_small(quota_df, len(quotas)), "label", "left").select(
         "meter_id", "label",
         F.when(F.col("_r") <= F.coalesce(F.col("_quota"), F.lit(0)), "test").otherwise("train").alias("split"),
     )
