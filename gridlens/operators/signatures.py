@@ -104,13 +104,14 @@ def load_signatures(readings: DataFrame, eps: float = EPS, bands: dict | None =
     """
     bands = bands or BANDS
     filled = gap_filled(readings)
-    meter = _meter_level(_chunk_partials(filled, bands), bands)
-
-    # The meter mean travels to its rows through the chunk table, so the join is
-    # on the chunk key that the rows are already partitioned by.
-    chunk_mean = (
-        filled.select(*CHUNK_KEYS).distinct()
-        .join(meter.select("meter_id", "mean_f", (F.col("max_f") > F.col("min_f")).alias("_varies")), "meter_id")
+    partials = _chunk_partials(filled, bands)
+    meter = _meter_level(partials, bands)
+
+    # The meter mean travels to its rows through the chunk table (one row per
+    # chunk, taken from the partials), so the join is on the chunk key that the
+    # rows are already partitioned by.
+    chunk_mean = partials.select(*CHUNK_KEYS).join(
+        meter.select("meter_id", "mean_f", (F.col("max_f") > F.col("min_f")).alias("_varies")), "meter_id"
     )
     with_mean = filled.join(chunk_mean, CHUNK_KEYS)
     runs = longest_true_runs(
