@@ -31,7 +31,14 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet, replacing whatever the previous run left there."""
+    """Write ``df`` as Parquet, replacing whatever the previous run left there.
+
+    A partitioned write is rebalanced on its partition columns first, so each
+    partition value gets files of the advisory size (a large value is split over
+    several tasks) instead of one small file from every task that holds it.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -24,6 +24,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _write(df: DataFrame, path: str, partition_by: list[str] | None) -> None:
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
