@@ -81,12 +81,23 @@ def _skip_dst(t: Column, forward: bool) -> Column:
 
 
 def reading_gaps(clean: DataFrame) -> DataFrame:
-    """Maximal runs of missing quarter hours between a meter's first and last clean row."""
-    w = Window.partitionBy("meter_id").orderBy("ts")
-    step = micros_between(F.col("prev_ts"), F.col("ts")) / F.lit(QUARTER_HOUR_MICROS)
-    pairs = clean.select("meter_id", "ts", F.lag("ts").over(w).alias("prev_ts")).where(
-        F.col("prev_ts").isNotNull()
+    """Maximal runs of missing quarter hours between a meter's first and last clean row.
+
+    The previous row's time comes from a lag inside each meter-day, or, for a
+    day's first row, from the latest time of the meter's previous day with
+    rows; that carry runs over a table of one row per meter-day, so a meter
+    with a very large history is still spread over many tasks.
+    """
+    rows = clean.select("meter_id", "ts", F.to_date("ts").alias("_day"))
+    in_day = rows.withColumn("_lag", F.lag("ts").over(Window.partitionBy("meter_id", "_day").orderBy("ts")))
+    days = rows.groupBy("meter_id", "_day").agg(F.max("ts").alias("_last"))
+    carry = days.select(
+        "meter_id", "_day", F.lag("_last").over(Window.partitionBy("meter_id").orderBy("_day")).alias("_carry")
     )
+    step = micros_between(F.col("prev_ts"), F.col("ts")) / F.lit(QUARTER_HOUR_MICROS)
+    pairs = in_day.join(carry, ["meter_id", "_day"]).select(
+        "meter_id", "ts", F.coalesce("_lag", "_carry").alias("prev_ts")
+    ).where(F.col("prev_ts").isNotNull())
     gaps = pairs.select(
         "meter_id",
         _skip_dst(F.timestamp_add("MINUTE", F.lit(15), F.col("prev_ts")), True).alias("gap_start"),

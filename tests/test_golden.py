@@ -161,3 +161,17 @@ def test_all_null_meter_gets_zeros(spark):
     row.pop("meter_id")
     assert len(row) == 89
     assert all(v == 0 for v in row.values())
+
+
+def test_gap_across_an_empty_day(spark):
+    from gridlens.operators import reports
+
+    rows = [
+        (1, dt.datetime(2024, 1, 1, 23, 30), 1.0, 0.0),
+        (1, dt.datetime(2024, 1, 1, 23, 45), 1.0, 0.0),
+        (1, dt.datetime(2024, 1, 3, 0, 15), 1.0, 0.0),
+        (1, dt.datetime(2024, 1, 3, 0, 30), 1.0, 0.0),
+        (2, dt.datetime(2024, 1, 2, 10, 0), 1.0, 0.0),
+    ]
+    got = [tuple(r) for r in reports.reading_gaps(readings_df(spark, rows)).collect()]
+    assert got == [(1, dt.datetime(2024, 1, 2, 0, 0), dt.datetime(2024, 1, 3, 0, 0), 97)]
