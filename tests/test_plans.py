@@ -21,3 +21,17 @@ def test_readings_scan_prunes_columns(spark, sf0001):
 def test_single_meter_lookup_pushes_filter(spark, sf0001):
     plan = _plan(catalog.single_meter_series(spark, sf0001))
     assert "PushedFilters: [IsNotNull(meter_id), EqualTo(meter_id," in plan
+
+
+def test_broadcast_only_within_the_row_limit(spark):
+    from gridlens.functions.joins import broadcast_if_small
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).withColumnRenamed("id", "k")
+        small = spark.range(10).withColumnRenamed("id", "k")
+        assert "BroadcastHashJoin" in _plan(big.join(broadcast_if_small(small, 10, limit=100), "k"))
+        assert "BroadcastHashJoin" not in _plan(big.join(broadcast_if_small(small, 1000, limit=100), "k"))
+        assert "BroadcastHashJoin" not in _plan(big.join(broadcast_if_small(small, None), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
