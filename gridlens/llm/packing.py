@@ -19,6 +19,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -36,8 +37,8 @@ END_TOKEN = 1
 #: Remainders packed together in one task.
 GROUP_PIECES = 50_000
 #: Words whose ids a worker remembers before it starts afresh.
-_CACHED_STEMS = 1_000_000
-_SLICE_BYTES = 6_000_000
+_CACHED_STEMS = 600_000
+_SLICE_BYTES = 3_000_000
 _LENGTH_BINS = 256
 _SOLVER_STEPS = 150
 
@@ -68,15 +69,36 @@ class WordEncoder:
     def __init__(self, definition: bytes):
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.stems: dict[str, bytes] = {}
+        # Which ids end a word, if the vocabulary marks them.
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_words = np.zeros(max(vocabulary.values()) + 1, bool) if suffix else None
+        if suffix:
+            self.ends_words[[i for t, i in vocabulary.items() if t.endswith(suffix)]] = True
+
+    def _encode_new(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, by way of lines of many words where the end of each can be told."""
+        lines = [" ".join(words[k : k + 50]) for k in range(0, len(words), 50)]
+        if self.ends_words is not None and all(map(str.isalpha, words)):
+            encoded = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+            ids = np.concatenate([np.array(e.ids, "<u4") for e in encoded])
+            stops = (np.flatnonzero(self.ends_words[ids]) + 1) * 4
+            if len(stops) == len(words):
+                flat = ids.tobytes()
+                return [flat[a:b] for a, b in zip([0, *stops[:-1].tolist()], stops.tolist())]
+        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
     def _encode_stems(self, stems: list[str]) -> Ragged:
         known = list(map(self.stems.get, stems))
-        new = [s for s, x in zip(stems, known) if x is None]
+        new = sorted((s for s, x in zip(stems, known) if x is None), key=str.isalpha)
         if new:
-            if len(self.stems) > _CACHED_STEMS:
-                self.stems.clear()
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            learnt = {s: np.array(x, "<u4").tobytes() for s, x in zip(new, ids)}
+            if len(self.stems) > _CACHED_STEMS:  # frequent words came first
+                self.stems = dict(islice(self.stems.items(), _CACHED_STEMS // 2))
+            learnt = {}
+            for k in range(0, len(new), 2000):  # an encoding takes much more memory than its ids
+                part = new[k : k + 2000]
+                learnt.update(zip(part, self._encode_new(part)))
             self.stems.update(learnt)
             known = [learnt[s] if x is None else x for s, x in zip(stems, known)]
         return Ragged(np.frombuffer(b"".join(known), "<u4"), np.fromiter(map(len, known), np.int64, len(known)) // 4)
