@@ -150,9 +150,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str =
     repeated = heads.groupBy("head").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     wanted = heads.join(repeated, "head", "left_semi").groupBy("key").agg(F.collect_set("position").alias("positions"))
     texts = docs.select(key, F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).join(wanted, "key")
-    suffixes = materialize(
-        texts.select("doc_id", F.explode(_suffixes(F.col("text"), F.col("positions"), min_words)).alias("s")).select("doc_id", "s.*")
-    )
+    suffixes = texts.select("doc_id", F.explode(_suffixes(F.col("text"), F.col("positions"), min_words)).alias("s")).select("doc_id", "s.*")
     order = ["after", "before", "doc_id", "position"]
     compare = _compare_neighbours(min_words)
     compared = materialize(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, _MATCH_DDL))
