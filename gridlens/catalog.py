@@ -8,6 +8,7 @@ Each job takes ``(spark, data_dir)``, reads the tables it needs from
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,7 +27,7 @@ from gridlens.sources.tables import (
     read_registry,
     table_path,
 )
-from gridlens.sources.workspace import output_path, write_table
+from gridlens.sources.workspace import input_fingerprint, materialize, output_path, read_table, table_exists, write_table
 
 
 # ---------------------------------------------------------------- tables
@@ -169,12 +170,6 @@ def store(spark, data_dir: str, name: str) -> str:
     return output_path(spark, _tag(data_dir), name)
 
 
-def read_stored_readings(spark, path: str) -> DataFrame:
-    """A stored readings table (partitioned by ``date``) with the readings columns."""
-    schema = T.StructType(READINGS_SCHEMA.fields + [T.StructField("date", T.DateType())])
-    return spark.read.schema(schema).parquet(path).select(*READING_COLUMNS)
-
-
 def clean_readings_df(spark, data_dir):
     return ingest.clean_readings(readings(spark, data_dir))
 
@@ -194,15 +189,14 @@ def ingest_meter_readings(spark, data_dir):
     table, replacing earlier runs, and returns the stored clean table.
     """
     raw = readings(spark, data_dir)
-    clean_path = store(spark, data_dir, "clean_readings")
     write_table(ingest.quarantine_readings(raw), store(spark, data_dir, "quarantine_readings"))
-    write_table(ingest.clean_readings(raw).withColumn("date", F.to_date("ts")), clean_path, ["date"])
-    return read_stored_readings(spark, clean_path)
+    clean = ingest.clean_readings(raw).withColumn("date", F.to_date("ts"))
+    return write_table(clean, store(spark, data_dir, "clean_readings"), ["date"]).select(*READING_COLUMNS)
 
 
 def quarantine_meter_readings(spark, data_dir):
-    """Raw readings the ingest rejects, with the first reason that applies."""
-    return ingest.quarantine_readings(readings(spark, data_dir))
+    """Raw readings the ingest rejects, with the first reason that applies; stored."""
+    return write_table(ingest.quarantine_readings(readings(spark, data_dir)), store(spark, data_dir, "quarantine_readings"))
 
 
 def parse_correction_timestamps(spark, data_dir):
@@ -211,8 +205,9 @@ def parse_correction_timestamps(spark, data_dir):
 
 
 def quarantine_reading_corrections(spark, data_dir):
-    """Corrections that cannot be applied, with the first reason that applies."""
-    return ingest.quarantine_corrections(corrections(spark, data_dir))
+    """Corrections that cannot be applied, with the first reason that applies; stored."""
+    rejected = ingest.quarantine_corrections(corrections(spark, data_dir))
+    return write_table(rejected, store(spark, data_dir, "quarantine_corrections"))
 
 
 def apply_reading_corrections(spark, data_dir):
@@ -222,11 +217,10 @@ def apply_reading_corrections(spark, data_dir):
     quarantine; rerunning replaces both with the same content.
     """
     corr = corrections(spark, data_dir)
-    path = store(spark, data_dir, "corrected_readings")
     write_table(ingest.quarantine_corrections(corr), store(spark, data_dir, "quarantine_corrections"))
     merged = ingest.apply_corrections(clean_readings_df(spark, data_dir), corr)
-    write_table(merged.withColumn("date", F.to_date("ts")), path, ["date"])
-    return read_stored_readings(spark, path)
+    merged = merged.withColumn("date", F.to_date("ts"))
+    return write_table(merged, store(spark, data_dir, "corrected_readings"), ["date"]).select(*READING_COLUMNS)
 
 
 def clean_feature_matrix(spark, data_dir):
@@ -244,14 +238,12 @@ def ingest_meter_registry(spark, data_dir):
     """One registry row per meter; meters with conflicting labels go to quarantine."""
     reg = registry(spark, data_dir)
     write_table(ingest.quarantine_registry(reg), store(spark, data_dir, "quarantine_registry"))
-    path = store(spark, data_dir, "registry")
-    write_table(ingest.clean_registry(reg), path)
-    return spark.read.parquet(path).select(*ingest.REGISTRY_COLUMNS)
+    return write_table(ingest.clean_registry(reg), store(spark, data_dir, "registry")).select(*ingest.REGISTRY_COLUMNS)
 
 
 def quarantine_meter_registry(spark, data_dir):
-    """Registry meters rejected for conflicting asset labels."""
-    return ingest.quarantine_registry(registry(spark, data_dir))
+    """Registry meters rejected for conflicting asset labels; stored."""
+    return write_table(ingest.quarantine_registry(registry(spark, data_dir)), store(spark, data_dir, "quarantine_registry"))
 
 
 # ---------------------------------------------------------------- reports
@@ -355,8 +347,10 @@ def labelled_meters_df(spark, data_dir):
 
 def labelled_feature_matrix(spark, data_dir):
     """Training set: the feature matrix of meters with a surveyed label."""
-    fm = build_feature_matrix(spark, data_dir)
-    return labelled_meters_df(spark, data_dir).join(fm, "meter_id").select(
+    labelled = labelled_meters_df(spark, data_dir)
+    # A meter's features depend on its own rows alone, so the others are left out before any work on them.
+    wanted = readings(spark, data_dir).join(labelled.select("meter_id"), "meter_id", "left_semi")
+    return labelled.join(features.build_feature_matrix(wanted), "meter_id").select(
         "meter_id", "label", *features.FEATURE_COLUMNS
     )
 
@@ -435,8 +429,9 @@ def error_profile(spark, data_dir, spike_kwh: float = 1.0):
 # ---------------------------------------------------------------- training and scoring
 
 def model_dir(spark, data_dir):
-    """Folder of the asset classifier trained on this input folder."""
-    return store(spark, data_dir, "asset_classifier")
+    """Folder of the asset classifier trained on these very files; other files get another one."""
+    tables = [table_path(data_dir, t) for t in ("meter_readings", "meter_registry")]
+    return store(spark, data_dir, f"asset_classifier-{input_fingerprint(spark, tables)}")
 
 
 def _labelled_split(spark, data_dir):
@@ -503,30 +498,27 @@ def train_asset_classifier(spark, data_dir):
     vote = preds["soft_vote"]
     write_table(evaluation.confusion_matrix(vote), os.path.join(path, "confusion_matrix"))
     write_table(evaluation.classification_report(vote), os.path.join(path, "classification_report"))
-    write_table(metrics, os.path.join(path, "metrics"))
-    return spark.read.parquet(os.path.join(path, "metrics")).select("model", "accuracy", "macro_f1", "n_test")
+    # The scores come last: with them the model counts as complete.
+    return write_table(metrics, os.path.join(path, "metrics")).select("model", "accuracy", "macro_f1", "n_test")
 
 
 def trained_ensemble(spark, data_dir) -> "ensemble.Ensemble":
-    """The saved ensemble for this input folder, trained first if none is stored yet."""
+    """The saved ensemble for these very tables, trained first if there is none."""
     path = model_dir(spark, data_dir)
-    try:
-        spark.read.parquet(os.path.join(path, "metrics")).schema
-    except Exception:
+    if not table_exists(spark, os.path.join(path, "metrics")):
         train_asset_classifier(spark, data_dir)
     return ensemble.Ensemble.load(spark, path)
 
 
 def train_and_evaluate_models(spark, data_dir):
     """Test accuracy and macro F1 of the three members and the vote."""
-    path = model_dir(spark, data_dir)
     trained_ensemble(spark, data_dir)
-    return spark.read.parquet(os.path.join(path, "metrics")).select("model", "accuracy", "macro_f1")
+    return read_table(spark, os.path.join(model_dir(spark, data_dir), "metrics")).select("model", "accuracy", "macro_f1")
 
 
 def _test_predictions(spark, data_dir, name):
     ens = trained_ensemble(spark, data_dir)
-    split = spark.read.parquet(os.path.join(model_dir(spark, data_dir), "split"))
+    split = read_table(spark, os.path.join(model_dir(spark, data_dir), "split"))
     test_meters = split.where(F.col("split") == "test").select("meter_id")
     matrix = labelled_feature_matrix(spark, data_dir).join(test_meters, "meter_id")
     scaled = ens.scaled(matrix, ["meter_id", "label"])
@@ -575,9 +567,7 @@ def predict_meter_assets(spark, data_dir):
     """Label every meter in the readings with the saved ensemble; stores the predictions."""
     ens = trained_ensemble(spark, data_dir)
     preds = ens.predict(build_feature_matrix(spark, data_dir)).select("meter_id", "predicted_label", "probability")
-    path = store(spark, data_dir, "predictions")
-    write_table(preds, path)
-    return spark.read.parquet(path)
+    return write_table(preds, store(spark, data_dir, "predictions"))
 
 
 def _labelled_predictions(spark, data_dir):
@@ -587,7 +577,7 @@ def _labelled_predictions(spark, data_dir):
 
 def evaluate_saved_model(spark, data_dir):
     """Confusion counts of the saved ensemble on labelled meters, with accuracy and macro F1."""
-    preds = _labelled_predictions(spark, data_dir).select("meter_id", "label", "predicted_label")
+    preds = materialize(_labelled_predictions(spark, data_dir).select("meter_id", "label", "predicted_label"))
     acc = evaluation.accuracy(preds).select("accuracy").first()["accuracy"]
     f1_row = evaluation.macro_f1(preds).first()
     return evaluation.confusion_matrix(preds).select(
@@ -603,9 +593,7 @@ def label_disagreements(spark, data_dir):
     out = preds.where(F.col("predicted_label") != F.col("label")).select(
         "meter_id", "label", "predicted_label", "probability"
     )
-    path = store(spark, data_dir, "label_disagreements")
-    write_table(out, path)
-    return spark.read.parquet(path)
+    return write_table(out, store(spark, data_dir, "label_disagreements"))
 
 
 def predicted_adoption_by_postcode(spark, data_dir):
@@ -625,29 +613,31 @@ def predicted_adoption_by_postcode(spark, data_dir):
 
 
 def default_refresh_mark(spark, data_dir):
-    """A week before the latest arrival: the mark a weekly refresh would have left."""
+    """The latest arrival that the previous refresh read, or a week before the latest one at the first run."""
+    marks = store(spark, data_dir, "feature_matrix_mark")
+    if table_exists(spark, marks):
+        return read_table(spark, marks).first()["high_water_mark"]
     latest = readings(spark, data_dir).agg(F.max("received_at")).first()[0]
-    import datetime
-
     return latest - datetime.timedelta(days=7)
 
 
 def refresh_changed_meter_features(spark, data_dir, since=None):
     """Recompute and upsert the feature rows of meters with readings received after ``since``.
 
-    The stored matrix (built from rows received up to ``since`` when absent)
-    gets the refreshed rows by meter_id, and the new high-water mark, the
-    latest ``received_at`` read, is recorded beside it. Returns the refreshed rows.
+    ``since`` defaults to the mark that the previous run recorded. The stored
+    matrix (built from rows received up to ``since`` when absent) gets the
+    refreshed rows by meter_id, then the new mark, the latest ``received_at``
+    read, is recorded. Returns the refreshed rows.
     """
-    from gridlens.streaming.tables import table_exists, upsert
-
     r = readings(spark, data_dir)
     since = since if since is not None else default_refresh_mark(spark, data_dir)
-    matrix_path = store(spark, data_dir, "feature_matrix")
-    if not table_exists(spark, matrix_path):
-        write_table(features.build_feature_matrix(r.where(F.col("received_at") <= F.lit(since))), matrix_path)
-    refreshed = features.refresh_features(r, since)
-    upsert(spark, matrix_path, refreshed, ["meter_id"])
-    mark = r.agg(F.max("received_at").alias("high_water_mark"))
-    write_table(mark, store(spark, data_dir, "feature_matrix_mark"))
-    return features.refresh_features(r, since)
+    mark = r.agg(F.max("received_at").alias("high_water_mark")).first()
+    path = store(spark, data_dir, "feature_matrix")
+    if table_exists(spark, path):
+        stored = read_table(spark, path)
+    else:
+        stored = write_table(features.build_feature_matrix(r.where(F.col("received_at") <= F.lit(since))), path)
+    refreshed = write_table(features.refresh_features(r, since), store(spark, data_dir, "refreshed_features"))
+    write_table(stored.join(refreshed.select("meter_id"), "meter_id", "left_anti").unionByName(refreshed), path)
+    write_table(spark.createDataFrame([mark], "high_water_mark timestamp_ntz"), store(spark, data_dir, "feature_matrix_mark"))
+    return refreshed

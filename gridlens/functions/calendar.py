@@ -101,17 +101,12 @@ def quarter_hours_on_date(d) -> Column:
     """Number of quarter hours a local calendar date has on the wall clock.
 
     96 on an ordinary day; the spring daylight-saving day loses the hour from
-    02:00 to 03:00 (last Sunday of March) and has 92, the autumn day (last
-    Sunday of October) repeats an hour and has 100.
+    02:00 to 03:00 (last Sunday of March) and has 92. The autumn day repeats an
+    hour that the wall clock doesn't tell apart, so it has 96 too.
     """
     d = _c(d)
     last_sunday_march = F.next_day(F.make_date(F.year(d), F.lit(3), F.lit(24)), "Sun")
-    last_sunday_october = F.next_day(F.make_date(F.year(d), F.lit(10), F.lit(24)), "Sun")
-    return (
-        F.when(d == last_sunday_march, F.lit(92))
-        .when(d == last_sunday_october, F.lit(100))
-        .otherwise(F.lit(96))
-    )
+    return F.when(d == last_sunday_march, F.lit(92)).otherwise(F.lit(96))
 
 
 def with_time_features(df: DataFrame, ts: str = "ts") -> DataFrame:

@@ -23,6 +23,6 @@ WITH raw AS (
          count(*) AS n_intervals, count(*) FILTER (WHERE consumption_kwh IS NULL) AS n_missing
   FROM clean GROUP BY ALL
 )
-SELECT *, CASE WHEN date = DATE '2024-03-31' THEN 92 WHEN date = DATE '2024-10-27' THEN 100 ELSE 96 END AS expected_intervals,
-       n_intervals - n_missing = (CASE WHEN date = DATE '2024-03-31' THEN 92 WHEN date = DATE '2024-10-27' THEN 100 ELSE 96 END) AS complete
+SELECT *, CASE WHEN date = DATE '2024-03-31' THEN 92 ELSE 96 END AS expected_intervals,
+       n_intervals - n_missing = (CASE WHEN date = DATE '2024-03-31' THEN 92 ELSE 96 END) AS complete
 FROM per_day

@@ -70,10 +70,18 @@ def injection_dayparts(readings: DataFrame) -> DataFrame:
     )
 
 
+def _varies(x: str):
+    """Whether a column's values differ by more than rounding."""
+    return F.max(x) - F.min(x) > 1e-12 * F.greatest(F.abs(F.max(x)), F.abs(F.min(x)))
+
+
 def safe_correlation(x: str, y: str):
-    """Pearson correlation, NULL below two pairs or when either side is constant."""
+    """Pearson correlation, NULL below two pairs or when either side is constant.
+
+    Means of equal values can differ in the last bit, which is no variance.
+    """
     r = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
-    return F.when(F.count(F.lit(1)) >= 2, r)
+    return F.when((F.count(F.lit(1)) >= 2) & _varies(x) & _varies(y), r)
 
 
 def load_autocorrelation(readings: DataFrame, lags=(1, 24)) -> DataFrame:

@@ -45,13 +45,17 @@ def aggregate_features(readings: DataFrame) -> DataFrame:
     )
 
 
+def _filled_with(zero):
+    return lambda x: F.coalesce(x, zero)
+
+
 def zero_fill(matrix: DataFrame) -> DataFrame:
     """Every NULL feature becomes 0, array elements included."""
     out = []
     for c in matrix.columns:
         if c in ARRAY_FEATURES:
             zero = F.lit(0) if c == "peak_hour_mode" else F.lit(0.0)
-            out.append(F.transform(F.col(c), lambda x, z=zero: F.coalesce(x, z)).alias(c))
+            out.append(F.transform(F.col(c), _filled_with(zero)).alias(c))
         elif c in DAILY_MEASURES or c in SIGNATURE_COLUMNS:
             zero = F.lit(0).cast("bigint") if c.startswith("longest") else F.lit(0.0)
             out.append(F.coalesce(F.col(c), zero).alias(c))

@@ -15,7 +15,7 @@ WITH clean AS (
     ON a.meter_id = b.meter_id AND b.t = a.t - INTERVAL 24 HOUR
 ), corr AS (
   SELECT meter_id, k,
-         CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN
+         CASE WHEN count(*) >= 2 AND max(x) - min(x) > 1e-12 * greatest(abs(max(x)), abs(min(x))) AND max(y) - min(y) > 1e-12 * greatest(abs(max(y)), abs(min(y))) THEN
               covar_pop(x, y) / sqrt(var_pop(x) * var_pop(y)) END AS r
   FROM pairs GROUP BY meter_id, k
 )

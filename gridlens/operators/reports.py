@@ -49,7 +49,7 @@ def readings_without_registry(raw: DataFrame, registry: DataFrame) -> DataFrame:
 
 def registry_without_readings(registry: DataFrame, clean_registry: DataFrame, raw: DataFrame) -> DataFrame:
     """Registered meters with no readings, with their cleaned label (NULL if rejected)."""
-    meters = registry.select("meter_id").distinct().join(raw.select("meter_id"), "meter_id", "left_anti")
+    meters = registry.select("meter_id").distinct().join(raw.select("meter_id").distinct(), "meter_id", "left_anti")
     return meters.join(clean_registry.select("meter_id", "category_label"), "meter_id", "left")
 
 

@@ -25,7 +25,7 @@ from gridlens.functions.joins import broadcast_if_small
 from gridlens.operators import evaluation
 from gridlens.plans import training
 from gridlens.plans.training import MEMBERS, Scaler, argmax_index, soft_vote
-from gridlens.sources.workspace import materialize, write_table
+from gridlens.sources.workspace import materialize, read_table, write_table
 
 
 @dataclass
@@ -50,11 +50,11 @@ class Ensemble:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Ensemble":
-        schema = sorted(spark.read.parquet(os.path.join(path, "schema")).collect(), key=lambda r: r["position"])
-        scaler = Scaler.from_frame(spark.read.parquet(os.path.join(path, "scaler")))
+        schema = sorted(read_table(spark, os.path.join(path, "schema")).collect(), key=lambda r: r["position"])
+        scaler = Scaler.from_frame(read_table(spark, os.path.join(path, "scaler")))
         classes = [
             r["label"]
-            for r in sorted(spark.read.parquet(os.path.join(path, "classes")).collect(), key=lambda r: r["label_index"])
+            for r in sorted(read_table(spark, os.path.join(path, "classes")).collect(), key=lambda r: r["label_index"])
         ]
         models = {
             "logistic_regression": LogisticRegressionModel.load(os.path.join(path, "logistic_regression")),

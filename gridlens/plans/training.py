@@ -68,10 +68,9 @@ def split_quotas(class_counts: dict[str, int], test_share: float) -> dict[str, i
     if n == 0:
         return {}
     t = math.ceil(test_share * n - 1e-9)
-    exact = {c: t * k / n for c, k in class_counts.items()}
-    quota = {c: math.floor(v) for c, v in exact.items()}
+    quota = {c: t * k // n for c, k in class_counts.items()}
     left = t - sum(quota.values())
-    order = sorted(class_counts, key=lambda c: (-(exact[c] - quota[c]), c))
+    order = sorted(class_counts, key=lambda c: (-(t * class_counts[c] % n), c))
     for c in order[:left]:
         quota[c] += 1
     return quota

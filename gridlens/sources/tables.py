@@ -127,7 +127,7 @@ def read_pandas_readings(spark: SparkSession, path: str) -> DataFrame:
     ts = F.col("Timestamp")
     if isinstance(raw.schema["Timestamp"].dataType, T.LongType):
         ts = F.timestamp_add(
-            "MICROSECOND", F.floor(ts / 1000), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+            "MICROSECOND", F.expr("`Timestamp` div 1000"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
         )
     else:
         ts = ts.cast("timestamp_ntz")

@@ -7,7 +7,10 @@ callers can always pass an explicit output path instead.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,8 +33,44 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "gridlens", *parts)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet, replacing whatever the previous run left there.
+def _folder(spark: SparkSession, path: str):
+    """The path's file system and its Hadoop path."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), p
+
+
+def complete_parts(spark: SparkSession, path: str, kind: str) -> list[str]:
+    """Folders ``<kind>=...`` under ``path`` whose write has ended, in order of name.
+
+    A missing ``path`` has none; any other storage error is raised.
+    """
+    fs, p = _folder(spark, path)
+    if not fs.exists(p):
+        return []
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+    done = spark._jvm.org.apache.hadoop.fs.Path
+    return [f"{path}/{n}" for n in names if n.startswith(f"{kind}=") and fs.exists(done(f"{path}/{n}/_SUCCESS"))]
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`write_table` has completed a version of the table."""
+    return bool(complete_parts(spark, path, "version"))
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete version of a stored table."""
+    versions = complete_parts(spark, path, "version")
+    if not versions:
+        raise FileNotFoundError(f"No stored table at {path}")
+    return spark.read.parquet(versions[-1])
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Store ``df`` as the table's new version and return it as stored.
+
+    Earlier versions stay as they are: a stop during the write leaves the last
+    complete one in force, and tables read from them go on working. Versions no
+    longer read can be deleted by whoever runs the store.
 
     A partitioned write is rebalanced on its partition columns first, so each
     partition value gets files of the advisory size (a large value is split over
@@ -39,10 +78,24 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     """
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    w = df.write.mode("overwrite")
+    w = df.write
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    version = f"{path}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    w.parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version).select(*df.columns)
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Short hash of the files under ``paths``: their names, sizes and times of change."""
+    found = []
+    for path in paths:
+        fs, p = _folder(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
 
 
 def materialize(df: DataFrame, eager: bool = True) -> DataFrame:

@@ -1,35 +1,28 @@
 """Streaming versions of the ingest, correction, statistics and scoring jobs.
 
 Every job reads a folder of arriving Parquet files (``readStream`` with an
-explicit schema), keeps its progress in a checkpoint folder, and maintains a
-stored table; after all files have arrived the table equals the batch job
-over the whole input, whatever the batch boundaries, and a stop and restart
-from the checkpoint neither loses nor repeats rows.
-
-Aggregating streams keep their partial aggregates in the state store with no
-watermark, so a reading counts however late it arrives; the arrival-volume
-stream windows on arrival time, which only grows, so its watermark drops nothing.
+explicit schema), keeps its progress in a checkpoint folder, and stores one
+part for each micro-batch. The ``stored_*`` functions combine the parts; after
+all files have arrived their result equals the batch job over the whole input,
+whatever the batch boundaries, and a stop and restart from the checkpoint
+neither loses nor repeats rows. No reading is dropped for arriving late.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridlens.functions.calendar import as_instant, from_instant
+from gridlens.functions.calendar import hour_start
 from gridlens.operators import daily, features, profiles, reports
 from gridlens.plans import ingest
 from gridlens.plans.ensemble import Ensemble
 from gridlens.sources.tables import CORRECTIONS_SCHEMA, READING_COLUMNS, READINGS_SCHEMA, clean_values
-from gridlens.streaming.tables import (
-    merge_latest,
-    table_exists,
-    upsert,
-    write_batch_partition,
-)
+from gridlens.streaming.tables import latest_rows, read_batches, write_batch
 
 C = "consumption_kwh"
 I = "injection_kwh"
@@ -60,46 +53,47 @@ def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 def ingest_stream(spark: SparkSession, source: str, clean_path: str, quarantine_path: str,
                   checkpoint: str, files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Validate each micro-batch, quarantine rejects, merge the latest version per interval."""
+    """Validate each micro-batch: quarantine rejects, store the latest version per interval."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(ingest.quarantine_readings(batch), quarantine_path, batch_id)
-        valid = ingest.valid_readings(batch).withColumn("date", F.to_date("ts"))
-        merge_latest(spark, clean_path, valid, ["meter_id", "ts"], ["received_at", C, I], ["quality"], ["date"])
+        write_batch(ingest.quarantine_readings(batch), quarantine_path, batch_id)
+        write_batch(ingest.clean_readings(batch), clean_path, batch_id)
 
     stream = read_reading_stream(spark, source, files_per_batch)
     return _start(stream.writeStream.foreachBatch(per_batch), checkpoint, available_now)
 
 
-def corrections_stream(spark: SparkSession, source: str, clean_path: str, corrected_path: str,
-                       quarantine_path: str, checkpoint: str, files_per_batch: int | None = None,
-                       available_now: bool = True) -> StreamingQuery:
-    """Merge arriving corrections into the corrected readings table.
+def stored_readings(spark: SparkSession, clean_path: str) -> DataFrame:
+    """The clean readings of :func:`ingest_stream`, the latest version per interval."""
+    rows = read_batches(spark, clean_path).drop("batch")
+    return ingest.latest_version(rows, ["meter_id", "ts"], ["received_at", C, I], ["quality"]).select(*READING_COLUMNS)
 
-    The table starts as a copy of the clean readings. A correction beats any
-    reading; among corrections the latest ``issued_at`` wins, then the larger
-    values, so ties split across batches resolve as in the batch job.
-    """
-    if not table_exists(spark, corrected_path):
-        spark.read.parquet(clean_path).write.mode("overwrite").partitionBy("date").parquet(corrected_path)
+
+def corrections_stream(spark: SparkSession, source: str, corrections_path: str, quarantine_path: str, checkpoint: str,
+                       files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Validate arriving corrections: quarantine those that can't be applied, store the rest."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(ingest.quarantine_corrections(batch), quarantine_path, batch_id)
-        fixes = ingest.winning_corrections(batch).withColumn("date", F.to_date("ts"))
-        stored = spark.read.parquet(corrected_path).join(fixes.select("date").distinct(), "date", "left_semi")
-        stored = stored.join(fixes.select("meter_id", "ts").distinct(), ["meter_id", "ts"], "left_semi")
-        rows = fixes.unionByName(stored.select(*fixes.columns)).withColumn(
-            "_is_fix", F.col("quality") == "C"
-        )
-        best = ingest.latest_version(
-            rows, ["meter_id", "ts"], ["_is_fix", "received_at", C, I], ["quality", "date"]
-        ).drop("_is_fix")
-        upsert(spark, corrected_path, best, ["meter_id", "ts"], ["date"])
+        write_batch(ingest.quarantine_corrections(batch), quarantine_path, batch_id)
+        write_batch(ingest.winning_corrections(batch), corrections_path, batch_id)
 
     stream = read_correction_stream(spark, source, files_per_batch)
     return _start(stream.writeStream.foreachBatch(per_batch), checkpoint, available_now)
 
 
+def stored_corrected_readings(spark: SparkSession, clean_path: str, corrections_path: str) -> DataFrame:
+    """All clean readings stored so far, with the corrections stored so far.
+
+    A correction beats any reading, whichever came first; among corrections the
+    latest ``issued_at`` wins, then the larger values.
+    """
+    fixes = read_batches(spark, corrections_path).drop("batch")
+    rows = stored_readings(spark, clean_path).unionByName(fixes.select(*READING_COLUMNS))
+    rows = rows.withColumn("_is_fix", F.col("quality") == "C")
+    best = ingest.latest_version(rows, ["meter_id", "ts"], ["_is_fix", "received_at", C, I], ["quality"])
+    return best.select(*READING_COLUMNS)
+
+
 # ---------------------------------------------------------------- running statistics
 
 def daily_stats_stream(spark: SparkSession, source: str, daily_path: str, checkpoint: str,
@@ -108,25 +102,30 @@ def daily_stats_stream(spark: SparkSession, source: str, daily_path: str, checkp
     stats = daily.daily_meter_stats(read_reading_stream(spark, source, files_per_batch))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, daily_path, batch, ["meter_id", "date"], ["date"])
+        write_batch(batch, daily_path, batch_id)
 
     return _start(stats.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint, available_now)
 
 
+def stored_daily_stats(spark: SparkSession, daily_path: str) -> DataFrame:
+    """The current statistics of :func:`daily_stats_stream`."""
+    return latest_rows(spark, daily_path, ["meter_id", "date"])
+
+
 def hourly_profile_stream(spark: SparkSession, source: str, hourly_path: str, checkpoint: str,
                           files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Per (meter, clock hour) means kept current; at most 24 state rows per meter."""
     means = profiles.hourly_means(read_reading_stream(spark, source, files_per_batch))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, hourly_path, batch, ["meter_id", "hour"])
+        write_batch(batch, hourly_path, batch_id)
 
     return _start(means.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint, available_now)
 
 
 def stored_profiles(spark: SparkSession, hourly_path: str) -> DataFrame:
     """The profile table maintained by :func:`hourly_profile_stream`, 48 columns per meter."""
-    return profiles.flat_profiles(profiles.profile_arrays(spark.read.parquet(hourly_path)))
+    return profiles.flat_profiles(profiles.profile_arrays(latest_rows(spark, hourly_path, ["meter_id", "hour"])))
 
 
 def late_readings_stream(spark: SparkSession, source: str, late_path: str, checkpoint: str,
@@ -139,29 +138,32 @@ def late_readings_stream(spark: SparkSession, source: str, late_path: str, check
 
 def arrival_volume_stream(spark: SparkSession, source: str, volume_path: str, checkpoint: str,
                           files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Rows and late rows per (arrival hour, meter); the hour's state is dropped once
-    arrival time has moved an hour past it."""
-    raw = read_reading_stream(spark, source, files_per_batch)
-    flagged = raw.withColumn("_late", (reports.delay_hours() > 24.0).cast("int"))
-    # Watermarks need a zoned TIMESTAMP: the wall clock is read as UTC and back,
-    # so hour windows fall on wall-clock hours whatever the session zone.
-    per_meter = (
-        flagged.withColumn("_arrival", as_instant("received_at"))
-        .withWatermark("_arrival", "1 hour")
-        .groupBy(F.window("_arrival", "1 hour").alias("w"), "meter_id")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("_late").alias("n_late"))
-        .select(from_instant(F.col("w.start")).alias("window_start"), "meter_id", "n_rows", "n_late")
-    )
+    """Rows and late rows per arrival hour and meter, counted for each micro-batch.
+
+    The counts of the batches add up, so files may arrive in any order.
+    """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, volume_path, batch, ["window_start", "meter_id"])
+        counted = batch.groupBy(hour_start("received_at").alias("window_start"), "meter_id").agg(
+            F.count(F.lit(1)).alias("n_rows"), F.count_if(reports.delay_hours() > 24.0).alias("n_late")
+        )
+        write_batch(counted, volume_path, batch_id)
+
+    stream = read_reading_stream(spark, source, files_per_batch)
+    return _start(stream.writeStream.foreachBatch(per_batch), checkpoint, available_now)
 
-    return _start(per_meter.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint, available_now)
 
+def stored_arrival_volume(spark: SparkSession, volume_path: str, complete_before: dt.datetime | None = None) -> DataFrame:
+    """Per arrival hour: rows, distinct meters and late rows.
 
-def stored_arrival_volume(spark: SparkSession, volume_path: str) -> DataFrame:
-    """Per arrival hour: rows, distinct meters (one stored row each) and late rows."""
-    return spark.read.parquet(volume_path).groupBy("window_start").agg(
+    While the feed runs, ``complete_before`` (the arrival time up to which every
+    file is in) leaves out hours that may still grow.
+    """
+    counts = read_batches(spark, volume_path)
+    if complete_before is not None:
+        counts = counts.where(F.timestamp_add("HOUR", F.lit(1), F.col("window_start")) <= F.lit(complete_before))
+    per_meter = counts.groupBy("window_start", "meter_id").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_late").alias("n_late"))
+    return per_meter.groupBy("window_start").agg(
         F.sum("n_rows").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_meters"),
         F.sum("n_late").cast("bigint").alias("n_late"),
@@ -174,29 +176,34 @@ def predict_stream(spark: SparkSession, source: str, model_path: str, raw_path:
                    checkpoint: str, files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Re-score every meter that receives rows, over its whole stored history.
 
-    The ensemble is loaded once. Each micro-batch is appended to the raw
-    history (under its batch id), then the affected meters' features are
-    rebuilt from their full history and their predictions upserted.
+    The ensemble is loaded once. Each micro-batch is added to the raw history,
+    then the affected meters' features are rebuilt from their full history and
+    their new predictions stored.
     """
     model = Ensemble.load(spark, model_path)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch.select(*READING_COLUMNS), raw_path, batch_id)
+        write_batch(batch.select(*READING_COLUMNS), raw_path, batch_id)
         meters = batch.select("meter_id").distinct()
-        history = spark.read.parquet(raw_path).join(meters, "meter_id", "left_semi").select(*READING_COLUMNS)
+        history = read_batches(spark, raw_path).join(meters, "meter_id", "left_semi").select(*READING_COLUMNS)
         preds = model.predict(features.build_feature_matrix(history)).select(
             "meter_id", "predicted_label", "probability"
         )
-        upsert(spark, predictions_path, preds, ["meter_id"])
+        write_batch(preds, predictions_path, batch_id)
 
     stream = read_reading_stream(spark, source, files_per_batch)
     return _start(stream.writeStream.foreachBatch(per_batch), checkpoint, available_now)
 
 
+def stored_predictions(spark: SparkSession, predictions_path: str) -> DataFrame:
+    """The latest prediction of every meter."""
+    return latest_rows(spark, predictions_path, ["meter_id"])
+
+
 def stream_paths(root: str) -> dict[str, str]:
     """Conventional layout of a streaming deployment under ``root``."""
     names = [
-        "clean", "quarantine", "corrected", "correction_quarantine", "daily", "hourly", "late", "volume",
+        "clean", "quarantine", "corrections", "correction_quarantine", "daily", "hourly", "late", "volume",
         "raw_history", "predictions", "checkpoints",
     ]
     return {n: os.path.join(root, n) for n in names}

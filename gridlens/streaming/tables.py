@@ -1,9 +1,9 @@
-"""Idempotent merges into Parquet tables, the sinks of the streaming jobs.
+"""Tables that streaming jobs keep: one part for each micro-batch, combined on reading.
 
-A micro-batch may run twice after a restart (same batch id), so every write
-here is a replace of rows by key or of a batch-id partition: running it again
-leaves the same table. The merged result is checkpointed to the shared folder
-before it overwrites the partitions it was read from.
+A micro-batch only ever writes its own part. After a stop in mid-write the part
+is incomplete and left out by readers, and the restarted job runs the same
+batch again and replaces it; no other part is touched. The cost of a batch thus
+follows its own rows, however large the table is.
 """
 
 from __future__ import annotations
@@ -11,61 +11,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.plans.ingest import latest_version
-from gridlens.sources.workspace import materialize
+from gridlens.sources.workspace import complete_parts
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store one micro-batch's rows, replacing what an earlier try of the same batch left."""
+    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id:010d}")
 
 
-def _write(df: DataFrame, path: str, partition_by: list[str] | None) -> None:
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    w.parquet(path)
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All complete parts, with their number in the column ``batch``."""
+    parts = complete_parts(spark, path, "batch")
+    if not parts:
+        raise FileNotFoundError(f"No stored batches at {path}")
+    return spark.read.option("basePath", path).parquet(*parts).withColumn("batch", F.col("batch").cast("bigint"))
 
 
-def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
-           partition_by: list[str] | None = None) -> None:
-    """Replace the rows of ``path`` whose keys appear in ``updates``; insert the rest.
-
-    With ``partition_by``, only the partitions that ``updates`` touches are read
-    and rewritten (dynamic partition overwrite).
-    """
-    updates = materialize(updates)
-    if table_exists(spark, path):
-        existing = spark.read.parquet(path)
-        if partition_by:
-            existing = existing.join(updates.select(*partition_by).distinct(), partition_by, "left_semi")
-        merged = existing.join(updates.select(*keys), keys, "left_anti").unionByName(
-            updates.select(*existing.columns)
-        )
-    else:
-        merged = updates
-    _write(materialize(merged), path, partition_by)
-
-
-def merge_latest(spark: SparkSession, path: str, rows: DataFrame, keys: list[str], order: list[str],
-                 payload: list[str], partition_by: list[str] | None = None) -> None:
-    """Keep per key the row with the largest ``order`` tuple among stored and new rows."""
-    rows = materialize(rows)
-    if table_exists(spark, path):
-        existing = spark.read.parquet(path)
-        if partition_by:
-            existing = existing.join(rows.select(*partition_by).distinct(), partition_by, "left_semi")
-        existing = existing.join(rows.select(*keys).distinct(), keys, "left_semi")
-        rows = rows.unionByName(existing.select(*rows.columns))
-    best = latest_version(rows, keys, order, payload + (partition_by or []))
-    upsert(spark, path, best, keys, partition_by)
-
-
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Store one micro-batch's rows under ``batch_id=<id>``, replacing a replayed batch."""
-    _write(df.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"])
+def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """For each key, the row that the last batch with that key stored."""
+    rows = read_batches(spark, path)
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    newest = F.max_by(F.struct(*values), F.col("batch")).alias("row")
+    return rows.groupBy(*keys).agg(newest).select(*keys, "row.*").select(*(c for c in rows.columns if c != "batch"))
