@@ -43,6 +43,16 @@ _CHUNK = pa.schema(
 _CHUNK_DDL = "chunk string, doc_ids array<bigint>, ends array<bigint>, vocabulary binary, words binary"
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones and so on: small or slowly rising numbers compress well."""
+    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def _chunk(ids: list, texts: list[pa.Array]) -> pa.RecordBatch:
     """One row: the documents' words as numbers into a list of word hashes."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(pa.concat_arrays(texts), "")))
@@ -52,7 +62,7 @@ def _chunk(ids: list, texts: list[pa.Array]) -> pa.RecordBatch:
     if (blank := pc.index(words.dictionary, "").as_py()) >= 0:  # white space at a text's edge
         real = number != blank
     ends = np.concatenate([[0], np.cumsum(real)])[split.offsets.to_numpy()[1:]]
-    row = [uuid.uuid4().hex, ids, ends, hashes.tobytes(), number[real].astype("<u4").tobytes()]
+    row = [uuid.uuid4().hex, ids, ends, hashes.tobytes(), _packed(number[real].astype(np.uint32))]
     return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, _CHUNK)], schema=_CHUNK)
 
 
@@ -75,7 +85,7 @@ class _Ngrams:
     """The words and word pairs of a chunk: a hash for each occurrence, the document it is in."""
 
     def __init__(self, chunk: dict):
-        words = np.frombuffer(chunk["vocabulary"], np.uint64)[np.frombuffer(chunk["words"], "<u4")]
+        words = np.frombuffer(chunk["vocabulary"], np.uint64)[_unpacked(chunk["words"], np.uint32)]
         sizes = np.diff([0, *chunk["ends"]])
         self.doc = np.repeat(np.arange(len(sizes)), sizes)
         self.paired = np.flatnonzero(self.doc[1:] == self.doc[:-1]) + 1  # words with a predecessor
@@ -102,7 +112,12 @@ def _requests(parts: int):
                 chunk = batch.slice(k, 1).to_pylist()[0]
                 keys, counts = _Ngrams(chunk).distinct()
                 cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
-                rows = [(p, chunk["chunk"], keys[a:b].tobytes(), counts[a:b].astype("<u4").tobytes()) for p, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+                steps, counts = np.diff(keys, prepend=np.uint64(0)), counts.astype(np.uint32)
+                rows = []
+                for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                    if a < b:
+                        steps[a] = keys[a]
+                    rows.append((part, chunk["chunk"], _packed(steps[a:b]), _packed(counts[a:b])))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(list(c), t) for c, t in zip(zip(*rows), (pa.int32(), pa.string(), pa.binary(), pa.binary()))],
                     ["part", "chunk", "keys", "counts"],
@@ -113,12 +128,12 @@ def _requests(parts: int):
 
 def _answer(table: pa.Table) -> pa.Table:
     """Corpus totals for every chunk's n-grams in one part of the count table."""
-    keys = [np.frombuffer(k.as_py(), np.uint64) for k in table["keys"]]
-    counts = np.concatenate([np.frombuffer(c.as_py(), "<u4") for c in table["counts"]])
+    keys = [np.cumsum(_unpacked(k.as_py(), np.uint64), dtype=np.uint64) for k in table["keys"]]
+    counts = np.concatenate([_unpacked(c.as_py(), np.uint32) for c in table["counts"]])
     _, place = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(place, weights=counts)[place].astype("<u8") if len(place) else np.empty(0, "<u8")
+    totals = np.bincount(place, weights=counts)[place].astype(np.uint64) if len(place) else np.empty(0, np.uint64)
     cuts = np.cumsum([len(k) for k in keys])[:-1]
-    return table.select(["part", "chunk"]).append_column("totals", pa.array([t.tobytes() for t in np.split(totals, cuts)], pa.binary()))
+    return table.select(["part", "chunk"]).append_column("totals", pa.array([_packed(t) for t in np.split(totals, cuts)], pa.binary()))
 
 
 def _score(total_words: int):
@@ -138,7 +153,7 @@ def _score(total_words: int):
             grams = _Ngrams(chunk)
             known, _ = grams.distinct()
             parts = answers.sort_by("part")["totals"]
-            totals = np.frombuffer(b"".join(p.as_py() for p in parts), "<u8").astype(np.int64)
+            totals = np.concatenate([_unpacked(p.as_py(), np.uint64) for p in parts]).astype(np.int64)
             alone = others(grams.words, grams.doc, known, totals)
             rest = np.maximum(total_words - n_words[grams.doc], 1)
             logs = np.log(np.maximum(alone, 1) / rest)

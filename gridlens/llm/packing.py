@@ -38,6 +38,8 @@ END_TOKEN = 1
 GROUP_PIECES = 50_000
 #: Words whose ids a worker remembers before it starts afresh.
 _CACHED_STEMS = 600_000
+#: The same between two tasks.
+_IDLE_STEMS = 200_000
 _SLICE_BYTES = 3_000_000
 _LENGTH_BINS = 256
 _SOLVER_STEPS = 150
@@ -76,6 +78,11 @@ class WordEncoder:
         if suffix:
             self.ends_words[[i for t, i in vocabulary.items() if t.endswith(suffix)]] = True
 
+    def forget(self, limit: int) -> None:
+        """Drop ids beyond ``limit`` words; frequent words came first and stay."""
+        if len(self.stems) > limit:
+            self.stems = dict(islice(self.stems.items(), limit // 2))
+
     def _encode_new(self, words: list[str]) -> list[bytes]:
         """Ids of each word, by way of lines of many words where the end of each can be told."""
         lines = [" ".join(words[k : k + 50]) for k in range(0, len(words), 50)]
@@ -93,8 +100,7 @@ class WordEncoder:
         known = list(map(self.stems.get, stems))
         new = sorted((s for s, x in zip(stems, known) if x is None), key=str.isalpha)
         if new:
-            if len(self.stems) > _CACHED_STEMS:  # frequent words came first
-                self.stems = dict(islice(self.stems.items(), _CACHED_STEMS // 2))
+            self.forget(_CACHED_STEMS)
             learnt = {}
             for k in range(0, len(new), 2000):  # an encoding takes much more memory than its ids
                 part = new[k : k + 2000]
@@ -162,6 +168,9 @@ def _cut(definition: bytes, size: int, end_token: int, with_ids: bool):
                     columns.append(pa.array([r[4].tobytes() for r in rows], pa.binary()))
                     names.append("ids")
                 yield pa.RecordBatch.from_arrays(columns, names)
+        # The worker process may go on to other work.
+        encoder.forget(_IDLE_STEMS)
+        pa.default_memory_pool().release_unused()
 
     return cut
 
