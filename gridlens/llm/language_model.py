@@ -32,7 +32,7 @@ from gridlens.sources.workspace import output_path, write_table
 
 BACKOFF = 0.4
 #: UTF-8 bytes of text in a chunk (more only if one document is longer).
-CHUNK_BYTES = 12_000_000
+CHUNK_BYTES = 8_000_000
 #: N-grams that one part of the count table receives, about.
 PART_ENTRIES = 3_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
