@@ -16,11 +16,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens.functions.calendar import with_time_features
-from gridlens.operators import daily, diagnostics, evaluation, features, profiles, reports, series, signatures
+from gridlens.operators import (
+    clusters,
+    daily,
+    diagnostics,
+    evaluation,
+    features,
+    households,
+    profiles,
+    reports,
+    series,
+    shift,
+    signatures,
+)
 from gridlens.plans import ensemble, ingest, training
 from gridlens.sources.tables import (
     READING_COLUMNS,
     READINGS_SCHEMA,
+    UNMAPPED_METER_ID,
     read_asset_classes,
     read_corrections,
     read_readings,
@@ -44,6 +57,10 @@ def registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_registry(spark, table_path(data_dir, "meter_registry"))
 
 
+def occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "meter_occupancy"))
+
+
 def asset_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_asset_classes(spark, table_path(data_dir, "asset_classes"))
 
@@ -130,6 +147,11 @@ def build_feature_matrix(spark, data_dir):
     return features.build_feature_matrix(readings(spark, data_dir))
 
 
+def feature_matrix_by_month(spark, data_dir):
+    """Per meter and calendar month: the 89 features over that month's readings alone."""
+    return features.feature_matrix_by_month(readings(spark, data_dir))
+
+
 def base_load(spark, data_dir, q: float = 0.05):
     """Per meter: low quantile of gap-filled consumption."""
     return diagnostics.base_load(readings(spark, data_dir), q)
@@ -285,6 +307,21 @@ def daily_energy_totals(spark, data_dir):
     return reports.daily_energy_totals(clean_readings_df(spark, data_dir))
 
 
+def meter_readings_completeness_by_day(spark, data_dir):
+    """Per date: how many registered meters sent some or all of the day's intervals."""
+    return reports.readings_completeness_by_day(clean_readings_df(spark, data_dir), registry(spark, data_dir))
+
+
+def high_load_sessions(spark, data_dir, spike_kwh: float = 1.0):
+    """Unbroken stretches of high consumption per meter, from the corrected readings."""
+    return reports.high_load_sessions(corrected_readings_df(spark, data_dir), spike_kwh)
+
+
+def load_profile_clusters(spark, data_dir, k: int = 5, seed: int = 42):
+    """All meters grouped by the shape of their average day."""
+    return clusters.load_profile_clusters(corrected_readings_df(spark, data_dir), k, seed)
+
+
 def monthly_energy_by_class(spark, data_dir):
     """Monthly energy per surveyed class from corrected readings."""
     return reports.monthly_energy_by_class(
@@ -355,6 +392,20 @@ def labelled_feature_matrix(spark, data_dir):
     )
 
 
+def survey_matched_feature_matrix(spark, data_dir):
+    """Training set in which each survey meets only the readings of the household surveyed."""
+    surveys = spark.read.parquet(table_path(data_dir, "asset_surveys"))
+    return households.survey_matched_feature_matrix(readings(spark, data_dir), surveys, occupancy(spark, data_dir))
+
+
+def feature_shift_report(spark, data_dir):
+    """Per feature: how far meters without a label differ from those the classifier learns from."""
+    mapped = readings(spark, data_dir).where(F.col("meter_id") != UNMAPPED_METER_ID)
+    labelled = labelled_meters_df(spark, data_dir).select("meter_id", F.lit(True).alias("labelled"))
+    matrix = features.build_feature_matrix(mapped).join(labelled, "meter_id", "left")
+    return shift.feature_shift(matrix.withColumn("labelled", F.coalesce("labelled", F.lit(False))))
+
+
 def meter_feature_lookup(spark, data_dir, meter: int | None = None):
     """One meter's feature row and surveyed label; by default the meter with the smallest id.
 
@@ -489,17 +540,12 @@ def apply_feature_scaler(spark, data_dir):
 
 def train_asset_classifier(spark, data_dir):
     """Train, evaluate and save the voting ensemble; one row of test scores per model."""
-    path = model_dir(spark, data_dir)
-    ens, split, scaled = ensemble.train_ensemble(labelled_feature_matrix(spark, data_dir))
-    ens.save(spark, path)
-    write_table(split, os.path.join(path, "split"))
-    write_table(training.schema_frame(spark, ens.features), os.path.join(path, "feature_schema"))
-    metrics, preds = ensemble.evaluate(ens, scaled)
-    vote = preds["soft_vote"]
-    write_table(evaluation.confusion_matrix(vote), os.path.join(path, "confusion_matrix"))
-    write_table(evaluation.classification_report(vote), os.path.join(path, "classification_report"))
-    # The scores come last: with them the model counts as complete.
-    return write_table(metrics, os.path.join(path, "metrics")).select("model", "accuracy", "macro_f1", "n_test")
+    return ensemble.train_and_save(labelled_feature_matrix(spark, data_dir), model_dir(spark, data_dir))
+
+
+def cross_validated_predictions(spark, data_dir):
+    """Every surveyed meter predicted by an ensemble that never saw it, to find doubtful survey answers."""
+    return ensemble.cross_validated_predictions(labelled_feature_matrix(spark, data_dir))
 
 
 def trained_ensemble(spark, data_dir) -> "ensemble.Ensemble":
@@ -612,6 +658,15 @@ def predicted_adoption_by_postcode(spark, data_dir):
     )
 
 
+def adoption_change_by_month(spark, data_dir):
+    """Per postcode and month: meters whose predicted class changed, apart from changes of occupant."""
+    ens = trained_ensemble(spark, data_dir)
+    predictions = ens.predict(feature_matrix_by_month(spark, data_dir), keep=["meter_id", "month"])
+    return households.adoption_change_by_month(
+        predictions, clean_registry_df(spark, data_dir), occupancy(spark, data_dir)
+    )
+
+
 def default_refresh_mark(spark, data_dir):
     """The latest arrival that the previous refresh read, or a week before the latest one at the first run."""
     marks = store(spark, data_dir, "feature_matrix_mark")

@@ -97,6 +97,26 @@ def hour_start(ts) -> Column:
     return F.timestamp_add("HOUR", F.hour(t), F.to_date(t).cast("timestamp_ntz"))
 
 
+def spring_change_date(d) -> Column:
+    """The day of ``d``'s year on which the clock jumps from 02:00 to 03:00: the last Sunday of March."""
+    return F.next_day(F.make_date(F.year(_c(d)), F.lit(3), F.lit(24)), "Sun")
+
+
+def in_spring_gap(ts) -> Column:
+    """Whether ts lies in the hour that the clock skips in spring."""
+    t = _c(ts)
+    return (F.to_date(t) == spring_change_date(t)) & (F.hour(t) == 2)
+
+
+def quarter_hour_number(ts) -> Column:
+    """Running number of ts's quarter hour; those that the clock skips in spring have none."""
+    t = _c(ts)
+    changed = F.to_date(t) >= spring_change_date(t)
+    changed = changed & ~((F.to_date(t) == spring_change_date(t)) & (F.hour(t) < 3))
+    skipped = 4 * (F.year(t) + changed.cast("int"))
+    return F.floor(epoch_micros(t) / F.lit(QUARTER_HOUR_MICROS)) - skipped
+
+
 def quarter_hours_on_date(d) -> Column:
     """Number of quarter hours a local calendar date has on the wall clock.
 
@@ -105,8 +125,7 @@ def quarter_hours_on_date(d) -> Column:
     hour that the wall clock doesn't tell apart, so it has 96 too.
     """
     d = _c(d)
-    last_sunday_march = F.next_day(F.make_date(F.year(d), F.lit(3), F.lit(24)), "Sun")
-    return F.when(d == last_sunday_march, F.lit(92)).otherwise(F.lit(96))
+    return F.when(d == spring_change_date(d), F.lit(92)).otherwise(F.lit(96))
 
 
 def with_time_features(df: DataFrame, ts: str = "ts") -> DataFrame:

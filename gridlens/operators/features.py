@@ -73,6 +73,18 @@ def build_feature_matrix(readings: DataFrame) -> DataFrame:
     )
 
 
+def build_feature_matrix_by(readings: DataFrame, keys: list[str]) -> DataFrame:
+    """The feature matrix per meter and ``keys``, as if each group's readings were its meter's only ones."""
+    # Meter and keys together take the meter's place in every grouping, window and join.
+    grouped = readings.withColumn("meter_id", F.struct("meter_id", *keys))
+    return build_feature_matrix(grouped).select("meter_id.*", *FEATURE_COLUMNS)
+
+
+def feature_matrix_by_month(readings: DataFrame) -> DataFrame:
+    """The feature matrix per meter and calendar month (its first day)."""
+    return build_feature_matrix_by(readings.withColumn("month", F.trunc("ts", "month")), ["month"])
+
+
 def flatten_features(matrix: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Expand the three hourly arrays into 72 scalar columns named ``<array>_HH``."""
     keep = keep or ["meter_id"]

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from gridlens.functions.calendar import (
     QUARTER_HOUR_MICROS,
     hour_start,
+    in_spring_gap,
     is_weekend,
     micros_between,
+    quarter_hour_number,
     quarter_hours_on_date,
 )
 
@@ -30,14 +32,22 @@ def delay_hours() -> Column:
 
 def meter_inventory(raw: DataFrame) -> DataFrame:
     """Per meter: rows, first and last interval, days covered, NULL counts, distinct intervals."""
-    return raw.groupBy("meter_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.count_distinct(F.to_date("ts")).alias("n_days"),
-        F.count_if(F.col(C).isNull()).alias("n_null_consumption"),
-        F.count_if(F.col(I).isNull()).alias("n_null_injection"),
-        F.count_distinct("ts").alias("n_distinct_ts"),
+    # Interval, day, meter: nested groups count distinct values without copies of the rows.
+    intervals = raw.groupBy("meter_id", "ts").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(C).isNull()).alias("c"), F.count_if(F.col(I).isNull()).alias("i")
+    )
+    days = intervals.groupBy("meter_id", F.to_date("ts").alias("day")).agg(
+        F.sum("n").alias("n"), F.sum("c").alias("c"), F.sum("i").alias("i"),
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("k"),
+    )
+    return days.groupBy("meter_id").agg(
+        F.sum("n").alias("n_rows"),
+        F.min("first").alias("first_ts"),
+        F.max("last").alias("last_ts"),
+        F.count(F.lit(1)).alias("n_days"),
+        F.sum("c").alias("n_null_consumption"),
+        F.sum("i").alias("n_null_injection"),
+        F.sum("k").alias("n_distinct_ts"),
     )
 
 
@@ -163,6 +173,54 @@ def daily_energy_totals(clean: DataFrame) -> DataFrame:
     )
 
 
+def readings_completeness_by_day(clean: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per date from the first to the last clean reading: registered meters, and how many sent some or all intervals.
+
+    Intervals without a consumption value, and those that the clock skips in
+    spring, don't count as sent. Dates without readings are listed with zeros.
+    """
+    meters = registry.select("meter_id").distinct()
+    n_registered = meters.count()
+    sent = F.col(C).isNotNull() & ~in_spring_gap("ts")
+    per_meter = clean.groupBy("meter_id", F.to_date("ts").alias("date")).agg(F.count_if(sent).alias("n_sent"))
+    known = per_meter.join(meters.withColumn("known", F.lit(True)), "meter_id", "left")
+    per_day = known.groupBy("date").agg(
+        F.count_if(F.col("known") & (F.col("n_sent") > 0)).alias("some"),
+        F.count_if(F.col("known") & (F.col("n_sent") == quarter_hours_on_date("date"))).alias("all"),
+    )
+    # One row per date: each one also stands for the empty dates up to the next.
+    following = F.lead("date").over(Window.orderBy("date"))
+    spans = per_day.withColumn("until", F.coalesce(F.date_sub(following, 1), "date"))
+    days = spans.select(F.explode(F.sequence("date", "until")).alias("day"), "date", "some", "all")
+    own = F.col("day") == F.col("date")
+    return days.select(
+        F.col("day").alias("date"),
+        F.lit(n_registered).cast("bigint").alias("n_registered"),
+        F.when(own, F.col("some")).otherwise(0).alias("n_reporting"),
+        F.when(own, F.col("all")).otherwise(0).alias("n_complete"),
+        F.try_divide(F.when(own, F.col("all")).otherwise(0), F.lit(n_registered)).alias("share_complete"),
+    )
+
+
+def high_load_sessions(clean: DataFrame, spike_kwh: float = 1.0) -> DataFrame:
+    """Unbroken runs of quarter hours in which a meter draws at least ``spike_kwh``, with length and energy.
+
+    ``clean`` has one row per meter and interval at most, so a meter's window
+    is bounded by the period covered.
+    """
+    high = clean.where((F.col(C) >= spike_kwh) & ~in_spring_gap("ts"))
+    # Within a run, interval numbers and row numbers grow together.
+    position = F.row_number().over(Window.partitionBy("meter_id").orderBy("ts"))
+    runs = high.select("meter_id", "ts", C, (quarter_hour_number("ts") - position).alias("run"))
+    return runs.groupBy("meter_id", "run").agg(
+        F.min("ts").alias("start_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("n_intervals"),
+        F.sum(C).alias("energy_kwh"),
+        F.max(C).alias("max_kwh"),
+    ).drop("run")
+
+
 def monthly_energy_by_class(corrected: DataFrame, clean_registry: DataFrame) -> DataFrame:
     """Per surveyed class and month: energy drawn and fed in, meters, energy per meter.
 

@@ -5,13 +5,13 @@ A meter's rows are ordered by ``ts``, then ``consumption_kwh``, then
 partitioned by ``meter_id`` alone, puts a meter's whole history in one task; a
 meter that holds a large share of all rows (the head-end catch-all code does)
 would then stall the job. Instead every series is cut into *chunks*, one per
-meter and calendar day:
+meter and clock hour:
 
-1. a window partitioned by ``(meter_id, day)`` does the in-chunk scan;
-2. a ``groupBy(meter_id, day)`` on the same partitioning summarises each chunk;
-3. a window over the chunk table (one row per meter-day, about 1/96 of the
-   readings) carries state from earlier chunks;
-4. the carried state is joined back on ``(meter_id, day)``, the key both sides
+1. a window partitioned by ``(meter_id, hour)`` does the in-chunk scan;
+2. a ``groupBy(meter_id, hour)`` on the same partitioning summarises each chunk;
+3. a window over the chunk table (one row per meter-hour, so its size per meter
+   is bounded by the period covered) carries state from earlier chunks;
+4. the carried state is joined back on ``(meter_id, hour)``, the key both sides
    are already partitioned by.
 
 The results are exactly those of a single scan over each meter's ordered rows.
@@ -22,9 +22,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlens.functions.calendar import hour_start
+
 C = "consumption_kwh"
 I = "injection_kwh"
-CHUNK_KEYS = ["meter_id", "_day"]
+CHUNK_KEYS = ["meter_id", "_hour"]
 _UNB = Window.unboundedPreceding
 _UNF = Window.unboundedFollowing
 
@@ -38,12 +40,12 @@ def chunk_window() -> Window:
 
 
 def _meter_chunks() -> Window:
-    return Window.partitionBy("meter_id").orderBy("_day")
+    return Window.partitionBy("meter_id").orderBy("_hour")
 
 
 def with_chunks(readings: DataFrame) -> DataFrame:
-    """Add the chunk key ``_day`` and the row's position ``_rn`` inside its chunk."""
-    rows = readings.withColumn("_day", F.to_date("ts"))
+    """Add the chunk key ``_hour`` and the row's position ``_rn`` inside its chunk."""
+    rows = readings.withColumn("_hour", hour_start("ts"))
     return rows.withColumn("_rn", F.row_number().over(chunk_window()))
 
 
@@ -115,7 +117,7 @@ def gap_filled(readings: DataFrame, keep: list[str] | None = None) -> DataFrame:
     row in the meter's order, else the meter's first non-NULL consumption; it
     is NULL only for a meter without any value. No rows are added.
     ``interval_delta`` is the change from the meter's previous row (NULL on its
-    first row). The chunk columns ``_day`` and ``_rn`` are kept for run-length
+    first row). The chunk columns ``_hour`` and ``_rn`` are kept for run-length
     work on the same partitioning.
     """
     keep = keep or []
@@ -135,7 +137,7 @@ def gap_filled(readings: DataFrame, keep: list[str] | None = None) -> DataFrame:
         *CHUNK_KEYS,
         F.last("_last_c", ignorenulls=True).over(wm.rowsBetween(_UNB, -1)).alias("_carry"),
         F.first("_first_c", ignorenulls=True).over(wm.rowsBetween(_UNB, _UNF)).alias("_meter_first"),
-        F.lag("_day").over(wm).isNotNull().alias("_has_prev"),
+        F.lag("_hour").over(wm).isNotNull().alias("_has_prev"),
     )
     rows = chunked.join(carried, CHUNK_KEYS)
     fill = F.coalesce(F.col("_carry"), F.col("_meter_first"))
@@ -145,7 +147,7 @@ def gap_filled(readings: DataFrame, keep: list[str] | None = None) -> DataFrame:
     ).otherwise(F.coalesce(F.col("_ff_prev"), fill))
     return rows.select(
         *cols,
-        "_day",
+        "_hour",
         "_rn",
         filled.alias("filled_consumption"),
         (filled - prev_filled).alias("interval_delta"),
@@ -206,8 +208,3 @@ def longest_true_runs(rows: DataFrame, flags: dict[str, Column]) -> DataFrame:
         best.append(F.greatest(F.col(f"_inner_{n}"), carry_in + prefix).alias(f"_best_{n}"))
     per_chunk = chunks.select("meter_id", *best)
     return per_chunk.groupBy("meter_id").agg(*[F.max(f"_best_{n}").cast("bigint").alias(n) for n in names])
-
-
-def longest_true_run(rows: DataFrame, flag: Column, name: str) -> DataFrame:
-    """Per meter, the most consecutive rows where ``flag`` holds (see :func:`longest_true_runs`)."""
-    return longest_true_runs(rows, {name: flag})

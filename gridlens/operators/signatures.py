@@ -1,8 +1,8 @@
 """Behavioural load signatures of each meter, read from its gap-filled series.
 
-All aggregates are computed per meter-day chunk first (sums and counts), then
+All aggregates are computed per meter-hour chunk first (sums and counts), then
 combined per meter, so a very large meter is spread over many tasks. The two
-run-length signatures use :func:`gridlens.operators.series.longest_true_run`.
+run-length signatures use :func:`gridlens.operators.series.longest_true_runs`.
 """
 
 from __future__ import annotations

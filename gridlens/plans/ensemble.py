@@ -11,7 +11,9 @@ Scoring loads everything once and is a narrow map over the feature matrix.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -113,10 +115,16 @@ def train_ensemble(labelled: DataFrame, test_share: float = 0.2, seed: int = 42,
 
     ``labelled`` is a labelled feature matrix (meter_id, label, features...).
     """
-    spark = labelled.sparkSession
     labelled = materialize(labelled)
-    names = training.feature_schema(labelled)
     split = materialize(training.stratified_split(labelled, test_share, seed))
+    ens, scaled = fit_ensemble(labelled, split, seed, lr_iter, trees, boost_rounds)
+    return ens, split, scaled
+
+
+def fit_ensemble(labelled: DataFrame, split: DataFrame, seed: int = 42, lr_iter: int = 1000, trees: int = 100,
+                 boost_rounds: int = 100) -> tuple[Ensemble, DataFrame]:
+    """The ensemble learned from the meters that ``split`` marks as train, and all scaled rows."""
+    names = training.feature_schema(labelled)
     flat = training.align_features(labelled, names, ["meter_id", "label"]).join(split.select("meter_id", "split"), "meter_id")
     scaler = training.fit_scaler(flat.where(F.col("split") == "train"), names)
     classes_df = training.index_labels(labelled)
@@ -129,7 +137,45 @@ def train_ensemble(labelled: DataFrame, test_share: float = 0.2, seed: int = 42,
     )
     train = scaled.where(F.col("split") == "train")
     models = training.fit_members(train, len(classes), seed, lr_iter, trees, boost_rounds)
-    return Ensemble(names, scaler, classes, models), split, scaled
+    return Ensemble(names, scaler, classes, models), scaled
+
+
+def train_and_save(labelled: DataFrame, path: str) -> DataFrame:
+    """Train on a labelled feature matrix, store the model and its reports under ``path``; returns the test scores."""
+    spark = labelled.sparkSession
+    ens, split, scaled = train_ensemble(labelled)
+    ens.save(spark, path)
+    write_table(split, os.path.join(path, "split"))
+    write_table(training.schema_frame(spark, ens.features), os.path.join(path, "feature_schema"))
+    metrics, preds = evaluate(ens, scaled)
+    vote = preds["soft_vote"]
+    write_table(evaluation.confusion_matrix(vote), os.path.join(path, "confusion_matrix"))
+    write_table(evaluation.classification_report(vote), os.path.join(path, "classification_report"))
+    # The scores come last: with them the model counts as complete.
+    return write_table(metrics, os.path.join(path, "metrics")).select("model", "accuracy", "macro_f1", "n_test")
+
+
+def cross_validated_predictions(labelled: DataFrame, folds: int = 5, seed: int = 42, **fit) -> DataFrame:
+    """Every labelled meter scored by an ensemble that learned from the other folds only.
+
+    Kept features, scaling, class weights and members are all learned without
+    the meter's fold. A class that the other folds lack has probability 0.
+    """
+    rows = materialize(labelled.join(training.stratified_folds(labelled, folds, seed).drop("label"), "meter_id"))
+
+    def score(k: int) -> DataFrame:
+        others = rows.where(F.col("fold") != k)
+        ens, _ = fit_ensemble(others, others.select("meter_id", "label", F.lit("train").alias("split")), seed, **fit)
+        scored = ens.predict(rows.where(F.col("fold") == k), keep=["meter_id", "fold", "label"])
+        own = F.array_position(F.array(*map(F.lit, ens.classes)), F.col("label")).cast("int") - 1
+        return scored.select(
+            "meter_id", "fold", "label", "predicted_label", "probability",
+            F.coalesce(F.get("probabilities", own), F.lit(0.0)).alias("label_probability"),
+        )
+
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        parts = list(pool.map(score, range(folds)))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def evaluate(ensemble: Ensemble, scaled: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:

@@ -76,6 +76,40 @@ def split_quotas(class_counts: dict[str, int], test_share: float) -> dict[str, i
     return quota
 
 
+def hash_ranked(labelled: DataFrame, seed: int) -> DataFrame:
+    """(meter_id, label, rank): each meter's place in its class, from 1, in the order of md5 of "<seed>:<meter_id>".
+
+    Meters are ranked in buckets of the hash and the buckets' sizes added up, so
+    a large class is spread over many tasks.
+    """
+    key = F.md5(F.concat(F.lit(f"{seed}:"), F.col("meter_id").cast("string")))
+    rows = labelled.select("meter_id", "label", key.alias("_key")).withColumn("_bucket", F.substring("_key", 1, 3))
+    earlier = Window.partitionBy("label").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("label", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select("label", "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("label", "_bucket").orderBy("_key", "meter_id"))
+    return rows.withColumn("_place", place).join(before, ["label", "_bucket"]).select(
+        "meter_id", "label", (F.col("_before") + F.col("_place")).alias("rank")
+    )
+
+
+def class_counts(labelled: DataFrame) -> dict[str, int]:
+    return {r["label"]: r["n"] for r in labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
+def stratified_folds(labelled: DataFrame, folds: int = 5, seed: int = 42) -> DataFrame:
+    """(meter_id, label, fold): a seeded deal into ``folds`` parts, each class's parts differing by one meter at most."""
+    counts = class_counts(labelled)
+    # Each class goes on where the one before it ended, so that small classes don't all begin with fold 0.
+    first, n = F.lit(0), 0
+    for label in sorted(counts):
+        first = F.when(F.col("label") == label, n % folds).otherwise(first)
+        n += counts[label]
+    return hash_ranked(labelled, seed).select(
+        "meter_id", "label", ((F.col("rank") - 1 + first) % folds).cast("int").alias("fold")
+    )
+
+
 def stratified_split(labelled: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """(meter_id, label, split): a seeded split keeping each class's share.
 
@@ -83,18 +117,14 @@ def stratified_split(labelled: DataFrame, test_share: float = 0.2, seed: int = 4
     choice does not depend on partitioning or row order.
     """
     spark = labelled.sparkSession
-    counts = {r["label"]: r["n"] for r in labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    quotas = split_quotas(counts, test_share)
+    quotas = split_quotas(class_counts(labelled), test_share)
     quota_df = spark.createDataFrame(
         [(c, q) for c, q in quotas.items()],
         T.StructType([T.StructField("label", T.StringType()), T.StructField("_quota", T.IntegerType())]),
     )
-    key = F.md5(F.concat(F.lit(f"{seed}:"), F.col("meter_id").cast("string")))
-    w = Window.partitionBy("label").orderBy(key, F.col("meter_id"))
-    ranked = labelled.select("meter_id", "label").withColumn("_r", F.row_number().over(w))
-    return ranked.join(broadcast_if_small(quota_df, len(quotas)), "label", "left").select(
+    return hash_ranked(labelled, seed).join(broadcast_if_small(quota_df, len(quotas)), "label", "left").select(
         "meter_id", "label",
-        F.when(F.col("_r") <= F.coalesce(F.col("_quota"), F.lit(0)), "test").otherwise("train").alias("split"),
+        F.when(F.col("rank") <= F.coalesce(F.col("_quota"), F.lit(0)), "test").otherwise("train").alias("split"),
     )
 
 

@@ -105,24 +105,27 @@ def read_asset_classes(spark: SparkSession, path: str) -> DataFrame:
 def read_metadata_csv(spark: SparkSession, path: str, key_type: str = "bigint") -> DataFrame:
     """Meter labels from a CSV with a header (``Meter_ID``, ``Category_Label``).
 
-    Only the key and the label are kept; the key is cast to the readings' key type.
+    Only the key and the label are kept, found by name; the key is cast to the
+    readings' key type. Labels stay as written, line breaks and doubled quotes
+    included; an empty one is NULL.
     """
-    raw = spark.read.option("header", True).csv(path)
+    raw = spark.read.csv(path, header=True, multiLine=True, escape='"')
     return raw.select(
         F.col("Meter_ID").cast(key_type).alias("meter_id"),
-        F.col("Category_Label").alias("label"),
+        F.nullif(F.col("Category_Label"), F.lit("")).alias("label"),
     )
 
 
 def read_pandas_readings(spark: SparkSession, path: str) -> DataFrame:
     """Readings written by pandas: capitalised columns, nanosecond timestamps.
 
-    Nanosecond Parquet timestamps cannot be read as timestamps by Spark, so the
-    session must have ``spark.sql.legacy.parquet.nanosAsLong=true``; the column
-    then arrives as nanoseconds since the epoch and is turned into a local
-    wall-clock ``TIMESTAMP_NTZ``. A meter key stored as the pandas index is a
-    plain column in the file, so it needs no special handling.
+    Spark reads nanosecond Parquet timestamps as numbers only, and only if the
+    session says so, so this sets ``spark.sql.legacy.parquet.nanosAsLong`` for
+    the session. The nanoseconds since the epoch become a local wall-clock
+    ``TIMESTAMP_NTZ``. A meter key stored as the pandas index is a plain column
+    in the file, so it needs no special handling.
     """
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     raw = spark.read.parquet(path)
     ts = F.col("Timestamp")
     if isinstance(raw.schema["Timestamp"].dataType, T.LongType):

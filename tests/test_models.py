@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from gridlens.operators import features
 from gridlens.plans import ensemble as ens_mod
-from gridlens.sources.workspace import materialize
+from gridlens.plans import training
+from gridlens.sources.workspace import materialize, read_table
 from tests.fixtures import readings_df
 
 CLASSES = ["Baseline", "EV_Only", "EV_PV", "HP_PV", "PV_Only"]
@@ -107,3 +108,32 @@ def test_align_fills_missing_features(spark, trained):
     out = align_features(labelled, ["peak_to_avg", "not_a_feature", "daily_avg_consumption"], ["meter_id"])
     assert out.columns == ["meter_id", "peak_to_avg", "not_a_feature", "daily_avg_consumption"]
     assert out.agg(F.max("not_a_feature")).first()[0] == 0.0
+
+
+def test_ranks_follow_the_hash(spark):
+    import hashlib
+
+    meters = [(m, "ab"[m % 5 == 0]) for m in range(500)]
+    got = training.hash_ranked(spark.createDataFrame(meters, "meter_id bigint, label string"), 42).collect()
+    for label in "ab":
+        want = sorted((m for m, x in meters if x == label), key=lambda m: hashlib.md5(f"42:{m}".encode()).hexdigest())
+        assert [r["meter_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["label"] == label] == want
+
+
+def test_every_meter_is_predicted_by_the_other_folds(trained):
+    _, _, _, labelled = trained
+    got = ens_mod.cross_validated_predictions(labelled, trees=10, boost_rounds=3, lr_iter=50).collect()
+    assert sorted(r["meter_id"] for r in got) == list(range(1, 31))
+    for label in CLASSES:
+        sizes = [sum(r["fold"] == k and r["label"] == label for r in got) for k in range(5)]
+        assert sum(sizes) == 6 and max(sizes) - min(sizes) <= 1
+    for r in got:
+        assert 0 <= r["label_probability"] <= r["probability"] <= 1
+        assert (r["label"] != r["predicted_label"]) or r["label_probability"] == r["probability"]
+
+
+def test_training_stores_scores_and_reports(spark, trained, tmp_path):
+    scores = ens_mod.train_and_save(trained[3], str(tmp_path / "m")).collect()
+    assert {r["model"] for r in scores} == {*ens_mod.MEMBERS, "soft_vote"} and {r["n_test"] for r in scores} == {6}
+    for name in ("feature_schema", "confusion_matrix", "classification_report"):
+        assert read_table(spark, str(tmp_path / "m" / name)).count() > 0

@@ -8,7 +8,7 @@ import pytest
 from gridlens import catalog
 from gridlens.functions.calendar import quarter_hours_on_date
 from gridlens.operators import diagnostics, features, reports
-from gridlens.plans import ingest, training
+from gridlens.plans import exports, ingest, training
 from gridlens.sources import tables
 from gridlens.sources.workspace import read_table, table_exists, write_table
 from gridlens.streaming import jobs
@@ -134,21 +134,21 @@ def test_registered_meters_without_readings(spark):
     assert sorted(r["meter_id"] for r in got.collect()) == [1, 2]
 
 
-def test_nanosecond_files_keep_their_microseconds(spark, tmp_path):
+def test_exported_files_keep_times_keys_and_labels(spark, tmp_path):
+    import csv
+
     import pandas as pd
 
-    times = pd.date_range("2024-01-01 00:00:00.123456", periods=2000, freq="1us")
-    frame = pd.DataFrame({"Meter_ID": 5, "Timestamp": times, "Consumption_kWh": 1.0, "Injection_kWh": 0.0})
-    frame.to_parquet(tmp_path / "r.parquet", version="2.6")
-    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    try:
-        got = tables.read_pandas_readings(spark, str(tmp_path / "r.parquet")).collect()
-    finally:
-        spark.conf.unset("spark.sql.legacy.parquet.nanosAsLong")
-    assert sorted(r["ts"] for r in got) == [t.to_pydatetime() for t in times]
-
-
-def test_labels_from_a_csv_file(spark, tmp_path):
-    (tmp_path / "m.csv").write_text("Meter_ID,Category_Label,Other\n541448811111111111,EV_PV,x\n2,,y\n")
-    got = tables.read_metadata_csv(spark, str(tmp_path / "m.csv")).collect()
-    assert [tuple(r) for r in got] == [(541448811111111111, "EV_PV"), (2, None)]
+    times = pd.date_range("2024-01-01 00:00:00.123456", periods=2000, freq="1us").astype("datetime64[ns]")
+    meter = 541448811111111111
+    frame = pd.DataFrame({"Meter_ID": meter, "Timestamp": times, "Consumption_kWh": float("nan"), "Injection_kWh": 0.5})
+    frame.loc[1990:, "Meter_ID"] = [2] * 5 + [3] * 5
+    frame.set_index("Meter_ID").to_parquet(tmp_path / "r.parquet", version="2.6")
+    label = ' EV, "new"\nsecond line '  # made up, to try the quoting
+    with open(tmp_path / "m.csv", "w", newline="") as f:
+        csv.writer(f).writerows([("Category_Label", "Other", "Meter_ID"), (label, "x", meter), ("", "y", 2), ("PV", "z", 7)])
+    got = exports.import_exported_files(spark, str(tmp_path / "r.parquet"), str(tmp_path / "m.csv")).orderBy("ts").collect()
+    assert [r["ts"] for r in got] == [t.to_pydatetime() for t in times[:1995]]
+    assert {(r["meter_id"], r["consumption_kwh"], r["injection_kwh"], r["label"]) for r in got} == {
+        (meter, None, 0.5, label), (2, None, 0.5, None),
+    }
