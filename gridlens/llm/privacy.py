@@ -8,9 +8,9 @@ information of e and t is set against the information content of e; a word
 that carries more than a given share of it discloses the entity and is
 generalised wherever it occurs.
 
-Near copies of one passage are one piece of evidence, not many: each passage
-has a signature that small edits rarely change, and a pair needs several
-passages that count as independent.
+Near copies of one passage are one piece of evidence, not many: a pair needs
+several passages of which no two share more than half of their words. Copies
+add nothing to them and take nothing away.
 
 Counts cover the whole corpus. Candidate words and disclosing words go to the
 executors in blocks of a fixed size; more of them mean more passes, not more
@@ -98,29 +98,27 @@ def find_entities(text: str) -> list[tuple[str, int, int]]:
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 
-def _passages(text: str) -> Iterator[tuple[int, int, list[int]]]:
-    """For each entity: its hash, the passage's signature and the hashes of the words around it."""
+def _passages(text: str) -> Iterator[tuple[int, list[int]]]:
+    """For each entity: its hash and the hashes of the words around it."""
     reach = 40 * CONTEXT_WORDS
     for kind, start, end in find_entities(text):
         before = _WORD.findall(text[max(0, start - reach) : start].lower())[-CONTEXT_WORDS:]
         near = before + _WORD.findall(text[end : end + reach].lower())[:CONTEXT_WORDS]
         hashes = {_signed(w) for w in near}
         if hashes:
-            # The smallest hash under another seed: it survives an edit of any other word.
-            signature = min(_signed(str(h), 1) for h in hashes)
-            yield _signed(f"{kind}:{text[start:end].lower()}"), signature, sorted(hashes)
+            yield _signed(f"{kind}:{text[start:end].lower()}"), sorted(hashes)
 
 
-def _signed(word: str, seed: int = 0) -> int:
-    h = xxhash.xxh64_intdigest(word.encode(), seed)
+def _signed(word: str) -> int:
+    h = xxhash.xxh64_intdigest(word.encode())
     return h - (1 << 64) if h >> 63 else h
 
 
 def _passages_of(text: Column) -> Column:
     """The passages around a text's entities."""
-    kind = pa.struct([("entity", pa.int64()), ("signature", pa.int64()), ("terms", pa.list_(pa.int64()))])
+    kind = pa.struct([("entity", pa.int64()), ("terms", pa.list_(pa.int64()))])
 
-    @arrow_udf("array<struct<entity:bigint,signature:bigint,terms:array<bigint>>>")
+    @arrow_udf("array<struct<entity:bigint,terms:array<bigint>>>")
     def passages(texts: pa.Array) -> pa.Array:
         rows = [[dict(zip(kind.names, p)) for p in _passages(text or "")] for text in texts.to_pylist()]
         return pa.array(rows, pa.list_(kind))
@@ -162,6 +160,21 @@ def _blocks(terms: DataFrame, size: int) -> Iterator[frozenset[int]]:
         yield frozenset(block)
 
 
+def _independent(passages: DataFrame, pairs: DataFrame, min_passages: int) -> DataFrame:
+    """The (entity, term) out of ``pairs`` with so many passages that are no near copies of each other.
+
+    Each round takes one passage of a pair and drops its near copies; a pair
+    with passages left after the others have been taken has enough.
+    """
+    pair = ["entity", "term"]
+    rest = passages.select("entity", "terms", F.explode("terms").alias("term")).join(pairs, pair, "left_semi")
+    for _ in range(min_passages - 1):
+        taken = rest.groupBy(pair).agg(F.min("terms").alias("taken"))
+        common = F.size(F.array_intersect("terms", "taken"))
+        rest = materialize(rest.join(taken, pair).where(2 * common <= F.greatest(F.size("terms"), F.size("taken"))).drop("taken"))
+    return rest.select(pair).distinct()
+
+
 def disclosing_terms(
     docs: DataFrame,
     min_passages: int = MIN_PASSAGES,
@@ -172,20 +185,12 @@ def disclosing_terms(
     """Hashes (column term) of the words that reveal an entity found elsewhere in the corpus."""
     text = F.col(text_col)
     passages = materialize(docs.select(F.explode(_passages_of(text)).alias("p")).select("p.*"))
-    seen = passages.groupBy("entity", "signature").agg(F.count(F.lit(1)).alias("n"))
-    # Copies add to one signature; n independent passages give n, one passage copied many times gives one.
-    weight = F.sum(F.col("n").cast("double"))
-    evidence = weight * weight / F.sum(F.col("n").cast("double") * F.col("n"))
-    repeated = seen.groupBy("entity").agg(weight.alias("n_entity"), evidence.alias("e")).where(F.col("e") >= min_passages)
-    pairs = (
-        passages.join(repeated.select("entity", "n_entity"), "entity")
-        .select("entity", "n_entity", "signature", F.explode("terms").alias("term"))
-        .groupBy("entity", "n_entity", "term", "signature")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("entity", "n_entity", "term")
-        .agg(weight.alias("n_both"), evidence.alias("e"))
-        .where(F.col("e") >= min_passages)
-    )
+    distinct = passages.groupBy("entity", "terms").agg(F.count(F.lit(1)).alias("n"))
+    repeated = distinct.groupBy("entity").agg(F.sum("n").alias("n_entity"), F.count(F.lit(1)).alias("k")).where(F.col("k") >= min_passages)
+    beside = distinct.join(repeated.drop("k"), "entity").select("*", F.explode("terms").alias("term"))
+    pairs = beside.groupBy("entity", "n_entity", "term").agg(F.sum("n").alias("n_both"), F.count(F.lit(1)).alias("k"))
+    pairs = materialize(pairs.where(F.col("k") >= min_passages).drop("k"))
+    pairs = pairs.join(_independent(distinct, pairs.select("entity", "term"), min_passages), ["entity", "term"], "left_semi")
     pairs = materialize(pairs.select("n_entity", "term", "n_both"))
     counts = None
     for block in _blocks(pairs.select("term").distinct(), block_terms):

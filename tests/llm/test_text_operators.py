@@ -210,6 +210,19 @@ def test_words_that_reveal_an_entity_are_found(spark):
     assert all(clean[100 + k] == prose(60, k) for k in range(80)) and clean[1] is None
 
 
+def test_copies_of_a_passage_do_not_hide_the_others(spark):
+    # A made-up nickname beside a made-up address: ten unrelated passages, and a thousand copies of one with a word changed in each.
+    texts = [(k, prose(60, k)) for k in range(1000)]
+    texts += [(2000 + k, f"{prose(30, 2000 + k)} zorblatt joe@mail.example {prose(30, 3000 + k)}") for k in range(10)]
+    words = f"{prose(30, 500)} quixnard joe@mail.example {prose(30, 501)}".split()
+    for k in range(1000):
+        at = 21 + k % 9
+        texts.append((5000 + k, " ".join([*words[:at], VOCABULARY[k % 400], *words[at + 1 :]])))
+    clean = {r["doc_id"]: r["text"] for r in privacy.redact_personal_data(table(spark, texts)).collect()}
+    assert all("[TERM] [EMAIL]" in clean[2000 + k] for k in range(10))
+    assert all("quixnard [EMAIL]" in clean[5000 + k] for k in range(1000))
+
+
 # ---------------------------------------------------------------- chat
 
 def test_turns_survive_formatting(spark):
