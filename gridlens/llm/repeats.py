@@ -7,6 +7,12 @@ least half of it to come. Suffixes whose beginning occurs once in the corpus
 are dropped. The rest are sorted, each is compared with its neighbours, and the
 common part is extended to the right and to the left.
 
+The order ranks what follows a position, so where the end of a passage is
+frequent by itself, other suffixes can lie between two holders of the whole.
+Where neighbours agree on what follows but not on enough before it, the windows
+of ``MIN_WORDS`` that end in the common part are therefore also looked up by
+their hash.
+
 The order is total and dealt over the cluster by range, so a passage that very
 many documents share is spread over many tasks. Suffixes at the edges of a
 range are compared in a second step.
@@ -77,7 +83,7 @@ def _heads(text: Column, min_words: int) -> Column:
 
 def _suffixes(text: Column, positions: Column, min_words: int) -> Column:
     """Words after and before each position, the latter backwards, as comparable bytes."""
-    before, after = min_words // 2, min_words
+    before, after = min_words - min_words // 2, min_words
 
     @arrow_udf("array<struct<position:int,after:binary,before:binary>>")
     def suffixes(texts: pa.Array, positions: pa.Array) -> pa.Array:
@@ -104,14 +110,27 @@ def _common_words(a: bytes, b: bytes) -> int:
 
 
 _MATCH = pa.schema(
-    [("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("twin_id", pa.int64())]
+    [("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("twin_id", pa.int64()), ("window", pa.int64())]
     + [("edge", pa.struct([("doc_id", pa.int64()), ("position", pa.int32()), ("after", pa.binary()), ("before", pa.binary())]))]
 )
-_MATCH_DDL = "doc_id bigint, start int, end int, twin_id bigint, edge struct<doc_id:bigint,position:int,after:binary,before:binary>"
+_MATCH_DDL = "doc_id bigint, start int, end int, twin_id bigint, window bigint, edge struct<doc_id:bigint,position:int,after:binary,before:binary>"
+
+
+def _windows(row: dict, left: int, right: int, min_words: int) -> Iterator[tuple]:
+    """Windows around a suffix that its neighbour lacks, though it has their part after the position.
+
+    Of the suffixes in a row that share a window, the first and the last give it
+    here, unless no other suffix can have it.
+    """
+    before, after = row["before"], row["after"]
+    for n in range(max(left + 1, min_words - right), len(before) // 4 + 1):
+        key = xxhash.xxh3_64_intdigest(before[: 4 * n][::-1] + after[: 4 * (min_words - n)])
+        start = row["position"] - n
+        yield row["doc_id"], start, start + min_words, None, key - (1 << 64) if key >> 63 else key, None
 
 
 def _compare_neighbours(min_words: int):
-    """Arrow function over sorted suffixes: matches of neighbours, and the first and last suffix as edges."""
+    """Arrow function over sorted suffixes: matches of neighbours, windows to look up, and the first and last suffix as edges."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = last = None
@@ -125,17 +144,20 @@ def _compare_neighbours(min_words: int):
                     left = _common_words(last["before"], row["before"])
                     if left + right >= min_words:
                         for x, twin in ((last, row), (row, last)):
-                            out.append((x["doc_id"], x["position"] - left, x["position"] + right, twin["doc_id"], None))
+                            out.append((x["doc_id"], x["position"] - left, x["position"] + right, twin["doc_id"], None, None))
+                    for x in (last, row):
+                        out += _windows(x, left, right, min_words)
                 last = row
             yield _matches(out)
         if last is not None:
-            yield _matches([(None, None, None, None, first), (None, None, None, None, last)])
+            # A range of one suffix has one edge: it is no copy of itself.
+            yield _matches([(None, None, None, None, None, x) for x in ([first] if first is last else [first, last])])
 
     return compare
 
 
 def _matches(rows: list[tuple]) -> pa.RecordBatch:
-    columns = zip(*rows) if rows else [[]] * 5
+    columns = zip(*rows) if rows else [[]] * len(_MATCH)
     return pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(columns, _MATCH)], schema=_MATCH)
 
 
@@ -157,6 +179,12 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str =
     # Two suffixes for each range: few enough for one task.
     edges = compared.where("edge is not null").select("edge.*").coalesce(1).sortWithinPartitions(*order)
     found = compared.unionByName(edges.mapInArrow(compare, _MATCH_DDL)).where("edge is null").drop("edge")
+    windows = found.where("window is not null").drop("twin_id")
+    holder = F.struct("doc_id", "start")
+    holders = windows.groupBy("window").agg(F.min(holder).alias("first"), F.max(holder).alias("last")).where("first != last")
+    twin = F.when(F.col("first.doc_id") == F.col("doc_id"), F.col("last.doc_id")).otherwise(F.col("first.doc_id"))
+    looked_up = windows.join(holders, "window").select("doc_id", "start", "end", twin.alias("twin_id"))
+    found = found.where("window is null").drop("window").unionByName(looked_up)
 
     # Matches of one document that overlap or touch are parts of one passage.
     by_start = Window.partitionBy("doc_id").orderBy("start", "end")

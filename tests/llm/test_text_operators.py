@@ -275,6 +275,18 @@ def test_shared_passages_are_found_whole(spark):
         assert before - 3 <= start <= before and before + 70 <= end <= before + 73  # a word may agree by chance
 
 
+def test_passages_with_a_frequent_end_are_found(spark):
+    # Sixty shared words, the last forty of which close 300 other texts too.
+    tail = prose(40, 800)
+    texts = [(1000 + k, f"{prose(30, 1000 + k)} {tail} {prose(30, 2000 + k)}") for k in range(300)]
+    for k in range(40):
+        texts += [(2 * k + i, f"{prose(30, 3000 + 2 * k + i)} {prose(20, 5000 + k)} {tail} {prose(30, 4000 + 2 * k + i)}") for i in (0, 1)]
+    got = {r["doc_id"]: r for r in repeats.repeated_passages(table(spark, texts)).collect()}
+    assert set(got) == set(range(80))
+    for i, r in got.items():
+        assert r["twin_id"] == i ^ 1 and 27 <= r["start"] <= 30 and 90 <= r["end"] <= 93  # a word may agree by chance
+
+
 def test_scores_equal_direct_counts(spark, monkeypatch):
     import math
 
