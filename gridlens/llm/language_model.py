@@ -1,9 +1,11 @@
 """How predictable each document is to a model of all the others, by stupid backoff.
 
-The model is the corpus's word and word-pair counts. A word after its
-predecessor scores log(count(pair) / count(predecessor)), or, if no other
-document has the pair, log(0.4 * count(word) / all words). A document's own
-words are taken out of every count, so it can't vouch for itself.
+The model is the corpus's counts of words and of runs of up to ``ORDER`` words.
+A word scores log(count(run) / count(run without the word)) for the longest run
+ending in it that another document has; each word by which that run is shorter
+than it could be costs log(0.4). A word by itself scores log(count(word) / all
+words). A document's own words are taken out of every count, so it can't vouch
+for itself.
 
 Counts are exchanged, not texts. Documents are gathered in chunks of bounded
 size; a chunk sends each distinct n-gram once, with its count, to the part of
@@ -12,7 +14,7 @@ back. A frequent n-gram thus costs one entry for each chunk, however often it
 occurs, and both the table and the joins are spread evenly.
 
 Defined results: a null or empty text has no words and no score; the first word
-has no predecessor and is scored by its own count; a word that no other
+has no predecessor and is scored by its own count, the second has one; a word that no other
 document has counts as seen once; repeated rows are documents of their own.
 """
 
@@ -31,8 +33,10 @@ from pyspark.sql import functions as F
 from gridlens.sources.workspace import output_path, write_table
 
 BACKOFF = 0.4
-#: UTF-8 bytes of text in a chunk (more only if one document is longer).
-CHUNK_BYTES = 8_000_000
+#: Words in the longest runs that are counted.
+ORDER = 3
+#: UTF-8 bytes of text in a chunk, times the order (more only if one document is longer).
+CHUNK_BYTES = 16_000_000
 #: N-grams that one part of the count table receives, about.
 PART_ENTRIES = 3_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -66,43 +70,52 @@ def _chunk(ids: list, texts: list[pa.Array]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, _CHUNK)], schema=_CHUNK)
 
 
-def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ids, texts, size = [], [], 0
-    for batch in batches:
-        for k in range(0, batch.num_rows, 200):
-            part = batch.slice(k, 200)
-            ids += part["doc_id"].to_pylist()
-            texts.append(part["text"])
-            size += pc.sum(pc.binary_length(part["text"])).as_py() or 0
-            if size >= CHUNK_BYTES:
-                yield _chunk(ids, texts)
-                ids, texts, size = [], [], 0
-    if ids:
-        yield _chunk(ids, texts)
+def _gather(order: int):
+    """Arrow function from documents to chunks."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, texts, size = [], [], 0
+        for batch in batches:
+            for k in range(0, batch.num_rows, 200):
+                part = batch.slice(k, 200)
+                ids += part["doc_id"].to_pylist()
+                texts.append(part["text"])
+                size += pc.sum(pc.binary_length(part["text"])).as_py() or 0
+                if size * order >= CHUNK_BYTES:
+                    yield _chunk(ids, texts)
+                    ids, texts, size = [], [], 0
+        if ids:
+            yield _chunk(ids, texts)
+
+    return gather
 
 
 class _Ngrams:
-    """The words and word pairs of a chunk: a hash for each occurrence, the document it is in."""
+    """The runs of 1 to ``order`` words of a chunk: for each length, a hash for each run and the place of its last word."""
 
-    def __init__(self, chunk: dict):
+    def __init__(self, chunk: dict, order: int):
         words = np.frombuffer(chunk["vocabulary"], np.uint64)[_unpacked(chunk["words"], np.uint32)]
         sizes = np.diff([0, *chunk["ends"]])
         self.doc = np.repeat(np.arange(len(sizes)), sizes)
-        self.paired = np.flatnonzero(self.doc[1:] == self.doc[:-1]) + 1  # words with a predecessor
-        pairs = (words[self.paired - 1] * _MIX) ^ (words[self.paired] + (words[self.paired - 1] >> np.uint64(31)))
-        pairs *= np.uint64(0xBF58476D1CE4E5B9)
-        # The lowest bit tells words from pairs.
-        self.words, self.pairs = words | np.uint64(1), (pairs ^ (pairs >> np.uint64(32))) & ~np.uint64(1)
+        self.ends, self.hashes = [np.arange(len(words))], [words]
+        for n in range(1, order):
+            ends = np.flatnonzero(self.doc[n:] == self.doc[: len(words) - n]) + n if len(words) > n else np.empty(0, np.int64)
+            # The run without its last word, which is one of the shorter runs.
+            start = self.hashes[-1][np.searchsorted(self.ends[-1], ends - 1)]
+            runs = (start * _MIX) ^ (words[ends] + (start >> np.uint64(31)))
+            runs *= np.uint64(0xBF58476D1CE4E5B9)
+            self.ends.append(ends)
+            self.hashes.append(runs ^ (runs >> np.uint64(32)))
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
         """Hashes in order, with the number of times each occurs."""
-        return np.unique(np.concatenate([self.words, self.pairs]), return_counts=True)
+        return np.unique(np.concatenate(self.hashes), return_counts=True)
 
 
 _REQUEST = "part int, chunk string, keys binary, counts binary"
 
 
-def _requests(parts: int):
+def _requests(parts: int, order: int):
     """Arrow function from chunks to their n-gram counts, cut by hash."""
 
     def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +123,7 @@ def _requests(parts: int):
         for batch in batches:
             for k in range(batch.num_rows):
                 chunk = batch.slice(k, 1).to_pylist()[0]
-                keys, counts = _Ngrams(chunk).distinct()
+                keys, counts = _Ngrams(chunk, order).distinct()
                 cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
                 steps, counts = np.diff(keys, prepend=np.uint64(0)), counts.astype(np.uint32)
                 rows = []
@@ -136,7 +149,7 @@ def _answer(table: pa.Table) -> pa.Table:
     return table.select(["part", "chunk"]).append_column("totals", pa.array([_packed(t) for t in np.split(totals, cuts)], pa.binary()))
 
 
-def _score(total_words: int):
+def _score(total_words: int, order: int):
     """Arrow function from a chunk and its totals to the scores of its documents."""
 
     def others(keys: np.ndarray, doc: np.ndarray, known: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -150,19 +163,23 @@ def _score(total_words: int):
         n_docs, n_words = len(chunk["ends"]), np.diff([0, *chunk["ends"]])
         scores = np.zeros(n_docs)
         if n_words.sum():
-            grams = _Ngrams(chunk)
+            grams = _Ngrams(chunk, order)
             known, _ = grams.distinct()
             parts = answers.sort_by("part")["totals"]
             totals = np.concatenate([_unpacked(p.as_py(), np.uint64) for p in parts]).astype(np.int64)
-            alone = others(grams.words, grams.doc, known, totals)
+            shorter = others(grams.hashes[0], grams.doc, known, totals)
             rest = np.maximum(total_words - n_words[grams.doc], 1)
-            logs = np.log(np.maximum(alone, 1) / rest)
-            if len(grams.paired):
-                logs[grams.paired] += np.log(BACKOFF)
-                pairs = others(grams.pairs, grams.doc[grams.paired], known, totals)
-                seen = pairs > 0
-                at = grams.paired[seen]
-                logs[at] = np.log(pairs[seen] / alone[at - 1])
+            logs = np.log(np.maximum(shorter, 1) / rest)
+            for n in range(1, order):
+                ends = grams.ends[n]
+                if not len(ends):
+                    break
+                logs[ends] += np.log(BACKOFF)
+                runs = others(grams.hashes[n], grams.doc[ends], known, totals)
+                seen = runs > 0
+                context = shorter[np.searchsorted(grams.ends[n - 1], ends[seen] - 1)]
+                logs[ends[seen]] = np.log(runs[seen] / context)
+                shorter = runs
             scores = np.bincount(grams.doc, weights=logs, minlength=n_docs)
         mean = [s / n if n else None for s, n in zip(scores.tolist(), n_words.tolist())]
         return pa.table({"doc_id": pa.array(chunk["doc_ids"], pa.int64()), "n_words": pa.array(n_words, pa.int64()), "log_score": pa.array(mean, pa.float64())})
@@ -170,19 +187,22 @@ def _score(total_words: int):
     return score
 
 
-def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its words and their mean log score, None without words."""
+def score_documents(docs: DataFrame, order: int = ORDER, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: its words and their mean log score, None without words.
+
+    The model counts runs of up to ``order`` words.
+    """
     spark = docs.sparkSession
     path = output_path(spark, "language_model", uuid.uuid4().hex)
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    write_table(rows.mapInArrow(_gather, _CHUNK_DDL), path)
+    write_table(rows.mapInArrow(_gather(order), _CHUNK_DDL), path)
     chunks = spark.read.parquet(path)
     total = chunks.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
-    parts = max(1, -(-2 * total // PART_ENTRIES))
-    requests = chunks.mapInArrow(_requests(parts), _REQUEST)
+    parts = max(1, -(-order * total // PART_ENTRIES))
+    requests = chunks.mapInArrow(_requests(parts, order), _REQUEST)
     answers = requests.groupBy("part").applyInArrow(_answer, "part int, chunk string, totals binary")
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        _score(total), "doc_id bigint, n_words bigint, log_score double"
+        _score(total, order), "doc_id bigint, n_words bigint, log_score double"
     )
 
 

@@ -287,6 +287,34 @@ def test_passages_with_a_frequent_end_are_found(spark):
         assert r["twin_id"] == i ^ 1 and 27 <= r["start"] <= 30 and 90 <= r["end"] <= 93  # a word may agree by chance
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_longer_contexts_count(spark, order):
+    import math
+
+    texts = [(k, prose(60, k % 7)[: 300 - 9 * k]) for k in range(12)] + [(20, ""), (21, "one"), (22, "one two")]
+    words = [t.lower().split() for _, t in texts]
+    total = sum(map(len, words))
+
+    def runs(ws):
+        return Counter(tuple(ws[i : i + n]) for n in range(1, order + 1) for i in range(len(ws) - n + 1))
+
+    everywhere, want = sum(map(runs, words), Counter()), {}
+    for (i, _), ws in zip(texts, words):
+        own, score = runs(ws), 0.0
+        for k, w in enumerate(ws):
+            longest = min(k + 1, order)
+            for n in range(longest, 0, -1):
+                run = tuple(ws[k - n + 1 : k + 1])
+                seen = everywhere[run] - own[run]
+                if n == 1 or seen:
+                    base = everywhere[run[:-1]] - own[run[:-1]] if n > 1 else total - len(ws)
+                    score += math.log(max(seen, 1) / base) + (longest - n) * math.log(0.4)
+                    break
+        want[i] = score / len(ws) if ws else None
+    got = {r["doc_id"]: r["log_score"] for r in language_model.score_documents(table(spark, texts).repartition(3), order=order).collect()}
+    assert got == pytest.approx(want)
+
+
 def test_scores_equal_direct_counts(spark, monkeypatch):
     import math
 
@@ -304,7 +332,7 @@ def test_scores_equal_direct_counts(spark, monkeypatch):
             else:
                 score += math.log(max(ones[w] - own[w], 1) / (total - len(ws))) + (math.log(0.4) if k else 0)
         want.append((str(i), len(ws), round(score / len(ws), 6) if ws else None))
-    got = language_model.score_documents(table(spark, texts).repartition(3)).collect()
+    got = language_model.score_documents(table(spark, texts).repartition(3), order=2).collect()
     assert sorted(map(str, ((str(r[0]), r[1], None if r[2] is None else round(r[2], 6)) for r in got))) == sorted(map(str, want))
 
 
