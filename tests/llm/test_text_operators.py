@@ -12,6 +12,7 @@ import sentencepiece
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from gridlens.llm import chat, decontamination, language_model, licenses, packing, privacy, quality, repeats, simhash, token_counts
 
 SCHEMA = "doc_id bigint, text string, n_words string, found int, spans string"  # the last three clash with results
@@ -169,6 +170,12 @@ def test_packing_keeps_every_token_once(spark):
     assert packing.pack_documents(table(spark, []), path).count() == 0
 
 
+def test_pipeline_ends_with_token_ids(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(TOKENIZERS, packing.TOKENIZER_FILE))
+    rows = corpus_pipeline.packing(spark, table(spark, [(1, prose(90, 1))]), "").collect()
+    assert [bytes(r["ids"]) for r in rows] == [b"".join(x.to_bytes(4, "little") for x in [*tokenizer.encode(prose(90, 1), add_special_tokens=False).ids, 1])]
+
+
 # ---------------------------------------------------------------- personal data
 
 # Made-up addresses and numbers.
