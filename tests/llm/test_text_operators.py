@@ -270,6 +270,18 @@ def test_notices_are_found_with_small_changes(spark):
     assert set(got) == {(50, "GPL-3.0"), (52, "MIT")} and got[50, "GPL-3.0"] == 80
 
 
+def test_versions_and_short_notices_are_told_apart(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    texts = {
+        "GPL-2.0": gnu.format("General Public License", 2), "GPL-3.0": gnu.format("General Public License", 3),
+        "AGPL-3.0": gnu.format("Affero General Public License", 3), "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+        "LicenseRef-all-rights-reserved": "All rights reserved.", "CC-BY-4.0": "Licensed under CC BY 4.0.",
+    }
+    rows = [(k, f"{prose(20, k)} {t} {prose(20, 50 + k)}") for k, t in enumerate([*texts.values(), "This work is licensed under the GNU General Public License, version 2."])]
+    got = sorted((r["doc_id"], r["license"], r["start_word"]) for r in licenses.find_licenses(table(spark, rows)).collect())
+    assert got == [(k, name, 20) for k, name in enumerate([*texts, "GPL-2.0"])]
+
+
 def test_shared_passages_are_found_whole(spark):
     passage = prose(70, 900)
     texts = ODD + [(60 + k, f"{prose(40 + 9 * k, 600 + k)} {passage} {prose(50, 700 + k)}") for k in range(5)]
