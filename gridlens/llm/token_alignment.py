@@ -21,15 +21,17 @@ are measured one by one; an empty table gives an empty result.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -55,6 +57,38 @@ def byte_level_alphabet() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
+#: How byte-level vocabularies part a text before they merge bytes.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_level_encoder(definition: bytes) -> Callable[[list[str]], list[list[int]]]:
+    """A function from texts to their ids by a ``tokenizers`` file, special strings taken as ordinary text.
+
+    Where the file holds nothing but byte-level merges, numbered in their
+    order, ``tiktoken`` gives the same ids in a fraction of the time.
+    """
+    parts = json.loads(definition)
+    model, split = parts["model"], parts["pre_tokenizer"] or {}
+    merges = [m if isinstance(m, str) else " ".join(m) for m in model.get("merges", [])]
+    special = {t["content"] for t in parts["added_tokens"]}
+    vocabulary = {t: i for t, i in model["vocab"].items() if t not in special}
+    alphabet = byte_level_alphabet()
+    plain = (
+        parts["normalizer"] is None
+        and (split.get("type"), split.get("add_prefix_space"), split.get("use_regex", True)) == ("ByteLevel", False, True)
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix") or model.get("dropout"))
+        and len(vocabulary) == 256 + len(merges)
+        and all(vocabulary.get(m.replace(" ", "")) == 256 + i for i, m in enumerate(merges))
+    )
+    if plain:
+        ranks = {bytes(alphabet[c] for c in t): i for t, i in vocabulary.items()}
+        fast = tiktoken.Encoding("byte-level", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
+        return lambda texts: [fast.encode_ordinary(t) for t in texts]
+    tokenizer = Tokenizer.from_buffer(definition)
+    tokenizer.encode_special_tokens = True
+    return lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
 class Vocabulary:
     """The bytes of every token, by id."""
 
@@ -77,12 +111,12 @@ class Aligner:
     """Encodes texts with both tokenizers and compares where their tokens end."""
 
     def __init__(self, byte_level: bytes, pieces: bytes):
-        self.first = Tokenizer.from_buffer(byte_level)
-        self.first.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.first = byte_level_encoder(byte_level)
         encoder = ChunkedEncoder(pieces)
         self.second = encoder.pieces
         alphabet = byte_level_alphabet()
-        names = [self.first.id_to_token(i) or "" for i in range(self.first.get_vocab_size())]
+        by_id = {i: t for t, i in Tokenizer.from_buffer(byte_level).get_vocab().items()}
+        names = [by_id.get(i, "") for i in range(max(by_id) + 1)]
         self.a = Vocabulary([bytes(alphabet[c] for c in t) if all(c in alphabet for c in t) else t.encode() for t in names])
         self.b = Vocabulary([self._piece(i) for i in range(self.second.get_piece_size())])
         # Where no token holds a space after another character, encodings can be cut before a word.
@@ -137,7 +171,7 @@ class Aligner:
         starts = np.cumsum([0] + [len(p) for p in parts])[:-1]
         out = []
         for encoded in (
-            [e.ids for e in self.first.encode_batch_fast([" " + p for p in flat], add_special_tokens=False)],
+            self.first([" " + p for p in flat]),
             self.second.encode(flat, num_threads=1),
         ):
             sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
