@@ -280,16 +280,23 @@ def pack_documents(
     with open(tokenizer_path, "rb") as fh:
         definition = fh.read()
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    schema = _PIECES.format(id=rows.schema["doc_id"].dataType.simpleString()) + (", ids binary" if with_ids else "")
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    schema = _PIECES.format(id=id_type) + (", ids binary" if with_ids else "")
     pieces = materialize(rows.mapInArrow(_cut(definition, sequence_tokens, end_token, with_ids), schema))
     full = pieces.where(F.col("length") == sequence_tokens)
     rest = pieces.where(F.col("length") < sequence_tokens)
     groups = max(1, -(-rest.count() // GROUP_PIECES))
+    # The token ids stay where they are: only lengths are grouped, and each place is joined to its piece.
+    numbered = rest.withColumn("piece", F.monotonically_increasing_id())
     packed = (
-        rest.withColumn("group", F.pmod(F.monotonically_increasing_id(), F.lit(groups)))
+        numbered.drop("ids")
+        .withColumn("group", F.pmod("piece", F.lit(groups)))
         .groupBy("group")
-        .applyInArrow(_pack_group(sequence_tokens), schema + ", sequence_id bigint, offset bigint")
+        .applyInArrow(_pack_group(sequence_tokens), f"{_PIECES.format(id=id_type)}, piece bigint, sequence_id bigint, offset bigint")
     )
+    if with_ids:
+        packed = numbered.select("piece", "ids").join(packed, "piece")
+    packed = packed.drop("piece")
     alone = full.withColumn("sequence_id", 2 * F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("bigint"))
     return alone.unionByName(packed)
 
