@@ -3,6 +3,11 @@
 Each stage is a function of (spark, docs, data_dir). ``run`` stores what a
 stage returns as Parquet in the session's shared folder and reads it back as
 the next one's documents, so a lost executor never costs more than one stage.
+
+Defined results: a document without text fails the quality rules; repeated rows
+are copies of each other, of which one stays; an empty table gives an empty
+result; columns besides ``doc_id`` and ``text`` are carried along up to the
+packing, and none of them is needed.
 """
 
 from __future__ import annotations
@@ -37,8 +42,10 @@ def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with personal data replaced by its kind; n_chars follows the new text."""
+    """Documents with personal data replaced by its kind; a column n_chars follows the new text."""
     clean = redact_personal_data(docs)
+    if "n_chars" not in docs.columns:
+        return clean
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
