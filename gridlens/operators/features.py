@@ -1,8 +1,8 @@
 """The per-meter feature matrix: daily means, usual peak hour, profiles, signatures.
 
-Three meter-grain branches are built from the same readings and joined on
-``meter_id``: the two-level daily aggregate, the hourly profile aggregate and
-the chunked signature scan. NULL features become 0 only after all
+The readings are scanned and shuffled once, by meter and hour. One summary per
+hour gives both the daily statistics and the profiles; the load signatures walk
+through the same shuffled rows. NULL features become 0 only after all
 aggregation, so zero-filling never biases a mean.
 """
 
@@ -17,8 +17,10 @@ from gridlens.operators.daily import (
     household_daily_means,
     peak_hour_flags,
 )
-from gridlens.operators.profiles import hourly_profile_arrays
+from gridlens.operators.profiles import hour_array, hourly_profile_arrays
+from gridlens.operators.series import CHUNK_KEYS, dealt_by_chunk
 from gridlens.operators.signatures import SIGNATURE_COLUMNS, load_signatures
+from gridlens.operators.summaries import centred, daily_measures, summarise, totals
 
 ARRAY_FEATURES = ["peak_hour_mode", "avg_cons_hour", "avg_inj_hour"]
 FEATURE_COLUMNS = DAILY_MEASURES + ARRAY_FEATURES + SIGNATURE_COLUMNS
@@ -64,10 +66,44 @@ def zero_fill(matrix: DataFrame) -> DataFrame:
     return matrix.select(*out)
 
 
+def aggregates_from_hours(hours: DataFrame) -> DataFrame:
+    """The features of :func:`aggregate_features` from summaries per meter and hour (``_hour``).
+
+    Days and hours of the day are two groupings of the same summaries, worked
+    out together, so that the summaries are needed once.
+    """
+    parts = centred(
+        hours.withColumns({"date": F.to_date("_hour"), "hour": F.hour("_hour")}), ["meter_id", "date"]
+    )
+    meter, date, hour = F.col("meter_id"), F.col("date"), F.col("hour")
+    groups = parts.groupingSets([[meter, date], [meter, hour]], meter, date, hour).agg(*totals())
+    day = F.col("date").isNotNull()
+    measures = {name: F.when(day, c) for name, c in daily_measures().items()}
+    groups = groups.select("meter_id", "hour", "sum_c", "n_c", "sum_i", "n_i", *(c.alias(n) for n, c in measures.items()))
+
+    def profile(v: str):
+        mean = F.struct("hour", F.try_divide(F.col(f"sum_{v}"), F.col(f"n_{v}")).alias("mean"))
+        return F.map_from_entries(F.collect_list(F.when(F.col("hour").isNotNull(), mean)))
+
+    return groups.groupBy("meter_id").agg(
+        *[F.avg(m).alias(m) for m in DAILY_MEASURES],
+        F.coalesce(F.mode("daily_peak_hour", deterministic=True), F.lit(-1)).alias("most_frequent_peak_hour"),
+        profile("c").alias("_c"),
+        profile("i").alias("_i"),
+    ).select(
+        "meter_id",
+        *DAILY_MEASURES,
+        peak_hour_flags().alias("peak_hour_mode"),
+        hour_array("_c").alias("avg_cons_hour"),
+        hour_array("_i").alias("avg_inj_hour"),
+    )
+
+
 def build_feature_matrix(readings: DataFrame) -> DataFrame:
     """One row of 89 features per meter in ``readings`` (three 24-element arrays)."""
-    aggregates = aggregate_features(readings)
-    signatures = load_signatures(readings)
+    rows = dealt_by_chunk(readings)
+    aggregates = aggregates_from_hours(summarise(rows, CHUNK_KEYS))
+    signatures = load_signatures(rows)
     return zero_fill(
         aggregates.join(signatures, "meter_id", "left").select("meter_id", *FEATURE_COLUMNS)
     )

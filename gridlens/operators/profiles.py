@@ -15,7 +15,8 @@ I = "injection_kwh"
 HOURS = list(range(24))
 
 
-def _hour_array(map_col: str):
+def hour_array(map_col: str):
+    """A map from clock hour to mean as 24 values, 0 where an hour has none."""
     return F.transform(
         F.sequence(F.lit(0), F.lit(23)),
         lambda h: F.coalesce(F.element_at(F.col(map_col), h), F.lit(0.0)),
@@ -37,8 +38,8 @@ def profile_arrays(per_hour: DataFrame) -> DataFrame:
     )
     return maps.select(
         "meter_id",
-        _hour_array("_mc").alias("avg_cons_hour"),
-        _hour_array("_mi").alias("avg_inj_hour"),
+        hour_array("_mc").alias("avg_cons_hour"),
+        hour_array("_mi").alias("avg_inj_hour"),
     )
 
 
@@ -58,9 +59,4 @@ def flat_profiles(arrays: DataFrame) -> DataFrame:
 
 def hourly_load_profiles(readings: DataFrame) -> DataFrame:
     """The same profiles as 48 flat columns ``avg_cons_hour_HH`` and ``avg_inj_hour_HH``."""
-    arrays = hourly_profile_arrays(readings)
-    return arrays.select(
-        "meter_id",
-        *[F.col("avg_cons_hour")[h].alias(f"avg_cons_hour_{h:02d}") for h in HOURS],
-        *[F.col("avg_inj_hour")[h].alias(f"avg_inj_hour_{h:02d}") for h in HOURS],
-    )
+    return flat_profiles(hourly_profile_arrays(readings))

@@ -43,9 +43,20 @@ def _meter_chunks() -> Window:
     return Window.partitionBy("meter_id").orderBy("_hour")
 
 
+def dealt_by_chunk(readings: DataFrame) -> DataFrame:
+    """The readings' series columns and chunk key, shuffled by chunk once for all that is built on them.
+
+    Rows without a meter or a time belong to no chunk and are left out. Every
+    use must read all the columns: Spark repeats the shuffle for a use that
+    reads fewer.
+    """
+    rows = readings.select("meter_id", "ts", C, I, hour_start("ts").alias("_hour"))
+    return rows.where("meter_id is not null and _hour is not null").repartition(*CHUNK_KEYS)
+
+
 def with_chunks(readings: DataFrame) -> DataFrame:
-    """Add the chunk key ``_hour`` and the row's position ``_rn`` inside its chunk."""
-    rows = readings.withColumn("_hour", hour_start("ts"))
+    """Add the chunk key ``_hour``, if it isn't there, and the row's position ``_rn`` inside its chunk."""
+    rows = readings if "_hour" in readings.columns else readings.withColumn("_hour", hour_start("ts"))
     return rows.withColumn("_rn", F.row_number().over(chunk_window()))
 
 
@@ -122,7 +133,7 @@ def gap_filled(readings: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """
     keep = keep or []
     cols = ["meter_id", "ts", C, I] + [c for c in keep if c not in ("meter_id", "ts", C, I)]
-    chunked = with_chunks(readings.select(*cols))
+    chunked = with_chunks(readings.select(*cols, *(c for c in readings.columns if c == "_hour")))
     w = chunk_window()
     chunked = chunked.withColumn("_ff", F.last(C, ignorenulls=True).over(w.rowsBetween(_UNB, 0)))
     chunked = chunked.withColumn("_ff_prev", F.lag("_ff").over(w))

@@ -7,7 +7,7 @@ run-length signatures use :func:`gridlens.operators.series.longest_true_runs`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.calendar import EPS, epsilon_ratio, in_clock_band
@@ -110,8 +110,11 @@ def load_signatures(readings: DataFrame, eps: float = EPS, bands: dict | None =
     # The meter mean travels to its rows through the chunk table (one row per
     # chunk, taken from the partials), so the join is on the chunk key that the
     # rows are already partitioned by.
-    chunk_mean = partials.select(*CHUNK_KEYS).join(
-        meter.select("meter_id", "mean_f", (F.col("max_f") > F.col("min_f")).alias("_varies")), "meter_id"
+    whole = Window.partitionBy("meter_id")
+    chunk_mean = partials.select(
+        *CHUNK_KEYS,
+        F.try_divide(F.sum("_sum").over(whole), F.sum("_cnt").over(whole)).alias("mean_f"),
+        (F.max("_max").over(whole) > F.min("_min").over(whole)).alias("_varies"),
     )
     with_mean = filled.join(chunk_mean, CHUNK_KEYS)
     runs = longest_true_runs(

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridlens.functions.calendar import hour_start
-from gridlens.operators import daily, features, profiles, reports
+from gridlens.operators import features, profiles, reports, summaries
 from gridlens.plans import ingest
 from gridlens.plans.ensemble import Ensemble
 from gridlens.sources.tables import CORRECTIONS_SCHEMA, READING_COLUMNS, READINGS_SCHEMA, clean_values
-from gridlens.streaming.tables import latest_rows, read_batches, write_batch
+from gridlens.streaming.tables import latest_rows, merge_batches, read_batches, write_batch
 
 C = "consumption_kwh"
 I = "injection_kwh"
@@ -98,34 +98,59 @@ def stored_corrected_readings(spark: SparkSession, clean_path: str, corrections_
 
 def daily_stats_stream(spark: SparkSession, source: str, daily_path: str, checkpoint: str,
                        files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Per meter-day statistics kept current; each update replaces the day's row."""
-    stats = daily.daily_meter_stats(read_reading_stream(spark, source, files_per_batch))
+    """Summaries per meter and day of each micro-batch's readings.
+
+    Summaries add up, so the stream keeps no state, however long it runs, and a
+    late reading counts for its day whenever it arrives.
+    """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, daily_path, batch_id)
+        days = batch.withColumn("date", F.to_date("ts"))
+        write_batch(summaries.summarise(days, ["meter_id", "date"]), daily_path, batch_id)
 
-    return _start(stats.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint, available_now)
+    stream = read_reading_stream(spark, source, files_per_batch)
+    return _start(stream.writeStream.foreachBatch(per_batch), checkpoint, available_now)
 
 
 def stored_daily_stats(spark: SparkSession, daily_path: str) -> DataFrame:
-    """The current statistics of :func:`daily_stats_stream`."""
-    return latest_rows(spark, daily_path, ["meter_id", "date"])
+    """The statistics of all days that :func:`daily_stats_stream` has stored readings of."""
+    return summaries.daily_stats(read_batches(spark, daily_path).drop("batch"))
+
+
+def merge_daily_batches(spark: SparkSession, daily_path: str, keep_latest: int = 10) -> int:
+    """Combine all but the latest batches of daily summaries into one; returns how many it took in."""
+    return merge_batches(spark, daily_path, lambda parts: summaries.combine(parts, ["meter_id", "date"]), keep_latest)
 
 
 def hourly_profile_stream(spark: SparkSession, source: str, hourly_path: str, checkpoint: str,
                           files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Per (meter, clock hour) means kept current; at most 24 state rows per meter."""
-    means = profiles.hourly_means(read_reading_stream(spark, source, files_per_batch))
+    """Sums and counts per meter and clock hour of each micro-batch; at most 24 rows per meter and batch."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, hourly_path, batch_id)
+        sums = batch.groupBy("meter_id", F.hour("ts").alias("hour")).agg(
+            F.sum(C).alias("sum_c"), F.count(C).alias("n_c"), F.sum(I).alias("sum_i"), F.count(I).alias("n_i")
+        )
+        write_batch(sums, hourly_path, batch_id)
 
-    return _start(means.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint, available_now)
+    stream = read_reading_stream(spark, source, files_per_batch)
+    return _start(stream.writeStream.foreachBatch(per_batch), checkpoint, available_now)
 
 
 def stored_profiles(spark: SparkSession, hourly_path: str) -> DataFrame:
-    """The profile table maintained by :func:`hourly_profile_stream`, 48 columns per meter."""
-    return profiles.flat_profiles(profiles.profile_arrays(latest_rows(spark, hourly_path, ["meter_id", "hour"])))
+    """The profiles of all readings that :func:`hourly_profile_stream` has taken in, 48 columns per meter."""
+    means = read_batches(spark, hourly_path).groupBy("meter_id", "hour").agg(
+        F.try_divide(F.sum("sum_c"), F.sum("n_c")).alias("c"), F.try_divide(F.sum("sum_i"), F.sum("n_i")).alias("i")
+    )
+    return profiles.flat_profiles(profiles.profile_arrays(means))
+
+
+def merge_hourly_batches(spark: SparkSession, hourly_path: str, keep_latest: int = 10) -> int:
+    """Add up all but the latest batches of hourly sums into one; returns how many it took in."""
+
+    def added(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("meter_id", "hour").agg(*[F.sum(c).alias(c) for c in ("sum_c", "n_c", "sum_i", "n_i")])
+
+    return merge_batches(spark, hourly_path, added, keep_latest)
 
 
 def late_readings_stream(spark: SparkSession, source: str, late_path: str, checkpoint: str,
