@@ -184,7 +184,9 @@ def _tag(data_dir: str) -> str:
     import hashlib
 
     base = os.path.basename(os.path.normpath(data_dir)) or "data"
-    return f"{base}-{hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:8]}"
+    # A path with a scheme is the same from every working directory.
+    whole = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    return f"{base}-{hashlib.sha1(whole.encode()).hexdigest()[:8]}"
 
 
 def store(spark, data_dir: str, name: str) -> str:
@@ -551,7 +553,7 @@ def cross_validated_predictions(spark, data_dir):
 def trained_ensemble(spark, data_dir) -> "ensemble.Ensemble":
     """The saved ensemble for these very tables, trained first if there is none."""
     path = model_dir(spark, data_dir)
-    if not table_exists(spark, os.path.join(path, "metrics")):
+    if not ensemble.is_published(spark, path):
         train_asset_classifier(spark, data_dir)
     return ensemble.Ensemble.load(spark, path)
 
@@ -559,12 +561,12 @@ def trained_ensemble(spark, data_dir) -> "ensemble.Ensemble":
 def train_and_evaluate_models(spark, data_dir):
     """Test accuracy and macro F1 of the three members and the vote."""
     trained_ensemble(spark, data_dir)
-    return read_table(spark, os.path.join(model_dir(spark, data_dir), "metrics")).select("model", "accuracy", "macro_f1")
+    return read_table(spark, os.path.join(ensemble.published_run(spark, model_dir(spark, data_dir)), "metrics")).select("model", "accuracy", "macro_f1")
 
 
 def _test_predictions(spark, data_dir, name):
     ens = trained_ensemble(spark, data_dir)
-    split = read_table(spark, os.path.join(model_dir(spark, data_dir), "split"))
+    split = read_table(spark, os.path.join(ensemble.published_run(spark, model_dir(spark, data_dir)), "split"))
     test_meters = split.where(F.col("split") == "test").select("meter_id")
     matrix = labelled_feature_matrix(spark, data_dir).join(test_meters, "meter_id")
     scaled = ens.scaled(matrix, ["meter_id", "label"])

@@ -96,9 +96,10 @@ def reading_gaps(clean: DataFrame) -> DataFrame:
     The previous row's time comes from a lag inside each meter-day, or, for a
     day's first row, from the latest time of the meter's previous day with
     rows; that carry runs over a table of one row per meter-day, so a meter
-    with a very large history is still spread over many tasks.
+    with a very large history is still spread over many tasks. Rows inside the
+    hour that the clock skips in spring stand for no interval and are left out.
     """
-    rows = clean.select("meter_id", "ts", F.to_date("ts").alias("_day"))
+    rows = clean.where(~in_spring_gap("ts")).select("meter_id", "ts", F.to_date("ts").alias("_day"))
     in_day = rows.withColumn("_lag", F.lag("ts").over(Window.partitionBy("meter_id", "_day").orderBy("ts")))
     days = rows.groupBy("meter_id", "_day").agg(F.max("ts").alias("_last"))
     carry = days.select(

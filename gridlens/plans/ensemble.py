@@ -1,6 +1,8 @@
 """The saved asset classifier: feature schema, scaler, class list and three members.
 
-Layout under the model folder:
+Each training run has its own folder under the model folder, and the table
+``published`` names the run in force. It is written last: a stop at any point
+leaves the old model or the new one, whole. Layout of a run:
 ``schema`` (position, feature), ``scaler`` (position, feature, mean, scale),
 ``classes`` (label, label_index), ``logistic_regression``, ``random_forest``,
 ``boosted_trees/<k>`` (one binary model per class), plus the evaluation
@@ -11,6 +13,8 @@ Scoring loads everything once and is a narrow map over the feature matrix.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -27,7 +31,27 @@ from gridlens.functions.joins import broadcast_if_small
 from gridlens.operators import evaluation
 from gridlens.plans import training
 from gridlens.plans.training import MEMBERS, Scaler, argmax_index, soft_vote
-from gridlens.sources.workspace import materialize, read_table, write_table
+from gridlens.sources.workspace import materialize, read_table, table_exists, write_table
+
+
+def new_run(path: str) -> str:
+    """A fresh folder for one training run under the model folder ``path``."""
+    return os.path.join(path, f"run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def publish(spark: SparkSession, path: str, run: str) -> None:
+    """Put a run in force as the model under ``path``."""
+    write_table(spark.createDataFrame([(os.path.basename(run),)], "run string"), os.path.join(path, "published"))
+
+
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether a model is in force under ``path``."""
+    return table_exists(spark, os.path.join(path, "published"))
+
+
+def published_run(spark: SparkSession, path: str) -> str:
+    """Folder of the run in force under ``path``, with its ensemble, split, scores and reports."""
+    return os.path.join(path, read_table(spark, os.path.join(path, "published")).first()["run"])
 
 
 @dataclass
@@ -39,19 +63,28 @@ class Ensemble:
 
     # ------------------------------------------------------------ persistence
     def save(self, spark: SparkSession, path: str) -> None:
+        """Store the ensemble as the model in force under ``path``."""
+        run = new_run(path)
+        self.write(spark, run)
+        publish(spark, path, run)
+
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Store the ensemble's parts in the folder of one run."""
         write_table(training.schema_frame(spark, self.features), os.path.join(path, "schema"))
         write_table(self.scaler.frame(spark), os.path.join(path, "scaler"))
         write_table(
             spark.createDataFrame([(c, i) for i, c in enumerate(self.classes)], "label STRING, label_index INT"),
             os.path.join(path, "classes"),
         )
-        self.models["logistic_regression"].write().overwrite().save(os.path.join(path, "logistic_regression"))
-        self.models["random_forest"].write().overwrite().save(os.path.join(path, "random_forest"))
+        self.models["logistic_regression"].write().save(os.path.join(path, "logistic_regression"))
+        self.models["random_forest"].write().save(os.path.join(path, "random_forest"))
         for k, m in enumerate(self.models["boosted_trees"]):
-            m.write().overwrite().save(os.path.join(path, "boosted_trees", str(k)))
+            m.write().save(os.path.join(path, "boosted_trees", str(k)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Ensemble":
+        """The model in force under ``path``."""
+        path = published_run(spark, path)
         schema = sorted(read_table(spark, os.path.join(path, "schema")).collect(), key=lambda r: r["position"])
         scaler = Scaler.from_frame(read_table(spark, os.path.join(path, "scaler")))
         classes = [
@@ -144,15 +177,17 @@ def train_and_save(labelled: DataFrame, path: str) -> DataFrame:
     """Train on a labelled feature matrix, store the model and its reports under ``path``; returns the test scores."""
     spark = labelled.sparkSession
     ens, split, scaled = train_ensemble(labelled)
-    ens.save(spark, path)
-    write_table(split, os.path.join(path, "split"))
-    write_table(training.schema_frame(spark, ens.features), os.path.join(path, "feature_schema"))
+    run = new_run(path)
+    ens.write(spark, run)
+    write_table(split, os.path.join(run, "split"))
+    write_table(training.schema_frame(spark, ens.features), os.path.join(run, "feature_schema"))
     metrics, preds = evaluate(ens, scaled)
     vote = preds["soft_vote"]
-    write_table(evaluation.confusion_matrix(vote), os.path.join(path, "confusion_matrix"))
-    write_table(evaluation.classification_report(vote), os.path.join(path, "classification_report"))
-    # The scores come last: with them the model counts as complete.
-    return write_table(metrics, os.path.join(path, "metrics")).select("model", "accuracy", "macro_f1", "n_test")
+    write_table(evaluation.confusion_matrix(vote), os.path.join(run, "confusion_matrix"))
+    write_table(evaluation.classification_report(vote), os.path.join(run, "classification_report"))
+    scores = write_table(metrics, os.path.join(run, "metrics"))
+    publish(spark, path, run)
+    return scores.select("model", "accuracy", "macro_f1", "n_test")
 
 
 def cross_validated_predictions(labelled: DataFrame, folds: int = 5, seed: int = 42, **fit) -> DataFrame:

@@ -12,6 +12,7 @@ the merged part or the ones it was made of, never both.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +26,15 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id:010d}")
 
 
+def _last_batch(part: str) -> int:
+    """The number in a part's name: its batch, or the last one merged into it."""
+    return int(part.rsplit("=", 1)[1].split("-")[0])
+
+
 def _current_parts(spark: SparkSession, path: str) -> list[str]:
     """The latest merged part, if any, and the batches after it."""
     merged = complete_parts(spark, f"{path}/merged", "batch")[-1:]
-    last = merged[0].rsplit("/", 1)[1] if merged else ""
+    last = merged[0].rsplit("/", 1)[1].split("-")[0] if merged else ""
     return merged + [p for p in complete_parts(spark, path, "batch") if p.rsplit("/", 1)[1] > last]
 
 
@@ -37,7 +43,7 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     parts = _current_parts(spark, path)
     if not parts:
         raise FileNotFoundError(f"No stored batches at {path}")
-    read = [spark.read.parquet(p).withColumn("batch", F.lit(int(p.rsplit("=", 1)[1])).cast("bigint")) for p in parts[:1] if "/merged/" in p]
+    read = [spark.read.parquet(p).withColumn("batch", F.lit(_last_batch(p)).cast("bigint")) for p in parts[:1] if "/merged/" in p]
     rest = parts[len(read) :]
     if rest:
         rows = spark.read.option("basePath", path).parquet(*rest)
@@ -59,9 +65,9 @@ def merge_batches(
     old = parts[: max(0, len(parts) - keep_latest)]
     if len(old) < 2:
         return 0
-    last = old[-1].rsplit("/", 1)[1]
-    rows = read_batches(spark, path).where(F.col("batch") <= int(last.split("=")[1])).drop("batch")
-    merge(rows).write.mode("overwrite").parquet(f"{path}/merged/{last}")
+    last = _last_batch(old[-1])
+    rows = read_batches(spark, path).where(F.col("batch") <= last).drop("batch")
+    merge(rows).write.parquet(f"{path}/merged/batch={last:010d}-{uuid.uuid4().hex[:8]}")
     return len(old)
 
 

@@ -136,4 +136,21 @@ def test_training_stores_scores_and_reports(spark, trained, tmp_path):
     scores = ens_mod.train_and_save(trained[3], str(tmp_path / "m")).collect()
     assert {r["model"] for r in scores} == {*ens_mod.MEMBERS, "soft_vote"} and {r["n_test"] for r in scores} == {6}
     for name in ("feature_schema", "confusion_matrix", "classification_report"):
-        assert read_table(spark, str(tmp_path / "m" / name)).count() > 0
+        assert read_table(spark, os.path.join(ens_mod.published_run(spark, str(tmp_path / "m")), name)).count() > 0
+
+
+def test_a_stopped_training_leaves_the_old_model(spark, trained, tmp_path, monkeypatch):
+    ens, _, _, labelled = trained
+    path = str(tmp_path / "m")
+    ens.save(spark, path)
+    before = ens_mod.Ensemble.load(spark, path).predict(labelled).collect()
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(ens_mod, "evaluate", stop)
+    monkeypatch.setattr(ens_mod, "train_ensemble", lambda *_: trained[:3])
+    with pytest.raises(KeyboardInterrupt):
+        ens_mod.train_and_save(labelled, path)
+    assert len([d for d in os.listdir(path) if d.startswith("run=")]) == 2
+    assert ens_mod.Ensemble.load(spark, path).predict(labelled).collect() == before
