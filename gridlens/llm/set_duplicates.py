@@ -14,9 +14,9 @@ only after the whole sets have been compared.
 Large groups are linked without comparing all their pairs. Equal sets are one
 node from the start. In every band the member with the most partners is
 compared with the others, which joins most of a group at once. What may still
-be linked then lies in bands with several groups; there, elements that no
-other candidate holds bound how far a document can agree with any partner,
-and only the pairs that this bound allows are compared.
+be linked then lies in bands with several groups. There, sets are ordered by
+how rare their elements are, and only sets that share an element early enough
+to agree on the rest are compared, which misses none of their links.
 
 Defined results: ASCII letters count in lower case; a text with fewer words
 than a run is one run; a text without words, or null, has an empty set and no
@@ -33,7 +33,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.llm.components import connected_components
@@ -214,22 +214,17 @@ def _set_links(rows: DataFrame, sketches: DataFrame, words: int, least: int) ->
     roots = materialize(connected_components(links))
     grouped = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = grouped.groupBy("band").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r <> s")
-    left = materialize(grouped.join(mixed.select("band"), "band").select("band", "node", "n", "root"))
-    held = sets.join(left.select("node").distinct(), "node").select("node", F.explode("items").alias("item"))
-    alone = held.groupBy("item").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node")).where("n = 1")
-    known = alone.groupBy("node").agg(F.count(F.lit(1)).alias("alone"))
-    smallest = left.groupBy("band").agg(F.min("n").alias("smallest"))
-    bound = left.join(known, "node", "left").withColumn("common", F.col("n") - F.coalesce("alone", F.lit(0)))
-    # A partner has no fewer elements than the smallest member, nor than the overlap asks for.
-    partner = F.greatest("smallest", F.ceil(F.col("n") * least / 100), "common")
-    able = bound.join(smallest, "band").where(
-        _may_overlap(F.col("common"), F.col("n"), partner, least)
-    )
-    several = able.groupBy("band").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r <> s")
-    able = materialize(able.join(several.select("band"), "band").select("band", "node", "n", "root", "common"))
-    x, y = able.alias("x"), able.alias("y")
-    allowed = _may_overlap(F.least("x.common", "y.common"), F.col("x.n"), F.col("y.n"), least)
-    more = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.root") < F.col("y.root")) & allowed)
+    left = grouped.join(mixed.select("band"), "band").select("node", "root").distinct()
+    held = materialize(sets.join(left, "node").select("node", "root", F.size("items").alias("n"), F.explode("items").alias("item")))
+    holders = held.groupBy("item").agg(F.count(F.lit(1)).alias("holders"))
+    # Elements in one order for all sets, rare ones first. What two sets share lies at or after their
+    # first common element, so that element must leave enough of both.
+    place = F.row_number().over(Window.partitionBy("node").orderBy("holders", "item"))
+    rare = held.join(holders, "item").withColumn("rest", F.col("n") - place + 1)
+    rare = materialize(rare.where((F.col("holders") > 1) & (100 * F.col("rest") >= least * F.col("n"))))
+    x, y = rare.alias("x"), rare.alias("y")
+    allowed = _may_overlap(F.least("x.rest", "y.rest"), F.col("x.n"), F.col("y.n"), least)
+    more = x.join(y, (F.col("x.item") == F.col("y.item")) & (F.col("x.root") < F.col("y.root")) & allowed)
     pairs = more.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     return links.union(_verified(pairs, sets, least))
 
