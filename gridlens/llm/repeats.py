@@ -7,6 +7,9 @@ least half of it to come. Suffixes whose beginning occurs once in the corpus
 are dropped. The rest are sorted, each is compared with its neighbours, and the
 common part is extended to the right and to the left.
 
+A match needs half of its words after the position, so the first half that
+follows is sorted and compared as one hash.
+
 The order ranks what follows a position, so where the end of a passage is
 frequent by itself, other suffixes can lie between two holders of the whole.
 Where neighbours agree on what follows but not on enough before it, the windows
@@ -81,22 +84,35 @@ def _heads(text: Column, min_words: int) -> Column:
     return heads(text)
 
 
+_SUFFIX = [("position", pa.int32()), ("head", pa.int64()), ("after", pa.binary()), ("before", pa.binary())]
+
+
+def _signed_hash(data: bytes) -> int:
+    return int.from_bytes(xxhash.xxh3_64_digest(data), "big", signed=True)
+
+
 def _suffixes(text: Column, positions: Column, min_words: int) -> Column:
-    """Words after and before each position, the latter backwards, as comparable bytes."""
-    before, after = min_words - min_words // 2, min_words
+    """For each position a hash of the words that follow, then words after those and words before, the latter backwards."""
+    size = min_words // 2
+    before = min_words - size
 
-    @arrow_udf("array<struct<position:int,after:binary,before:binary>>")
+    @arrow_udf("array<struct<position:int,head:bigint,after:binary,before:binary>>")
     def suffixes(texts: pa.Array, positions: pa.Array) -> pa.Array:
         rows = []
         for text, at in zip(texts.cast(pa.binary()), positions.to_pylist()):
             words = _word_hashes(text.as_py()).astype(">u4")
             rows.append(
                 [
-                    {"position": p, "after": words[p : p + after].tobytes(), "before": words[max(0, p - before) : p][::-1].tobytes()}
+                    {
+                        "position": p,
+                        "head": _signed_hash(words[p : p + size].tobytes()),
+                        "after": words[p + size : p + min_words].tobytes(),
+                        "before": words[max(0, p - before) : p][::-1].tobytes(),
+                    }
                     for p in at
                 ]
             )
-        return pa.array(rows, pa.list_(pa.struct([("position", pa.int32()), ("after", pa.binary()), ("before", pa.binary())])))
+        return pa.array(rows, pa.list_(pa.struct(_SUFFIX)))
 
     return suffixes(text, positions)
 
@@ -111,45 +127,49 @@ def _common_words(a: bytes, b: bytes) -> int:
 
 _MATCH = pa.schema(
     [("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("twin_id", pa.int64()), ("window", pa.int64())]
-    + [("edge", pa.struct([("doc_id", pa.int64()), ("position", pa.int32()), ("after", pa.binary()), ("before", pa.binary())]))]
+    + [("edge", pa.struct([("doc_id", pa.int64()), *_SUFFIX]))]
 )
-_MATCH_DDL = "doc_id bigint, start int, end int, twin_id bigint, window bigint, edge struct<doc_id:bigint,position:int,after:binary,before:binary>"
-
+_MATCH_DDL = "doc_id bigint, start int, end int, twin_id bigint, window bigint, edge struct<doc_id:bigint,position:int,head:bigint,after:binary,before:binary>"
 
-def _windows(row: dict, left: int, right: int, min_words: int) -> Iterator[tuple]:
-    """Windows around a suffix that its neighbour lacks, though it has their part after the position.
 
-    Of the suffixes in a row that share a window, the first and the last give it
-    here, unless no other suffix can have it.
-    """
-    before, after = row["before"], row["after"]
-    for n in range(max(left + 1, min_words - right), len(before) // 4 + 1):
-        key = xxhash.xxh3_64_intdigest(before[: 4 * n][::-1] + after[: 4 * (min_words - n)])
+def _windows(row: dict, fewest: int, min_words: int) -> Iterator[tuple]:
+    """Windows of ``min_words`` around a suffix, with ``fewest`` words or more before its position."""
+    before, rest = row["before"], min_words - min_words // 2
+    head = row["head"].to_bytes(8, "big", signed=True)
+    for n in range(fewest, len(before) // 4 + 1):
         start = row["position"] - n
-        yield row["doc_id"], start, start + min_words, None, key - (1 << 64) if key >> 63 else key, None
+        yield row["doc_id"], start, start + min_words, None, _signed_hash(before[: 4 * n] + head + row["after"][: 4 * (rest - n)]), None
 
 
 def _compare_neighbours(min_words: int):
-    """Arrow function over sorted suffixes: matches of neighbours, windows to look up, and the first and last suffix as edges."""
+    """Arrow function over sorted suffixes: matches of neighbours, windows to look up, and the first and last suffix as edges.
+
+    A suffix gives each window that a neighbour lacks, though it has the
+    window's part after the position. Of the suffixes in a row that share a
+    window, the first and the last thus give it, unless no other can have it.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = last = None
+        fewest = min_words  # words before ``last`` in the shortest-reaching window that the suffix before it lacks
         for batch in batches:
             out = []
             for row in batch.to_pylist():
                 if last is None:
                     first = row
                 else:
-                    right = _common_words(last["after"], row["after"])
+                    right = min_words // 2 + _common_words(last["after"], row["after"]) if last["head"] == row["head"] else 0
                     left = _common_words(last["before"], row["before"])
                     if left + right >= min_words:
                         for x, twin in ((last, row), (row, last)):
                             out.append((x["doc_id"], x["position"] - left, x["position"] + right, twin["doc_id"], None, None))
-                    for x in (last, row):
-                        out += _windows(x, left, right, min_words)
+                    lacking = max(left + 1, min_words - right)
+                    out += _windows(last, min(fewest, lacking), min_words)
+                    fewest = lacking
                 last = row
             yield _matches(out)
         if last is not None:
+            yield _matches(list(_windows(last, fewest, min_words)))
             # A range of one suffix has one edge: it is no copy of itself.
             yield _matches([(None, None, None, None, None, x) for x in ([first] if first is last else [first, last])])
 
@@ -173,7 +193,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str =
     wanted = heads.join(repeated, "head", "left_semi").groupBy("key").agg(F.collect_set("position").alias("positions"))
     texts = docs.select(key, F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).join(wanted, "key")
     suffixes = texts.select("doc_id", F.explode(_suffixes(F.col("text"), F.col("positions"), min_words)).alias("s")).select("doc_id", "s.*")
-    order = ["after", "before", "doc_id", "position"]
+    order = ["head", "after", "before", "doc_id", "position"]
     compare = _compare_neighbours(min_words)
     compared = materialize(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, _MATCH_DDL))
     # Two suffixes for each range: few enough for one task.
