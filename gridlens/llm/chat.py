@@ -1,28 +1,31 @@
 """Chat formatting: conversations of any known layout as one marked-up training text.
 
 Tables of conversations come in several layouts: message lists, prompt and
-answer, instruction with input and output, one row per turn. The nested field
-paths of a table, hashed, select a declarative mapping to canonical turns of
-role and text. Turns are then written with start and end marks, control
+answer, instruction with input and output, one row per turn; merged tables mix
+them. The nested paths of the fields that a row fills, hashed, select the
+row's declarative mapping to canonical turns of role and text. Turns are then written with start and end marks, control
 strings inside texts are escaped so that reading back gives the exact turns,
 and a loss mask tells which parts are the assistant's own words.
 
 Everything is built-in column functions. Defined results: a null text is an
 empty one and a null role an empty role; turns are ordered by number, those
 without one first, and ties by role and text; repeated rows are repeated turns;
-extra columns are ignored; an unknown layout raises ValueError.
+turn rows without a conversation id are one conversation; extra columns are
+ignored; a row that fills a layout in part gets the one it fills most of; a
+table without the fields of any layout raises ValueError.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridlens.llm.columns import sha256_of
+from gridlens.llm.columns import fresh_name, sha256_of
 
 START, END = "<|im_start|>", "<|im_end|>"
 ASSISTANT = "assistant"
@@ -79,21 +82,46 @@ LAYOUTS: tuple[tuple[tuple[str, ...], Callable[[], Column]], ...] = (
 TURN_ROWS = ("turn", "role", "text")
 
 
+def _column_of(path: str) -> str:
+    return path.split("[", 1)[0].split(".", 1)[0]
+
+
+def _layout_number(layouts: list[tuple[str, ...]]) -> Column:
+    """For each row, which of ``layouts`` the fingerprint of its filled fields stands for."""
+    paths = sorted(set(chain.from_iterable(layouts)))
+    columns = sorted({_column_of(p) for p in paths})
+
+    def best(filled: set[str]) -> int:
+        # Most fields filled, then fewest left empty, then the first.
+        return max(range(len(layouts)), key=lambda k: (len(filled.intersection(layouts[k])), -len(layouts[k]), -k))
+
+    known = {}
+    for some in chain.from_iterable(combinations(columns, n) for n in range(len(columns) + 1)):
+        filled = [p for p in paths if _column_of(p) in some]
+        known[fingerprint(filled)] = best(set(filled))
+    listed = F.array_join(F.array_compact(F.array(*(F.when(F.col(_column_of(p)).isNotNull(), F.lit(p)) for p in paths))), "\n")
+    row_fingerprint = F.substring(sha256_of(listed), 1, 16)
+    return F.element_at(F.create_map(*(F.lit(x) for pair in known.items() for x in pair)), row_fingerprint)
+
+
 def canonical_turns(conversations: DataFrame, id_col: str = "conv_id") -> DataFrame:
-    """(conv_id, turns) for a table in any of :data:`LAYOUTS` or with one row per turn."""
+    """(conv_id, turns) for a table whose rows have any of :data:`LAYOUTS` or are single turns."""
     present = set(field_paths(conversations.schema))
-    mappings = {fingerprint(list(paths)): turns for paths, turns in LAYOUTS}
-    known = [*(paths for paths, _ in LAYOUTS), TURN_ROWS]
-    # Fields that belong to no layout are extra columns; of the layouts present, the fullest counts.
-    chosen = max((p for p in known if present.issuperset(p)), key=len, default=None)
-    if chosen is None:
+    layouts = [(paths, turns) for paths, turns in (*LAYOUTS, (TURN_ROWS, None)) if present.issuperset(paths)]
+    if not layouts:
         raise ValueError(f"No layout of conversations has the fields {sorted(present)}")
-    ident = F.col(id_col).alias("conv_id")
-    if chosen is not TURN_ROWS:
-        return conversations.select(ident, mappings[fingerprint(list(chosen))]().cast(_TURNS).alias("turns"))
-    row = F.struct(F.col("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = conversations.select(ident, row.alias("row")).groupBy("conv_id").agg(F.sort_array(F.collect_list("row")).alias("rows"))
-    return rows.select("conv_id", F.transform("rows", lambda r: F.struct(r["role"], r["text"])).cast(_TURNS).alias("turns"))
+    layout = fresh_name(conversations, "layout_")
+    rows = conversations.withColumn(layout, _layout_number([paths for paths, _ in layouts]))
+    ident, parts = F.col(id_col).alias("conv_id"), []
+    whole = [F.when(F.col(layout) == k, turns().cast(_TURNS)) for k, (_, turns) in enumerate(layouts) if turns]
+    if whole:
+        parts.append(rows.select(ident, F.coalesce(*whole).alias("turns")).where("turns is not null"))
+    if layouts[-1][0] is TURN_ROWS:
+        turn = F.struct(F.col("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+        single = rows.where(F.col(layout) == len(layouts) - 1).select(ident, turn.alias("row"))
+        grouped = single.groupBy("conv_id").agg(F.sort_array(F.collect_list("row")).alias("rows"))
+        parts.append(grouped.select("conv_id", F.transform("rows", lambda r: F.struct(r["role"], r["text"])).cast(_TURNS).alias("turns")))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def escape(text: Column) -> Column:
