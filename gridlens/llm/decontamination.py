@@ -1,8 +1,8 @@
 """Benchmark decontamination: training text that repeats test items.
 
 The benchmark's n-word windows go to the executors as a hash set, in blocks of
-a fixed size: a larger benchmark is scanned in more passes over the same rows,
-without a shuffle. Within a text, every n-word window contains one of the
+a fixed size: a larger benchmark takes one job for each block, and the hits are
+stored in between. Within a text, every n-word window contains one of the
 anchors that start at regular distances, so only anchors are looked up; where
 one is known, the whole windows around it are compared exactly.
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from gridlens.llm.columns import fresh_name, sha256_of
+from gridlens.llm.passes import with_found_parts
 
 WINDOW_WORDS = 13
 #: Characters of benchmark text that one pass holds in memory.
@@ -93,37 +95,37 @@ _FOUND_ARROW = pa.struct(
 )
 
 
-def _scan(text: Column, items: list[tuple[object, bytes]], window: int, before: Column | None) -> Column:
-    """Hits of ``items`` in a text column, joined with those that an earlier pass found."""
+def _scan(text: Column, items: list[tuple[object, bytes]], window: int) -> Column:
+    """Hits of ``items`` in a text column."""
     index: list[WindowIndex] = []  # built once per task
 
-    def rows(texts: pa.Array, earlier) -> pa.Array:
+    @arrow_udf(_FOUND)
+    def scan(texts: pa.Array) -> pa.Array:
         if not index:
             index.append(WindowIndex(items, window))
         out = []
-        for text, old in zip(texts.cast(pa.binary()), earlier):
+        for text in texts.cast(pa.binary()):
             words = normalised_words(text.as_py() or b"")
             hit, ids = index[0].find(words)
-            if old is not None and (found := old.as_py())["spans"]:
-                hit.update(p for s in found["spans"] for p in range(s["start"], s["end"]))
-                ids |= set(found["item_ids"])
-            ids.discard(None)
-            out.append({"n_words": len(words), "spans": _spans(hit), "item_ids": sorted(ids)})
+            out.append({"n_words": len(words), "spans": _spans(hit), "item_ids": sorted(ids - {None})})
         return pa.array(out, _FOUND_ARROW)
 
-    if before is None:
+    return scan(text)
 
-        @arrow_udf(_FOUND)
-        def first_pass(texts: pa.Array) -> pa.Array:
-            return rows(texts, [None] * len(texts))
 
-        return first_pass(text)
+def _joined(text: Column, parts: Column) -> Column:
+    """The hits of several blocks in a text as those of one."""
 
     @arrow_udf(_FOUND)
-    def next_pass(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        return rows(texts, earlier)
+    def joined(texts: pa.Array, parts: pa.Array) -> pa.Array:
+        out = []
+        for text, found in zip(texts.cast(pa.binary()), parts.to_pylist()):
+            hit = {p for f in found or [] for s in f["spans"] for p in range(s["start"], s["end"])}
+            ids = {i for f in found or [] for i in f["item_ids"]}
+            out.append({"n_words": len(normalised_words(text.as_py() or b"")), "spans": _spans(hit), "item_ids": sorted(ids)})
+        return pa.array(out, _FOUND_ARROW)
 
-    return next_pass(text, before)
+    return joined(text, parts)
 
 
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str, block_chars: int) -> Iterator[list[tuple]]:
@@ -154,11 +156,15 @@ def find_benchmark_text(
 
     Spans count words from zero, the end exclusive.
     """
-    out, found = docs, None
-    for block in _blocks(benchmark, item_id_col, item_text_col, block_chars):
-        out = out.withColumn(into, _scan(F.col(text_col), block, window, found))
-        found = F.col(into)
-    return out if found is not None else out.withColumn(into, _scan(F.col(text_col), [], window, None))
+    text = F.col(text_col)
+    blocks = _blocks(benchmark, item_id_col, item_text_col, block_chars)
+    first, second = next(blocks, []), next(blocks, None)
+    if second is None:
+        return docs.withColumn(into, _scan(text, first, window))
+    scans = (_scan(text, block, window) for block in chain([first, second], blocks))
+    parts = fresh_name(docs, "parts_")
+    found = with_found_parts(docs, text_col, scans, lambda f: F.size(f["spans"]) > 0, parts)
+    return found.withColumn(into, _joined(text, F.col(parts))).drop(parts)
 
 
 def _n_hit(found: Column) -> Column:

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 import xxhash
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from gridlens.llm.columns import fresh_name, sha256_of
+from gridlens.llm.passes import with_found_parts
 from gridlens.sources.workspace import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -195,6 +197,7 @@ def disclosing_terms(
     counts = None
     for block in _blocks(pairs.select("term").distinct(), block_terms):
         found = docs.select(F.explode(_terms_in(text, block)).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+        found = materialize(found)  # so that no task and no plan holds the words of two blocks
         counts = found if counts is None else counts.union(found)
     if counts is None:
         return pairs.select("term")
@@ -209,32 +212,28 @@ _SPANS = "array<struct<kind:string,start:int,end:int>>"
 _SPANS_ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
-def _spans(text: Column, terms: frozenset[int], before: Column | None) -> Column:
-    """Entities of a text and occurrences of ``terms``, or the latter added to earlier spans."""
+def _entity_spans(text: Column) -> Column:
+    """Places of the text's entities."""
 
-    def occurrences(text: str) -> list[dict]:
-        if not terms:
-            return []
-        return [{"kind": TERM, "start": m.start(), "end": m.end()} for m in _WORD.finditer(text) if _signed(m[0].lower()) in terms]
+    @arrow_udf(_SPANS)
+    def entities(texts: pa.Array) -> pa.Array:
+        return pa.array([[dict(zip(("kind", "start", "end"), e)) for e in find_entities(t or "")] for t in texts.to_pylist()], _SPANS_ARROW)
 
-    if before is None:
+    return entities(text)
 
-        @arrow_udf(_SPANS)
-        def all_spans(texts: pa.Array) -> pa.Array:
-            rows = []
-            for t in texts.to_pylist():
-                base = [{"kind": k, "start": s, "end": e} for k, s, e in find_entities(t or "")]
-                rows.append(base + occurrences(t or ""))
-            return pa.array(rows, _SPANS_ARROW)
 
-        return all_spans(text)
+def _term_spans(text: Column, terms: frozenset[int]) -> Column:
+    """Places where the words of ``terms`` occur in the text."""
 
     @arrow_udf(_SPANS)
-    def more_spans(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        rows = [old + occurrences(t or "") for t, old in zip(texts.to_pylist(), earlier.to_pylist())]
+    def occurrences(texts: pa.Array) -> pa.Array:
+        rows = [
+            [{"kind": TERM, "start": m.start(), "end": m.end()} for m in _WORD.finditer(t or "") if _signed(m[0].lower()) in terms]
+            for t in texts.to_pylist()
+        ]
         return pa.array(rows, _SPANS_ARROW)
 
-    return more_spans(text, before)
+    return occurrences(text)
 
 
 def find_personal_data(docs: DataFrame, into: str = "spans", text_col: str = "text", **options) -> DataFrame:
@@ -242,11 +241,18 @@ def find_personal_data(docs: DataFrame, into: str = "spans", text_col: str = "te
 
     The kinds are those of :data:`KINDS`, and ``term`` for a word that reveals one of them.
     """
-    out, spans = docs, None
-    for block in _blocks(disclosing_terms(docs, text_col=text_col, **options), options.get("block_terms", BLOCK_TERMS)):
-        out = out.withColumn(into, _spans(F.col(text_col), block, spans))
-        spans = F.col(into)
-    return out if spans is not None else out.withColumn(into, _spans(F.col(text_col), frozenset(), None))
+    text = F.col(text_col)
+    blocks = _blocks(disclosing_terms(docs, text_col=text_col, **options), options.get("block_terms", BLOCK_TERMS))
+    first, second = next(blocks, None), next(blocks, None)
+    if first is None:
+        return docs.withColumn(into, _entity_spans(text))
+    if second is None:
+        return docs.withColumn(into, F.concat(_entity_spans(text), _term_spans(text, first)))
+    scans = (_term_spans(text, block) for block in chain([first, second], blocks))
+    parts = fresh_name(docs, "parts_")
+    found = with_found_parts(docs, text_col, scans, lambda spans: F.size(spans) > 0, parts)
+    terms = F.flatten(F.coalesce(F.col(parts), F.array().cast(f"array<{_SPANS}>")))
+    return found.withColumn(into, F.concat(_entity_spans(text), terms)).drop(parts)
 
 
 def _redact(text: str | None, spans: list[dict] | None) -> str | None:

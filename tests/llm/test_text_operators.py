@@ -127,6 +127,7 @@ def test_benchmark_hits_equal_a_direct_search(spark, block):
     found = decontamination.find_benchmark_text(df, spark.createDataFrame(items, "item_id int, text string"), block_chars=block, into="hits")
     got = sorted((str(r["doc_id"]), r["hits"]["n_words"], sum(s["end"] - s["start"] for s in r["hits"]["spans"]), r["hits"]["item_ids"]) for r in found.collect())
     assert got == sorted((str(i), *slow_hits(t, items)) for i, t in texts)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1  # however many blocks
     kept = decontamination.drop_contaminated(df, spark.createDataFrame(items, "item_id int, text string"))
     assert kept.columns == df.columns
     clean = [str(i) for i, t in texts if not (h := slow_hits(t, items))[1] or 20 * h[1] < h[0]]
@@ -204,13 +205,17 @@ def test_entities_equal_the_plain_patterns():
         assert privacy.find_entities(text) == slow_entities(text), text
 
 
-def test_words_that_reveal_an_entity_are_found(spark):
+@pytest.mark.parametrize("block", [privacy.BLOCK_TERMS, 1])
+def test_words_that_reveal_an_entity_are_found(spark, block):
     texts = ODD + [(100 + k, prose(60, k)) for k in range(80)]
     # A made-up nickname beside one address in unrelated passages; another beside it in copies of one passage only.
     texts += [(200 + k, f"{prose(30, 300 + k)} zorblatt joe@mail.example {prose(30, 400 + k)}") for k in range(6)]
     texts += [(300 + k, f"{prose(30, 500)} quixnard ann@mail.example {prose(30, 501)}") for k in range(6)]
+    # A second made-up nickname, so that there are two words to look for.
+    texts += [(400 + k, f"{prose(30, 600 + k)} plimforth tom@mail.example {prose(30, 700 + k)}") for k in range(6)]
     df = table(spark, texts)
-    clean = {r["doc_id"]: r["text"] for r in privacy.redact_personal_data(df).collect()}
+    clean = {r["doc_id"]: r["text"] for r in privacy.redact_personal_data(df, block_terms=block).collect()}
+    assert all("[TERM] [EMAIL]" in clean[400 + k] for k in range(6))
     assert privacy.redact_personal_data(df).columns == df.columns
     assert all("[TERM] [EMAIL]" in clean[200 + k] for k in range(6))
     assert all("quixnard [EMAIL]" in clean[300 + k] for k in range(6))
@@ -256,6 +261,14 @@ def test_layouts_give_the_same_turns(spark):
     ]
     for t in tables:
         assert [tuple(x) for x in chat.canonical_turns(t).first()["turns"]] == want
+    # Three layouts merged into one table: each row keeps the turns of its own.
+    mixed = spark.createDataFrame(
+        [(1, [("user", "hi"), ("assistant", "yo")], None, None, None, None, None), (2, None, "hi", "yo", None, None, None),
+         (3, None, None, None, 2, "assistant", "yo"), (3, None, None, None, 1, "user", "hi"), (4, None, "hi", None, None, None, None)],
+        "conv_id int, messages array<struct<role:string,content:string>>, prompt string, completion string, turn int, role string, text string",
+    )
+    got = {r["conv_id"]: [tuple(x) for x in r["turns"]] for r in chat.canonical_turns(mixed).collect()}
+    assert got == {1: want, 2: want, 3: want, 4: [("user", "hi"), ("assistant", "")]}
     with pytest.raises(ValueError):
         chat.canonical_turns(spark.createDataFrame([(1, 2)], "conv_id int, other int"))
 
