@@ -26,10 +26,11 @@ from gridlens.operators import (
     profiles,
     reports,
     series,
+    settlement,
     shift,
     signatures,
 )
-from gridlens.plans import ensemble, ingest, training
+from gridlens.plans import ensemble, ingest, training, trust
 from gridlens.sources.tables import (
     READING_COLUMNS,
     READINGS_SCHEMA,
@@ -309,6 +310,20 @@ def daily_energy_totals(spark, data_dir):
     return reports.daily_energy_totals(clean_readings_df(spark, data_dir))
 
 
+def energy_total_revisions(spark, data_dir, days: int = 7):
+    """Per date: how far the energy totals known a week later still moved."""
+    return settlement.energy_total_revisions(readings(spark, data_dir), corrections(spark, data_dir), days)
+
+
+def estimate_missing_intervals(spark, data_dir):
+    """Every meter's series with one value per quarter hour, estimated where none was given; stored."""
+    accepted = ingest.valid_readings(readings(spark, data_dir))
+    periods = accepted.groupBy("meter_id").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    # The corrected table is read three times, so it is stored first.
+    complete = settlement.complete_series(apply_reading_corrections(spark, data_dir), periods)
+    return write_table(complete, store(spark, data_dir, "complete_readings"))
+
+
 def meter_readings_completeness_by_day(spark, data_dir):
     """Per date: how many registered meters sent some or all of the day's intervals."""
     return reports.readings_completeness_by_day(clean_readings_df(spark, data_dir), registry(spark, data_dir))
@@ -660,6 +675,26 @@ def predicted_adoption_by_postcode(spark, data_dir):
     )
 
 
+def postcode_peak_load_by_asset(spark, data_dir):
+    """Each postcode's heaviest draw and feed-in, and the part of homes with vehicles, solar panels or heat pumps."""
+    assets = asset_classes(spark, data_dir).select(F.col("label").alias("predicted_label"), "has_ev", "has_pv", "has_hp")
+    predicted = predict_meter_assets(spark, data_dir).join(assets, "predicted_label").drop("predicted_label", "probability")
+    meters = clean_registry_df(spark, data_dir).select("meter_id", "postcode").join(predicted, "meter_id", "left")
+    return settlement.postcode_peaks(corrected_readings_df(spark, data_dir), meters)
+
+
+def explain_predictions(spark, data_dir):
+    """Per meter, which groups of features speak for or against its predicted class."""
+    return trust.explain_predictions(trained_ensemble(spark, data_dir), build_feature_matrix(spark, data_dir))
+
+
+def score_by_history_length(spark, data_dir, days: tuple[int, ...] = (7, 14, 28, 56)):
+    """How well the saved ensemble does on test meters with only their first days of readings."""
+    ens = trained_ensemble(spark, data_dir)
+    test = _labelled_split(spark, data_dir).where(F.col("split") == "test").select("meter_id", "label")
+    return trust.score_by_history_length(ens, readings(spark, data_dir), test, days)
+
+
 def adoption_change_by_month(spark, data_dir):
     """Per postcode and month: meters whose predicted class changed, apart from changes of occupant."""
     ens = trained_ensemble(spark, data_dir)

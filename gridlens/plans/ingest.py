@@ -125,20 +125,24 @@ def quarantine_corrections(corrections: DataFrame) -> DataFrame:
     )
 
 
-def winning_corrections(corrections: DataFrame) -> DataFrame:
-    """Per (meter, interval) the valid correction issued last, shaped as a reading.
-
-    Ties on ``issued_at`` go to the larger consumption, then the larger
-    injection. The row gets quality 'C' and ``received_at`` = ``issued_at``.
-    """
-    valid = corrections.where(correction_reject_reason().isNull()).withColumns(
+def valid_corrections(corrections: DataFrame) -> DataFrame:
+    """Corrections that can be applied, with their interval as ``ts`` and NaN as NULL."""
+    return corrections.where(correction_reject_reason().isNull()).withColumns(
         {
             "ts": parse_interval_start(F.col("interval_start")),
             C: nan_to_null(F.col(C)),
             I: nan_to_null(F.col(I)),
         }
     )
-    best = latest_version(valid, ["meter_id", "ts"], ["issued_at", C, I], [])
+
+
+def winning_corrections(corrections: DataFrame) -> DataFrame:
+    """Per (meter, interval) the valid correction issued last, shaped as a reading.
+
+    Ties on ``issued_at`` go to the larger consumption, then the larger
+    injection. The row gets quality 'C' and ``received_at`` = ``issued_at``.
+    """
+    best = latest_version(valid_corrections(corrections), ["meter_id", "ts"], ["issued_at", C, I], [])
     return best.select(
         "meter_id", "ts", C, I, F.lit("C").alias("quality"), F.col("issued_at").alias("received_at")
     )
