@@ -23,6 +23,7 @@ from gridlens.operators import (
     evaluation,
     features,
     households,
+    peers,
     profiles,
     reports,
     series,
@@ -339,6 +340,12 @@ def load_profile_clusters(spark, data_dir, k: int = 5, seed: int = 42):
     return clusters.load_profile_clusters(corrected_readings_df(spark, data_dir), k, seed)
 
 
+def nearest_surveyed_meters(spark, data_dir, k: int = 5):
+    """For every meter, the surveyed meters whose average day is most like its own."""
+    labels = clean_registry_df(spark, data_dir).select("meter_id", F.col("category_label").alias("label"))
+    return peers.nearest_surveyed_meters(profiles.hourly_profile_arrays(apply_reading_corrections(spark, data_dir)), labels, k)
+
+
 def monthly_energy_by_class(spark, data_dir):
     """Monthly energy per surveyed class from corrected readings."""
     return reports.monthly_energy_by_class(
