@@ -7,11 +7,13 @@ than it could be costs log(0.4). A word by itself scores log(count(word) / all
 words). A document's own words are taken out of every count, so it can't vouch
 for itself.
 
-Counts are exchanged, not texts. Documents are gathered in chunks of bounded
-size; a chunk sends each distinct n-gram once, with its count, to the part of
-the count table that the n-gram's hash belongs to, and gets the corpus's total
-back. A frequent n-gram thus costs one entry for each chunk, however often it
-occurs, and both the table and the joins are spread evenly.
+The counts are tables. Documents are gathered in chunks of bounded size. For one
+length of run after the other, each chunk gives a row for each of its distinct
+runs with its count; the rows are partitioned by the run's hash, where each meets
+the corpus's total, and those that other chunks have too go back. A run is looked
+up only if both shorter runs inside it occur in another document, as it can't
+occur there otherwise. A frequent run has one row for each chunk, however often
+it occurs, and the number of rows grows in proportion to the corpus.
 
 Defined results: a null or empty text has no words and no score; the first word
 has no predecessor and is scored by its own count, the second has one; a word that no other
@@ -27,7 +29,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.sources.workspace import output_path, write_table
@@ -35,16 +37,17 @@ from gridlens.sources.workspace import output_path, write_table
 BACKOFF = 0.4
 #: Words in the longest runs that are counted.
 ORDER = 3
-#: UTF-8 bytes of text in a chunk, times the order (more only if one document is longer).
-CHUNK_BYTES = 16_000_000
-#: N-grams that one part of the count table receives, about.
-PART_ENTRIES = 3_000_000
+#: UTF-8 bytes of text in a chunk (more only if one document is longer).
+CHUNK_BYTES = 8_000_000
+#: Most rows of runs in one partition, about.
+PARTITION_ROWS = 3_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 _CHUNK = pa.schema(
-    [("chunk", pa.string()), ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())), ("vocabulary", pa.binary()), ("words", pa.binary())]
+    [("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())), ("vocabulary", pa.binary()), ("words", pa.binary())]
+    + [("others", pa.list_(pa.binary()))]
 )
-_CHUNK_DDL = "chunk string, doc_ids array<bigint>, ends array<bigint>, vocabulary binary, words binary"
+_CHUNK_DDL = "chunk bigint, doc_ids array<bigint>, ends array<bigint>, vocabulary binary, words binary, others array<binary>"
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -66,123 +69,101 @@ def _chunk(ids: list, texts: list[pa.Array]) -> pa.RecordBatch:
     if (blank := pc.index(words.dictionary, "").as_py()) >= 0:  # white space at a text's edge
         real = number != blank
     ends = np.concatenate([[0], np.cumsum(real)])[split.offsets.to_numpy()[1:]]
-    row = [uuid.uuid4().hex, ids, ends, hashes.tobytes(), _packed(number[real].astype(np.uint32))]
+    row = [uuid.uuid4().int >> 65, ids, ends, hashes.tobytes(), _packed(number[real].astype(np.uint32)), []]
     return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, _CHUNK)], schema=_CHUNK)
 
 
-def _gather(order: int):
-    """Arrow function from documents to chunks."""
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents to chunks."""
+    ids, texts, size = [], [], 0
+    for batch in batches:
+        for k in range(0, batch.num_rows, 200):
+            part = batch.slice(k, 200)
+            ids += part["doc_id"].to_pylist()
+            texts.append(part["text"])
+            size += pc.sum(pc.binary_length(part["text"])).as_py() or 0
+            if size >= CHUNK_BYTES:
+                yield _chunk(ids, texts)
+                ids, texts, size = [], [], 0
+    if ids:
+        yield _chunk(ids, texts)
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, texts, size = [], [], 0
-        for batch in batches:
-            for k in range(0, batch.num_rows, 200):
-                part = batch.slice(k, 200)
-                ids += part["doc_id"].to_pylist()
-                texts.append(part["text"])
-                size += pc.sum(pc.binary_length(part["text"])).as_py() or 0
-                if size * order >= CHUNK_BYTES:
-                    yield _chunk(ids, texts)
-                    ids, texts, size = [], [], 0
-        if ids:
-            yield _chunk(ids, texts)
-
-    return gather
-
-
-class _Ngrams:
-    """The runs of 1 to ``order`` words of a chunk: for each length, a hash for each run and the place of its last word."""
-
-    def __init__(self, chunk: dict, order: int):
-        words = np.frombuffer(chunk["vocabulary"], np.uint64)[_unpacked(chunk["words"], np.uint32)]
-        sizes = np.diff([0, *chunk["ends"]])
-        self.doc = np.repeat(np.arange(len(sizes)), sizes)
-        self.ends, self.hashes = [np.arange(len(words))], [words]
-        for n in range(1, order):
-            ends = np.flatnonzero(self.doc[n:] == self.doc[: len(words) - n]) + n if len(words) > n else np.empty(0, np.int64)
-            # The run without its last word, which is one of the shorter runs.
-            start = self.hashes[-1][np.searchsorted(self.ends[-1], ends - 1)]
-            runs = (start * _MIX) ^ (words[ends] + (start >> np.uint64(31)))
-            runs *= np.uint64(0xBF58476D1CE4E5B9)
-            self.ends.append(ends)
-            self.hashes.append(runs ^ (runs >> np.uint64(32)))
-
-    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes in order, with the number of times each occurs."""
-        return np.unique(np.concatenate(self.hashes), return_counts=True)
-
-
-_REQUEST = "part int, chunk string, keys binary, counts binary"
-
-
-def _requests(parts: int, order: int):
-    """Arrow function from chunks to their n-gram counts, cut by hash."""
-
-    def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges = np.array([(k << 64) // parts for k in range(1, parts)], np.uint64)
+
+def _documents(chunk: dict) -> np.ndarray:
+    """For each word of the chunk, the number of its document."""
+    return np.repeat(np.arange(len(chunk["ends"])), np.diff([0, *chunk["ends"]]))
+
+
+def _runs(chunk: dict, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the last words of the chunk's runs of ``length`` words, and the runs' hashes.
+
+    Runs whose first or last ``length - 1`` words no other document has are left out.
+    """
+    words = np.frombuffer(chunk["vocabulary"], np.uint64)[_unpacked(chunk["words"], np.uint32)]
+    if length == 1:
+        return np.arange(len(words)), words
+    doc, seen = _documents(chunk), _unpacked(chunk["others"][-1], np.uint32) > 0
+    first = length - 1
+    ends = np.flatnonzero((doc[first:] == doc[: max(len(doc) - first, 0)]) & seen[first:] & seen[first - 1 : -1]) + first
+    hashes = words[ends - first]
+    for k in range(first - 1, -1, -1):
+        hashes = ((hashes * _MIX) ^ (words[ends - k] + (hashes >> np.uint64(31)))) * np.uint64(0xBF58476D1CE4E5B9)
+        hashes ^= hashes >> np.uint64(32)
+    return ends, hashes
+
+
+def _explode(length: int):
+    """Arrow function from chunks to rows of (run, chunk, times it occurs there)."""
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 chunk = batch.slice(k, 1).to_pylist()[0]
-                keys, counts = _Ngrams(chunk, order).distinct()
-                cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
-                steps, counts = np.diff(keys, prepend=np.uint64(0)), counts.astype(np.uint32)
-                rows = []
-                for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    if a < b:
-                        steps[a] = keys[a]
-                    rows.append((part, chunk["chunk"], _packed(steps[a:b]), _packed(counts[a:b])))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(c), t) for c, t in zip(zip(*rows), (pa.int32(), pa.string(), pa.binary(), pa.binary()))],
-                    ["part", "chunk", "keys", "counts"],
-                )
-
-    return requests
-
-
-def _answer(table: pa.Table) -> pa.Table:
-    """Corpus totals for every chunk's n-grams in one part of the count table."""
-    keys = [np.cumsum(_unpacked(k.as_py(), np.uint64), dtype=np.uint64) for k in table["keys"]]
-    counts = np.concatenate([_unpacked(c.as_py(), np.uint32) for c in table["counts"]])
-    _, place = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(place, weights=counts)[place].astype(np.uint64) if len(place) else np.empty(0, np.uint64)
-    cuts = np.cumsum([len(k) for k in keys])[:-1]
-    return table.select(["part", "chunk"]).append_column("totals", pa.array([_packed(t) for t in np.split(totals, cuts)], pa.binary()))
-
-
-def _score(total_words: int, order: int):
-    """Arrow function from a chunk and its totals to the scores of its documents."""
-
-    def others(keys: np.ndarray, doc: np.ndarray, known: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        """For each occurrence, how often other documents have the n-gram."""
-        place = np.searchsorted(known, keys)
-        _, inverse, own = np.unique(place * (doc[-1] + 1) + doc, return_inverse=True, return_counts=True)
-        return totals[place] - own[inverse]
-
-    def score(chunks: pa.Table, answers: pa.Table) -> pa.Table:
+                runs, counts = np.unique(_runs(chunk, length)[1], return_counts=True)
+                columns = [runs.view(np.int64), np.full(len(runs), chunk["chunk"]), counts]
+                yield from pa.table([pa.array(c, pa.int64()) for c in columns], ["run", "chunk", "n"]).to_batches(200_000)
+
+    return explode
+
+
+def _add_counts(length: int):
+    """Arrow function that adds to a chunk, for each of its words, how often other documents have the run that ends there."""
+
+    def add_counts(chunks: pa.Table, shared: pa.Table) -> pa.Table:
         chunk = chunks.to_pylist()[0]
-        n_docs, n_words = len(chunk["ends"]), np.diff([0, *chunk["ends"]])
-        scores = np.zeros(n_docs)
-        if n_words.sum():
-            grams = _Ngrams(chunk, order)
-            known, _ = grams.distinct()
-            parts = answers.sort_by("part")["totals"]
-            totals = np.concatenate([_unpacked(p.as_py(), np.uint64) for p in parts]).astype(np.int64)
-            shorter = others(grams.hashes[0], grams.doc, known, totals)
-            rest = np.maximum(total_words - n_words[grams.doc], 1)
-            logs = np.log(np.maximum(shorter, 1) / rest)
-            for n in range(1, order):
-                ends = grams.ends[n]
-                if not len(ends):
-                    break
-                logs[ends] += np.log(BACKOFF)
-                runs = others(grams.hashes[n], grams.doc[ends], known, totals)
-                seen = runs > 0
-                context = shorter[np.searchsorted(grams.ends[n - 1], ends[seen] - 1)]
-                logs[ends[seen]] = np.log(runs[seen] / context)
-                shorter = runs
-            scores = np.bincount(grams.doc, weights=logs, minlength=n_docs)
-        mean = [s / n if n else None for s, n in zip(scores.tolist(), n_words.tolist())]
-        return pa.table({"doc_id": pa.array(chunk["doc_ids"], pa.int64()), "n_words": pa.array(n_words, pa.int64()), "log_score": pa.array(mean, pa.float64())})
+        ends, hashes = _runs(chunk, length)
+        doc = _documents(chunk)
+        others = np.zeros(len(doc), np.uint32)
+        if len(ends):
+            runs, place, totals = np.unique(hashes, return_inverse=True, return_counts=True)
+            totals[np.searchsorted(runs, shared["run"].to_numpy().view(np.uint64))] = shared["total"].to_numpy()
+            _, own_place, own = np.unique(place * (doc[-1] + 1) + doc[ends], return_inverse=True, return_counts=True)
+            others[ends] = np.minimum(totals[place] - own[own_place], np.iinfo(np.uint32).max)
+        return pa.Table.from_pylist([chunk | {"others": [*chunk["others"], _packed(others)]}], _CHUNK)
+
+    return add_counts
+
+
+def _score(total_words: int):
+    """Arrow function from chunks with all counts to the scores of their documents."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                chunk = batch.slice(k, 1).to_pylist()[0]
+                doc, n_words = _documents(chunk), np.diff([0, *chunk["ends"]])
+                place = np.arange(len(doc)) - np.repeat(np.cumsum(n_words) - n_words, n_words)  # in the document
+                shorter, *longer = (_unpacked(x, np.uint32).astype(np.int64) for x in chunk["others"])
+                logs = np.log(np.maximum(shorter, 1) / np.maximum(total_words - n_words[doc], 1))
+                for length, runs in enumerate(longer, 2):
+                    logs[place >= length - 1] += np.log(BACKOFF)
+                    seen = np.flatnonzero(runs)
+                    logs[seen] = np.log(runs[seen] / shorter[seen - 1])
+                    shorter = runs
+                sums = np.bincount(doc, weights=logs, minlength=len(n_words))
+                mean = [s / n if n else None for s, n in zip(sums.tolist(), n_words.tolist())]
+                columns = [pa.array(chunk["doc_ids"], pa.int64()), pa.array(n_words, pa.int64()), pa.array(mean, pa.float64())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "log_score"])
 
     return score
 
@@ -195,15 +176,19 @@ def score_documents(docs: DataFrame, order: int = ORDER, id_col: str = "doc_id",
     spark = docs.sparkSession
     path = output_path(spark, "language_model", uuid.uuid4().hex)
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    write_table(rows.mapInArrow(_gather(order), _CHUNK_DDL), path)
-    chunks = spark.read.parquet(path)
+    chunks = write_table(rows.mapInArrow(_gather, _CHUNK_DDL), f"{path}/0")
     total = chunks.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
-    parts = max(1, -(-order * total // PART_ENTRIES))
-    requests = chunks.mapInArrow(_requests(parts, order), _REQUEST)
-    answers = requests.groupBy("part").applyInArrow(_answer, "part int, chunk string, totals binary")
-    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        _score(total, order), "doc_id bigint, n_words bigint, log_score double"
-    )
+    partitions = max(spark.sparkContext.defaultParallelism, total // PARTITION_ROWS)
+    same_run = Window.partitionBy("run")
+    for length in range(1, order + 1):
+        runs = chunks.mapInArrow(_explode(length), "run bigint, chunk bigint, n bigint").repartition(partitions, "run")
+        # A window joins the table of totals to the rows that it sums up without sending them twice.
+        counted = runs.select("run", F.col("chunk").alias("holder"), F.sum("n").over(same_run).alias("total"), F.count("n").over(same_run).alias("chunks"))
+        shared = counted.where("chunks > 1").drop("chunks")
+        chunks = chunks.groupBy("chunk").cogroup(shared.groupBy("holder")).applyInArrow(_add_counts(length), _CHUNK_DDL)
+        if length < order:  # read twice by the next length
+            chunks = write_table(chunks, f"{path}/{length}")
+    return chunks.mapInArrow(_score(total), "doc_id bigint, n_words bigint, log_score double")
 
 
 def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
