@@ -11,6 +11,8 @@ import hashlib
 import os
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -98,6 +100,22 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark deletes what a job has shuffled as soon as the job ends.
+
+    For jobs in several large steps that each store their result. A DataFrame
+    that was run inside must not be run again itself; read what was stored.
+    """
+    option = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(option)
+    spark.conf.set(option, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(option, before)
+
+
 def materialize(df: DataFrame, eager: bool = True) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
     shared_dir(df.sparkSession)
