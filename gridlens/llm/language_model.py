@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridlens.sources.workspace import output_path, write_table
+from gridlens.sources.workspace import output_path, shuffles_freed, write_table
 
 BACKOFF = 0.4
 #: Words in the longest runs that are counted.
@@ -187,7 +187,8 @@ def score_documents(docs: DataFrame, order: int = ORDER, id_col: str = "doc_id",
         shared = counted.where("chunks > 1").drop("chunks")
         chunks = chunks.groupBy("chunk").cogroup(shared.groupBy("holder")).applyInArrow(_add_counts(length), _CHUNK_DDL)
         if length < order:  # read twice by the next length
-            chunks = write_table(chunks, f"{path}/{length}")
+            with shuffles_freed(spark):
+                chunks = write_table(chunks, f"{path}/{length}")
     return chunks.mapInArrow(_score(total), "doc_id bigint, n_words bigint, log_score double")
 
 
