@@ -21,12 +21,16 @@ many documents share is spread over many tasks. Suffixes at the edges of a
 range are compared in a second step.
 
 Words are told apart by white space and compared without regard to the case of
-ASCII letters. Defined results: a null or short text has no passages; repeated
+ASCII letters. :func:`cut_repeated_passages` leaves one copy of each passage.
+
+Defined results: a null or short text has no passages; repeated
 rows are copies of each other; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,7 +40,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from gridlens.sources.workspace import materialize
+from gridlens.llm.columns import fresh_name
+from gridlens.sources.workspace import output_path, shuffles_freed, write_table
 
 MIN_WORDS = 50
 _GRAM = 3  # words that decide which positions are kept
@@ -187,15 +192,17 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str =
     ``twin_id`` is the smallest id among documents that it was compared with;
     a passage that repeats within one document has that document as its twin.
     """
+    path = output_path(docs.sparkSession, "repeats", uuid.uuid4().hex)
     key = F.xxhash64(id_col, text_col).alias("key")
-    heads = materialize(docs.select(key, F.explode(_heads(F.col(text_col), min_words)).alias("h")).select("key", "h.*"))
+    heads = write_table(docs.select(key, F.explode(_heads(F.col(text_col), min_words)).alias("h")).select("key", "h.*"), f"{path}/heads")
     repeated = heads.groupBy("head").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     wanted = heads.join(repeated, "head", "left_semi").groupBy("key").agg(F.collect_set("position").alias("positions"))
     texts = docs.select(key, F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).join(wanted, "key")
     suffixes = texts.select("doc_id", F.explode(_suffixes(F.col("text"), F.col("positions"), min_words)).alias("s")).select("doc_id", "s.*")
     order = ["head", "after", "before", "doc_id", "position"]
     compare = _compare_neighbours(min_words)
-    compared = materialize(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, _MATCH_DDL))
+    with shuffles_freed(docs.sparkSession):
+        compared = write_table(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, _MATCH_DDL), f"{path}/matches")
     # Two suffixes for each range: few enough for one task.
     edges = compared.where("edge is not null").select("edge.*").coalesce(1).sortWithinPartitions(*order)
     found = compared.unionByName(edges.mapInArrow(compare, _MATCH_DDL)).where("edge is null").drop("edge")
@@ -219,6 +226,67 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str =
     )
 
 
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+
+
+def _passage_windows(text: Column, passages: Column, min_words: int) -> Column:
+    """Start and hash of every window of ``min_words`` inside the passages."""
+
+    @arrow_udf("array<struct<window:bigint,start:int>>")
+    def windows(texts: pa.Array, passages: pa.Array) -> pa.Array:
+        rows = []
+        for text, spans in zip(texts.cast(pa.binary()), passages.to_pylist()):
+            words = _word_hashes(text.as_py())
+            starts = [i for p in spans for i in range(p["start"], p["end"] - min_words + 1)]
+            rows.append([{"window": _signed_hash(words[i : i + min_words].tobytes()), "start": i} for i in starts])
+        return pa.array(rows, pa.list_(pa.struct([("window", pa.int64()), ("start", pa.int32())])))
+
+    return windows(text, passages)
+
+
+def _without_windows(text: Column, starts: Column, min_words: int) -> Column:
+    """The text without the words of the windows that begin at ``starts``, nor the white space after each."""
+
+    @arrow_udf("string")
+    def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
+        out = []
+        for text, at in zip(texts.cast(pa.binary()), starts.to_pylist()):
+            text = text.as_py()
+            if at:
+                begins = [m.start() for m in _WORD.finditer(text)] + [len(text)]
+                gone = np.zeros(len(begins) - 1, bool)
+                for i in at:
+                    gone[i : i + min_words] = True
+                text = text[: begins[0]] + b"".join(text[a:b] for a, b, g in zip(begins, begins[1:], gone) if not g)
+            out.append(text)
+        return pa.array(out, pa.binary()).cast(pa.string())
+
+    return cut(text, starts)
+
+
+def cut_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with each passage of ``min_words`` or more left only where it stands first, by id and place.
+
+    A word goes if a window of ``min_words`` around it occurs earlier; so every
+    word that goes has a copy that stays. Ids must be whole numbers and unique;
+    a document may end up empty, and one without id is left as it is.
+    """
+    spark = docs.sparkSession
+    doc, found = fresh_name(docs, "doc_"), fresh_name(docs, "found_")
+    spans = repeated_passages(docs.where(F.col(id_col).isNotNull()), min_words, id_col, text_col)
+    per_doc = spans.groupBy(F.col("doc_id").alias(doc)).agg(F.collect_list(F.struct("start", "end")).alias(found))
+    holders = docs.join(per_doc, F.col(id_col).cast("bigint") == F.col(doc))
+    windows = holders.select(F.col(doc).alias("doc"), F.explode(_passage_windows(F.col(text_col), F.col(found), min_words)).alias("w")).select("doc", "w.*")
+    path = output_path(spark, "repeats", uuid.uuid4().hex)
+    with shuffles_freed(spark):
+        windows = write_table(windows, f"{path}/windows")
+    place = F.struct("doc", "start")
+    first = windows.groupBy("window").agg(F.min(place).alias("first"))
+    later = windows.join(first, "window").where(place != F.col("first")).groupBy(F.col("doc").alias(doc)).agg(F.collect_list("start").alias(found))
+    text = _without_windows(F.col(text_col), F.col(found), min_words).alias(text_col)
+    return docs.join(later, F.col(id_col).cast("bigint") == F.col(doc), "left").select(*(text if c == text_col else F.col(c) for c in docs.columns))
+
+
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that the documents share."""
     return repeated_passages(spark.read.parquet(f"{data_dir}/documents.parquet"))

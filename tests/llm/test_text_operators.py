@@ -319,6 +319,24 @@ def test_passages_with_a_frequent_end_are_found(spark):
         assert r["twin_id"] == i ^ 1 and 27 <= r["start"] <= 30 and 90 <= r["end"] <= 93  # a word may agree by chance
 
 
+def test_one_copy_of_each_passage_stays(spark):
+    shared, other = prose(70, 1), prose(55, 2)
+    texts = [(3, f"{prose(30, 3)}  {shared}\n{prose(9, 4)}"), (1, f" {prose(20, 5)} {shared.upper()} {other}"), (2, shared), (4, f"{other} {prose(60, 6)} {other}")]
+    texts += [(5, prose(49, 7)), (6, prose(49, 7)), (7, None), (8, ""), (None, shared), (9, "é " + shared + " 日本語")]
+    seen, want = set(), {}
+    for i, text in sorted((t for t in texts if t[0] is not None), key=lambda t: t[0]):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        gone = set()
+        for k in range(len(words) - 49):
+            window = tuple(w.lower() for w in words[k : k + 50])
+            gone |= set(range(k, k + 50)) if window in seen else set()
+            seen.add(window)
+        want[i] = [w for k, w in enumerate(words) if k not in gone]
+    got = {r["doc_id"]: r["text"] for r in repeats.cut_repeated_passages(table(spark, texts)).collect()}
+    assert got.pop(None) == shared and got[7] is None and got[8] == "" and got[5] == got[6] == prose(49, 7)
+    assert {i: (t or "").split() for i, t in got.items()} == want
+
+
 @pytest.mark.parametrize("order", [2, 3, 4])
 def test_longer_contexts_count(spark, order):
     import math
