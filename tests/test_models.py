@@ -120,6 +120,26 @@ def test_ranks_follow_the_hash(spark):
         assert [r["meter_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["label"] == label] == want
 
 
+def test_fits_run_on_few_partitions_however_many_the_rows_come_in(spark, monkeypatch):
+    seen = []
+
+    class Stop(Exception):
+        pass
+
+    def fit(_, data):
+        seen.append((data.rdd.getNumPartitions(), data.count()))
+        raise Stop
+
+    for model in (training.LogisticRegression, training.RandomForestClassifier, training.GBTClassifier):
+        monkeypatch.setattr(model, "fit", fit)
+    rows = spark.range(9_000).repartition(60).select(
+        F.array(F.col("id").cast("double")).alias("features"), (F.col("id") % 2).alias("label_index"), F.lit(1.0).alias("weight")
+    )
+    with pytest.raises(Stop):
+        training.fit_members(rows, 2)
+    assert seen == [(3, 9_000)] * 4
+
+
 def test_every_meter_is_predicted_by_the_other_folds(trained):
     _, _, _, labelled = trained
     got = ens_mod.cross_validated_predictions(labelled, trees=10, boost_rounds=3, lr_iter=50).collect()
