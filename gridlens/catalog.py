@@ -538,7 +538,8 @@ def balanced_class_weights(spark, data_dir):
 
 
 def _scaled_labelled(spark, data_dir):
-    labelled = labelled_feature_matrix(spark, data_dir)
+    # Read for the schema, the statistics and the scaled rows.
+    labelled = materialize(labelled_feature_matrix(spark, data_dir))
     names = training.feature_schema(labelled)
     split = _labelled_split(spark, data_dir)
     flat = training.align_features(labelled, names, ["meter_id", "label"]).join(

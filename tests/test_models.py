@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from gridlens import catalog
 from gridlens.operators import features
 from gridlens.plans import ensemble as ens_mod
 from gridlens.plans import training
@@ -140,6 +141,12 @@ def test_fits_run_on_few_partitions_however_many_the_rows_come_in(spark, monkeyp
     assert seen == [(3, 9_000)] * 4
 
 
+def test_scaling_works_out_the_features_once(spark, sf0001):
+    scaled = catalog.apply_feature_scaler(spark, sf0001)
+    assert "consumption_kwh" not in scaled._jdf.queryExecution().executedPlan().toString()
+    assert scaled.count() > 0
+
+
 def test_every_meter_is_predicted_by_the_other_folds(trained):
     _, _, _, labelled = trained
     got = ens_mod.cross_validated_predictions(labelled, trees=10, boost_rounds=3, lr_iter=50).collect()
