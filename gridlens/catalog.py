@@ -660,7 +660,8 @@ def evaluate_saved_model(spark, data_dir):
 
 def label_disagreements(spark, data_dir):
     """Labelled meters whose registry label the saved ensemble contradicts; stored."""
-    preds = _labelled_predictions(spark, data_dir)
+    # A filter on lazy predictions would work out each model's scores several times over.
+    preds = materialize(_labelled_predictions(spark, data_dir).drop("probabilities"))
     out = preds.where(F.col("predicted_label") != F.col("label")).select(
         "meter_id", "label", "predicted_label", "probability"
     )

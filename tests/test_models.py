@@ -147,6 +147,24 @@ def test_scaling_works_out_the_features_once(spark, sf0001):
     assert scaled.count() > 0
 
 
+def test_disagreements_score_every_meter_once(spark, tmp_path, monkeypatch):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def predicted(meter):
+        scored.add(1)
+        return "EV_PV" if meter % 2 else "PV_Only"
+
+    predictions = spark.range(10).select(
+        F.col("id").alias("meter_id"), F.lit("PV_Only").alias("label"), predicted("id").alias("predicted_label"),
+        F.lit(0.5).alias("probability"), F.array(F.lit(0.5)).alias("probabilities"),
+    )
+    monkeypatch.setattr(catalog, "_labelled_predictions", lambda *_: predictions)
+    found = catalog.label_disagreements(spark, str(tmp_path)).collect()
+    assert sorted(r["meter_id"] for r in found) == [1, 3, 5, 7, 9]
+    assert scored.value == 10
+
+
 def test_every_meter_is_predicted_by_the_other_folds(trained):
     _, _, _, labelled = trained
     got = ens_mod.cross_validated_predictions(labelled, trees=10, boost_rounds=3, lr_iter=50).collect()
