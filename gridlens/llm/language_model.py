@@ -8,12 +8,13 @@ words). A document's own words are taken out of every count, so it can't vouch
 for itself.
 
 The counts are tables. Documents are gathered in chunks of bounded size. For one
-length of run after the other, each chunk gives a row for each of its distinct
-runs with its count; the rows are partitioned by the run's hash, where each meets
-the corpus's total, and those that other chunks have too go back. A run is looked
-up only if both shorter runs inside it occur in another document, as it can't
-occur there otherwise. A frequent run has one row for each chunk, however often
-it occurs, and the number of rows grows in proportion to the corpus.
+length of run after the other, each chunk sends its distinct runs, sorted by hash
+and cut at the same hashes as every other chunk's, with their counts. The pieces
+of one range of hashes meet in one group, and each gets back the corpus's totals
+in the order of its runs, so the runs themselves travel only once. A run is
+looked up only if both shorter runs inside it occur in another document, as it
+can't occur there otherwise. A frequent run is sent once by each chunk, however
+often it occurs, and what is sent grows in proportion to the corpus.
 
 Defined results: a null or empty text has no words and no score; the first word
 has no predecessor and is scored by its own count, the second has one; a word that no other
@@ -29,7 +30,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.sources.workspace import output_path, shuffles_freed, write_table
@@ -39,25 +40,33 @@ BACKOFF = 0.4
 ORDER = 3
 #: UTF-8 bytes of text in a chunk (more only if one document is longer).
 CHUNK_BYTES = 8_000_000
-#: Most rows of runs in one partition, about.
-PARTITION_ROWS = 3_000_000
+#: Chunks in one stored file; readers hold a file's chunks at once.
+CHUNKS_PER_FILE = 4
+#: Most runs in one range of hashes, about.
+RANGE_RUNS = 1_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 _CHUNK = pa.schema(
     [("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())), ("vocabulary", pa.binary()), ("words", pa.binary())]
-    + [("others", pa.list_(pa.binary()))]
 )
-_CHUNK_DDL = "chunk bigint, doc_ids array<bigint>, ends array<bigint>, vocabulary binary, words binary, others array<binary>"
+_CHUNK_DDL = "chunk bigint, doc_ids array<bigint>, ends array<bigint>, vocabulary binary, words binary"
+_RUNS = pa.schema([("part", pa.int64()), ("chunk", pa.int64()), ("runs", pa.binary()), ("counts", pa.binary())])
+_RUNS_DDL = "part bigint, chunk bigint, runs binary, counts binary"
+_TOTALS = pa.schema([("chunk", pa.int64()), ("length", pa.int64()), ("part", pa.int64()), ("totals", pa.binary())])
+_TOTALS_DDL = "chunk bigint, length bigint, part bigint, totals binary"
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """The numbers' first bytes, then their second ones and so on: small or slowly rising numbers compress well."""
-    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+    """The numbers, compressed: first their first bytes, then their second ones and so on, as small numbers' last bytes are all 0."""
+    data = numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], size, "zstd"), np.uint8) if size else np.empty(0, np.uint8)
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(planes.reshape(width, size // width).T).view(kind).ravel()
 
 
 def _chunk(ids: list, texts: list[pa.Array]) -> pa.RecordBatch:
@@ -69,7 +78,7 @@ def _chunk(ids: list, texts: list[pa.Array]) -> pa.RecordBatch:
     if (blank := pc.index(words.dictionary, "").as_py()) >= 0:  # white space at a text's edge
         real = number != blank
     ends = np.concatenate([[0], np.cumsum(real)])[split.offsets.to_numpy()[1:]]
-    row = [uuid.uuid4().int >> 65, ids, ends, hashes.tobytes(), _packed(number[real].astype(np.uint32)), []]
+    row = [uuid.uuid4().int >> 65, ids, ends, hashes.tobytes(), _packed(number[real].astype(np.uint32))]
     return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, _CHUNK)], schema=_CHUNK)
 
 
@@ -89,21 +98,14 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _chunk(ids, texts)
 
 
-def _documents(chunk: dict) -> np.ndarray:
-    """For each word of the chunk, the number of its document."""
-    return np.repeat(np.arange(len(chunk["ends"])), np.diff([0, *chunk["ends"]]))
+def _runs(words: np.ndarray, doc: np.ndarray, others: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the last words of the chunk's runs that are a word longer than the last of ``others``, and the runs' hashes.
 
-
-def _runs(chunk: dict, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the last words of the chunk's runs of ``length`` words, and the runs' hashes.
-
-    Runs whose first or last ``length - 1`` words no other document has are left out.
+    Runs whose first or last words, all but one, no other document has are left out.
     """
-    words = np.frombuffer(chunk["vocabulary"], np.uint64)[_unpacked(chunk["words"], np.uint32)]
-    if length == 1:
+    if not others:
         return np.arange(len(words)), words
-    doc, seen = _documents(chunk), _unpacked(chunk["others"][-1], np.uint32) > 0
-    first = length - 1
+    first, seen = len(others), others[-1] > 0
     ends = np.flatnonzero((doc[first:] == doc[: max(len(doc) - first, 0)]) & seen[first:] & seen[first - 1 : -1]) + first
     hashes = words[ends - first]
     for k in range(first - 1, -1, -1):
@@ -112,58 +114,85 @@ def _runs(chunk: dict, length: int) -> tuple[np.ndarray, np.ndarray]:
     return ends, hashes
 
 
-def _explode(length: int):
-    """Arrow function from chunks to rows of (run, chunk, times it occurs there)."""
+def _in_others(ends: np.ndarray, hashes: np.ndarray, doc: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """For each word of the chunk, how often other documents have the run that ends there.
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                chunk = batch.slice(k, 1).to_pylist()[0]
-                runs, counts = np.unique(_runs(chunk, length)[1], return_counts=True)
-                columns = [runs.view(np.int64), np.full(len(runs), chunk["chunk"]), counts]
-                yield from pa.table([pa.array(c, pa.int64()) for c in columns], ["run", "chunk", "n"]).to_batches(200_000)
-
-    return explode
+    ``totals`` has the corpus's counts of the chunk's distinct runs, by hash.
+    """
+    others = np.zeros(len(doc), np.int64)
+    if len(ends):
+        order = np.argsort(hashes, kind="stable")  # a run's documents stay in order
+        ends, hashes = ends[order], hashes[order]
+        new_run = np.concatenate([[False], hashes[1:] != hashes[:-1]])
+        own = np.cumsum(new_run | np.concatenate([[False], doc[ends[1:]] != doc[ends[:-1]]]))
+        others[ends] = totals[np.cumsum(new_run)] - np.bincount(own)[own]
+    return others
+
+
+def _counted(chunk: dict, totals: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The chunk's words, their documents' numbers, and for each length in ``totals`` the counts in other documents."""
+    words = np.frombuffer(chunk["vocabulary"], np.uint64)[_unpacked(chunk["words"], np.uint32)]
+    doc = np.repeat(np.arange(len(chunk["ends"])), np.diff([0, *chunk["ends"]]))
+    found: dict[int, list] = {}
+    for row in totals.sort_by([("length", "ascending"), ("part", "ascending")]).to_pylist():
+        found.setdefault(row["length"], []).append(_unpacked(row["totals"], np.int64))
+    others: list[np.ndarray] = []
+    for parts in found.values():
+        others.append(_in_others(*_runs(words, doc, others), doc, np.concatenate(parts)))
+    return words, doc, others
 
 
-def _add_counts(length: int):
-    """Arrow function that adds to a chunk, for each of its words, how often other documents have the run that ends there."""
+def _send_runs(n_parts: int):
+    """Arrow function from a chunk and the totals so far to its runs of the next length, a row for each range of hashes."""
+    starts = np.array([(k << 64) // n_parts for k in range(1, n_parts)], np.uint64)
 
-    def add_counts(chunks: pa.Table, shared: pa.Table) -> pa.Table:
+    def send_runs(chunks: pa.Table, totals: pa.Table) -> pa.Table:
         chunk = chunks.to_pylist()[0]
-        ends, hashes = _runs(chunk, length)
-        doc = _documents(chunk)
-        others = np.zeros(len(doc), np.uint32)
-        if len(ends):
-            runs, place, totals = np.unique(hashes, return_inverse=True, return_counts=True)
-            totals[np.searchsorted(runs, shared["run"].to_numpy().view(np.uint64))] = shared["total"].to_numpy()
-            _, own_place, own = np.unique(place * (doc[-1] + 1) + doc[ends], return_inverse=True, return_counts=True)
-            others[ends] = np.minimum(totals[place] - own[own_place], np.iinfo(np.uint32).max)
-        return pa.Table.from_pylist([chunk | {"others": [*chunk["others"], _packed(others)]}], _CHUNK)
+        runs, counts = np.unique(_runs(*_counted(chunk, totals))[1], return_counts=True)
+        cuts = np.searchsorted(runs, starts)
+        rows = [
+            (part, chunk["chunk"], _packed(np.diff(r, prepend=np.uint64(0))), _packed(n))
+            for part, (r, n) in enumerate(zip(np.split(runs, cuts), np.split(counts, cuts))) if len(r)
+        ]
+        return pa.Table.from_pylist([dict(zip(_RUNS.names, row)) for row in rows], _RUNS)
 
-    return add_counts
+    return send_runs
+
+
+def _add_up(length: int):
+    """Arrow function from all chunks' runs in one range of hashes to their totals in the corpus."""
+
+    def add_up(sent: pa.Table) -> pa.Table:
+        runs = [np.cumsum(_unpacked(r, np.uint64), dtype=np.uint64) for r in sent["runs"].to_pylist()]
+        counts = np.concatenate([_unpacked(n, np.int64) for n in sent["counts"].to_pylist()])
+        _, place = np.unique(np.concatenate(runs), return_inverse=True)
+        totals = np.bincount(place, weights=counts).astype(np.int64)[place]
+        packed = [_packed(t) for t in np.split(totals, np.cumsum([len(r) for r in runs])[:-1])]
+        columns = [sent["chunk"], pa.array([length] * len(packed), pa.int64()), sent["part"], pa.array(packed, pa.binary())]
+        return pa.table(columns, schema=_TOTALS)
+
+    return add_up
 
 
 def _score(total_words: int):
-    """Arrow function from chunks with all counts to the scores of their documents."""
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                chunk = batch.slice(k, 1).to_pylist()[0]
-                doc, n_words = _documents(chunk), np.diff([0, *chunk["ends"]])
-                place = np.arange(len(doc)) - np.repeat(np.cumsum(n_words) - n_words, n_words)  # in the document
-                shorter, *longer = (_unpacked(x, np.uint32).astype(np.int64) for x in chunk["others"])
-                logs = np.log(np.maximum(shorter, 1) / np.maximum(total_words - n_words[doc], 1))
-                for length, runs in enumerate(longer, 2):
-                    logs[place >= length - 1] += np.log(BACKOFF)
-                    seen = np.flatnonzero(runs)
-                    logs[seen] = np.log(runs[seen] / shorter[seen - 1])
-                    shorter = runs
-                sums = np.bincount(doc, weights=logs, minlength=len(n_words))
-                mean = [s / n if n else None for s, n in zip(sums.tolist(), n_words.tolist())]
-                columns = [pa.array(chunk["doc_ids"], pa.int64()), pa.array(n_words, pa.int64()), pa.array(mean, pa.float64())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "log_score"])
+    """Arrow function from a chunk and all totals to the scores of its documents."""
+
+    def score(chunks: pa.Table, totals: pa.Table) -> pa.Table:
+        chunk = chunks.to_pylist()[0]
+        n_words = np.diff([0, *chunk["ends"]])
+        _, doc, others = _counted(chunk, totals)
+        place = np.arange(len(doc)) - np.repeat(np.cumsum(n_words) - n_words, n_words)  # in the document
+        shorter = others[0] if others else np.zeros(len(doc), np.int64)
+        logs = np.log(np.maximum(shorter, 1) / np.maximum(total_words - n_words[doc], 1))
+        for length, runs in enumerate(others[1:], 2):
+            logs[place >= length - 1] += np.log(BACKOFF)
+            seen = np.flatnonzero(runs)
+            logs[seen] = np.log(runs[seen] / shorter[seen - 1])
+            shorter = runs
+        sums = np.bincount(doc, weights=logs, minlength=len(n_words))
+        mean = [s / n if n else None for s, n in zip(sums.tolist(), n_words.tolist())]
+        columns = [pa.array(chunk["doc_ids"], pa.int64()), pa.array(n_words, pa.int64()), pa.array(mean, pa.float64())]
+        return pa.table(columns, ["doc_id", "n_words", "log_score"])
 
     return score
 
@@ -176,20 +205,17 @@ def score_documents(docs: DataFrame, order: int = ORDER, id_col: str = "doc_id",
     spark = docs.sparkSession
     path = output_path(spark, "language_model", uuid.uuid4().hex)
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    chunks = write_table(rows.mapInArrow(_gather, _CHUNK_DDL), f"{path}/0")
+    chunks = write_table(rows.mapInArrow(_gather, _CHUNK_DDL), f"{path}/chunks", rows_per_file=CHUNKS_PER_FILE)
     total = chunks.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
-    partitions = max(spark.sparkContext.defaultParallelism, total // PARTITION_ROWS)
-    same_run = Window.partitionBy("run")
+    n_parts = max(spark.sparkContext.defaultParallelism, total // RANGE_RUNS)
+    totals = spark.createDataFrame([], _TOTALS_DDL)
     for length in range(1, order + 1):
-        runs = chunks.mapInArrow(_explode(length), "run bigint, chunk bigint, n bigint").repartition(partitions, "run")
-        # A window joins the table of totals to the rows that it sums up without sending them twice.
-        counted = runs.select("run", F.col("chunk").alias("holder"), F.sum("n").over(same_run).alias("total"), F.count("n").over(same_run).alias("chunks"))
-        shared = counted.where("chunks > 1").drop("chunks")
-        chunks = chunks.groupBy("chunk").cogroup(shared.groupBy("holder")).applyInArrow(_add_counts(length), _CHUNK_DDL)
-        if length < order:  # read twice by the next length
-            with shuffles_freed(spark):
-                chunks = write_table(chunks, f"{path}/{length}")
-    return chunks.mapInArrow(_score(total), "doc_id bigint, n_words bigint, log_score double")
+        sent = chunks.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(_send_runs(n_parts), _RUNS_DDL)
+        with shuffles_freed(spark):
+            added = write_table(sent.groupBy("part").applyInArrow(_add_up(length), _TOTALS_DDL), f"{path}/{length}")
+        totals = totals.unionByName(added)
+    scored = chunks.groupBy("chunk").cogroup(totals.groupBy("chunk"))
+    return scored.applyInArrow(_score(total), "doc_id bigint, n_words bigint, log_score double")
 
 
 def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:

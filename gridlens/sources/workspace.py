@@ -67,7 +67,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(versions[-1])
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, rows_per_file: int | None = None) -> DataFrame:
     """Store ``df`` as the table's new version and return it as stored.
 
     Earlier versions stay as they are: a stop during the write leaves the last
@@ -77,10 +77,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     A partitioned write is rebalanced on its partition columns first, so each
     partition value gets files of the advisory size (a large value is split over
     several tasks) instead of one small file from every task that holds it.
+
+    ``rows_per_file`` bounds the rows of a file, for tables with very large rows.
     """
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     w = df.write
+    if rows_per_file:
+        w = w.option("maxRecordsPerFile", rows_per_file)
     if partition_by:
         w = w.partitionBy(*partition_by)
     version = f"{path}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

@@ -386,6 +386,14 @@ def test_scores_equal_direct_counts(spark, monkeypatch):
     assert sorted(map(str, ((str(r[0]), r[1], None if r[2] is None else round(r[2], 6)) for r in got))) == sorted(map(str, want))
 
 
+def test_counts_take_less_room_than_the_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(language_model, "output_path", lambda spark, *parts: str(tmp_path))
+    texts = [(k, prose(1000, k)) for k in range(400)]
+    assert language_model.score_documents(table(spark, texts).coalesce(1)).count() == 400
+    stored = sum(p.stat().st_size for p in tmp_path.rglob("*.parquet"))
+    assert stored < 0.75 * sum(len(t) for _, t in texts)
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = table(spark, [])
     path = os.path.join(TOKENIZERS, token_counts.MODEL_FILE)
