@@ -8,7 +8,7 @@ aggregation, so zero-filling never biases a mean.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.operators.daily import (
@@ -20,7 +20,7 @@ from gridlens.operators.daily import (
 from gridlens.operators.profiles import hour_array, hourly_profile_arrays
 from gridlens.operators.series import CHUNK_KEYS, dealt_by_chunk
 from gridlens.operators.signatures import SIGNATURE_COLUMNS, load_signatures
-from gridlens.operators.summaries import centred, daily_measures, summarise, totals
+from gridlens.operators.summaries import centred, daily_measures, measures, totals
 
 ARRAY_FEATURES = ["peak_hour_mode", "avg_cons_hour", "avg_inj_hour"]
 FEATURE_COLUMNS = DAILY_MEASURES + ARRAY_FEATURES + SIGNATURE_COLUMNS
@@ -66,8 +66,13 @@ def zero_fill(matrix: DataFrame) -> DataFrame:
     return matrix.select(*out)
 
 
+def summarise_hours(rows: DataFrame) -> DataFrame:
+    """The measures of each meter and hour, and its last reading's time (``_last``), from :func:`dealt_by_chunk` rows."""
+    return rows.groupBy(*CHUNK_KEYS).agg(*measures(), F.max("ts").alias("_last"))
+
+
 def aggregates_from_hours(hours: DataFrame) -> DataFrame:
-    """The features of :func:`aggregate_features` from summaries per meter and hour (``_hour``).
+    """The features of :func:`aggregate_features` from the rows of :func:`summarise_hours`.
 
     Days and hours of the day are two groupings of the same summaries, worked
     out together, so that the summaries are needed once.
@@ -75,11 +80,15 @@ def aggregates_from_hours(hours: DataFrame) -> DataFrame:
     parts = centred(
         hours.withColumns({"date": F.to_date("_hour"), "hour": F.hour("_hour")}), ["meter_id", "date"]
     )
+    # A day's peak hour is the first with the day's largest reading.
+    largest = F.max("max_c").over(Window.partitionBy("meter_id", "date"))
+    parts = parts.withColumn("_peak", F.when(F.col("max_c") == largest, F.col("_last")))
+    peak = F.struct(F.min("_peak").alias("ts")).alias("peak")
     meter, date, hour = F.col("meter_id"), F.col("date"), F.col("hour")
-    groups = parts.groupingSets([[meter, date], [meter, hour]], meter, date, hour).agg(*totals())
+    groups = parts.groupingSets([[meter, date], [meter, hour]], meter, date, hour).agg(*totals(), peak)
     day = F.col("date").isNotNull()
-    measures = {name: F.when(day, c) for name, c in daily_measures().items()}
-    groups = groups.select("meter_id", "hour", "sum_c", "n_c", "sum_i", "n_i", *(c.alias(n) for n, c in measures.items()))
+    daily = {name: F.when(day, c) for name, c in daily_measures().items()}
+    groups = groups.select("meter_id", "hour", "sum_c", "n_c", "sum_i", "n_i", *(c.alias(n) for n, c in daily.items()))
 
     def profile(v: str):
         mean = F.struct("hour", F.try_divide(F.col(f"sum_{v}"), F.col(f"n_{v}")).alias("mean"))
@@ -102,7 +111,7 @@ def aggregates_from_hours(hours: DataFrame) -> DataFrame:
 def build_feature_matrix(readings: DataFrame) -> DataFrame:
     """One row of 89 features per meter in ``readings`` (three 24-element arrays)."""
     rows = dealt_by_chunk(readings)
-    aggregates = aggregates_from_hours(summarise(rows, CHUNK_KEYS))
+    aggregates = aggregates_from_hours(summarise_hours(rows))
     signatures = load_signatures(rows)
     return zero_fill(
         aggregates.join(signatures, "meter_id", "left").select("meter_id", *FEATURE_COLUMNS)

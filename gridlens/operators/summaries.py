@@ -22,15 +22,11 @@ def _number(c: Column) -> Column:
     return F.coalesce(c, F.lit(0.0))
 
 
-def summarise(readings: DataFrame, keys: list) -> DataFrame:
-    """One mergeable summary of consumption (``_c``) and injection (``_i``) for each of ``keys``.
-
-    ``peak`` orders readings by falling consumption, then time; its smallest
-    value tells when most was drawn.
-    """
+def measures() -> list[Column]:
+    """Aggregates of a summary, but for its ``peak``; all are plain numbers, so Spark can add them up in a hash table."""
     c, i = F.col(C), F.col(I)
     n, spread = F.count(c), F.count(c) * F.var_pop(c)
-    return readings.groupBy(*keys).agg(
+    return [
         F.count(F.lit(1)).alias("n_rows"),
         n.alias("n_c"),
         F.sum(c).alias("sum_c"),
@@ -39,12 +35,22 @@ def summarise(readings: DataFrame, keys: list) -> DataFrame:
         _number((F.kurtosis(c) + 3) * spread * spread / F.nullif(n, F.lit(0))).alias("m4_c"),
         F.min(c).alias("min_c"),
         F.max(c).alias("max_c"),
-        F.min(F.when(c.isNotNull(), F.struct((-c).alias("neg"), F.col("ts").alias("ts")))).alias("peak"),
         F.count(i).alias("n_i"),
         F.sum(i).alias("sum_i"),
         _number(F.count(i) * F.var_pop(i)).alias("m2_i"),
         F.max(i).alias("max_i"),
-    )
+    ]
+
+
+def summarise(readings: DataFrame, keys: list) -> DataFrame:
+    """One mergeable summary of consumption (``_c``) and injection (``_i``) for each of ``keys``.
+
+    ``peak`` orders readings by falling consumption, then time; its smallest
+    value tells when most was drawn.
+    """
+    c = F.col(C)
+    peak = F.min(F.when(c.isNotNull(), F.struct((-c).alias("neg"), F.col("ts").alias("ts"))))
+    return readings.groupBy(*keys).agg(*measures(), peak.alias("peak"))
 
 
 def centred(parts: DataFrame, keys: list[str]) -> DataFrame:
@@ -68,16 +74,16 @@ def centred(parts: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def totals() -> list[Column]:
-    """Aggregates that add up centred parts to one summary."""
+    """Aggregates that add up centred parts to one summary, but for its ``peak``."""
     added = ["n_rows", "n_c", "sum_c", "m2_c", "m3_c", "m4_c", "n_i", "sum_i", "m2_i"]
     return [F.sum(c).alias(c) for c in added] + [
-        F.min("min_c").alias("min_c"), F.max("max_c").alias("max_c"), F.min("peak").alias("peak"), F.max("max_i").alias("max_i")
+        F.min("min_c").alias("min_c"), F.max("max_c").alias("max_c"), F.max("max_i").alias("max_i")
     ]
 
 
 def combine(parts: DataFrame, keys: list[str]) -> DataFrame:
     """One summary for each of ``keys`` from any number of partial ones."""
-    return centred(parts, keys).groupBy(*keys).agg(*totals())
+    return centred(parts, keys).groupBy(*keys).agg(*totals(), F.min("peak").alias("peak"))
 
 
 def daily_measures(eps: float = EPS) -> dict[str, Column]:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlens import catalog
-from gridlens.operators import daily, summaries
+from gridlens.operators import daily, features, series, summaries
 from gridlens.streaming import jobs
 from gridlens.streaming.tables import read_batches
 from tests.fixtures import T0, readings_df, series_rows
@@ -45,6 +45,18 @@ def test_feature_matrix_reads_the_readings_once(spark, sf0001):
     assert plan.count("FileScan") == 1
 
 
+def test_hours_and_days_are_added_up_without_sorting(spark, sf0001):
+    hours = features.summarise_hours(series.dealt_by_chunk(catalog.readings(spark, sf0001)))
+    plan = features.aggregates_from_hours(hours)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_peak_hour_is_the_first_with_the_largest_reading(spark):
+    values = [1.0, None, 2.0, 5.0, 5.0, 4.0, 5.0, 1.0, None, 5.0]
+    matrix = features.build_feature_matrix(readings_df(spark, series_rows(values, start=T0 + dt.timedelta(hours=7)))).first()
+    assert matrix["peak_hour_mode"].index(1) == (T0 + dt.timedelta(hours=7, minutes=45)).hour
+
+
 def test_merged_batches_give_the_same_tables(spark, tmp_path):
     source, p = str(tmp_path / "feed"), {k: str(tmp_path / k) for k in ("daily", "hourly", "c1", "c2")}
 
