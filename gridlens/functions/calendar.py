@@ -73,14 +73,6 @@ def clock_micros(hour: int, minute: int = 0) -> int:
     return hour * MICROS_PER_HOUR + minute * MICROS_PER_MINUTE
 
 
-def in_clock_band(ts, start_hour: float, end_hour: float) -> Column:
-    """Clock time within [start, end], both ends included to the microsecond."""
-    tod = time_of_day_micros(ts)
-    lo = int(round(start_hour * MICROS_PER_HOUR))
-    hi = int(round(end_hour * MICROS_PER_HOUR))
-    return tod.between(lo, hi)
-
-
 def on_quarter_hour(ts) -> Column:
     """True when ts is exactly on :00, :15, :30 or :45 with zero seconds and fraction."""
     return (time_of_day_micros(ts) % QUARTER_HOUR_MICROS) == 0

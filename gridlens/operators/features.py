@@ -1,9 +1,9 @@
 """The per-meter feature matrix: daily means, usual peak hour, profiles, signatures.
 
-The readings are scanned and shuffled once, by meter and hour. One summary per
+The readings are scanned and shuffled once, by meter and day. One summary per
 hour gives both the daily statistics and the profiles; the load signatures walk
-through the same shuffled rows. NULL features become 0 only after all
-aggregation, so zero-filling never biases a mean.
+through the same shuffled rows once, in order. NULL features become 0 only
+after all aggregation, so zero-filling never biases a mean.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from gridlens.operators.daily import (
     peak_hour_flags,
 )
 from gridlens.operators.profiles import hour_array, hourly_profile_arrays
-from gridlens.operators.series import CHUNK_KEYS, dealt_by_chunk
+from gridlens.operators.series import DAY_KEYS, dealt_by_chunk
 from gridlens.operators.signatures import SIGNATURE_COLUMNS, load_signatures
 from gridlens.operators.summaries import centred, daily_measures, measures, totals
 
@@ -68,7 +68,7 @@ def zero_fill(matrix: DataFrame) -> DataFrame:
 
 def summarise_hours(rows: DataFrame) -> DataFrame:
     """The measures of each meter and hour, and its last reading's time (``_last``), from :func:`dealt_by_chunk` rows."""
-    return rows.groupBy(*CHUNK_KEYS).agg(*measures(), F.max("ts").alias("_last"))
+    return rows.groupBy(*DAY_KEYS, F.hour("ts").alias("hour")).agg(*measures(), F.max("ts").alias("_last"))
 
 
 def aggregates_from_hours(hours: DataFrame) -> DataFrame:
@@ -77,16 +77,14 @@ def aggregates_from_hours(hours: DataFrame) -> DataFrame:
     Days and hours of the day are two groupings of the same summaries, worked
     out together, so that the summaries are needed once.
     """
-    parts = centred(
-        hours.withColumns({"date": F.to_date("_hour"), "hour": F.hour("_hour")}), ["meter_id", "date"]
-    )
+    parts = centred(hours, DAY_KEYS)
     # A day's peak hour is the first with the day's largest reading.
-    largest = F.max("max_c").over(Window.partitionBy("meter_id", "date"))
+    largest = F.max("max_c").over(Window.partitionBy(*DAY_KEYS))
     parts = parts.withColumn("_peak", F.when(F.col("max_c") == largest, F.col("_last")))
     peak = F.struct(F.min("_peak").alias("ts")).alias("peak")
-    meter, date, hour = F.col("meter_id"), F.col("date"), F.col("hour")
+    meter, date, hour = F.col("meter_id"), F.col("_day"), F.col("hour")
     groups = parts.groupingSets([[meter, date], [meter, hour]], meter, date, hour).agg(*totals(), peak)
-    day = F.col("date").isNotNull()
+    day = F.col("_day").isNotNull()
     daily = {name: F.when(day, c) for name, c in daily_measures().items()}
     groups = groups.select("meter_id", "hour", "sum_c", "n_c", "sum_i", "n_i", *(c.alias(n) for n, c in daily.items()))
 

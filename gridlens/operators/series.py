@@ -15,18 +15,24 @@ meter and clock hour:
    are already partitioned by.
 
 The results are exactly those of a single scan over each meter's ordered rows.
+
+The load signatures need no row-level result. They gather each meter's day into
+one array (:func:`filled_days`) and go on with a row per day.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.functions.calendar import hour_start
+from gridlens.functions.calendar import hour_start, time_of_day_micros
 
 C = "consumption_kwh"
 I = "injection_kwh"
 CHUNK_KEYS = ["meter_id", "_hour"]
+DAY_KEYS = ["meter_id", "_day"]
 _UNB = Window.unboundedPreceding
 _UNF = Window.unboundedFollowing
 
@@ -44,20 +50,19 @@ def _meter_chunks() -> Window:
 
 
 def dealt_by_chunk(readings: DataFrame) -> DataFrame:
-    """The readings' series columns and chunk key, shuffled by chunk once for all that is built on them.
+    """The readings' series columns and day, shuffled by meter and day once for all that is built on them.
 
-    Rows without a meter or a time belong to no chunk and are left out. Every
+    Rows without a meter or a time belong to no day and are left out. Every
     use must read all the columns: Spark repeats the shuffle for a use that
     reads fewer.
     """
-    rows = readings.select("meter_id", "ts", C, I, hour_start("ts").alias("_hour"))
-    return rows.where("meter_id is not null and _hour is not null").repartition(*CHUNK_KEYS)
+    rows = readings.select("meter_id", "ts", C, I, F.to_date("ts").alias("_day"))
+    return rows.where("meter_id is not null and _day is not null").repartition(*DAY_KEYS)
 
 
 def with_chunks(readings: DataFrame) -> DataFrame:
-    """Add the chunk key ``_hour``, if it isn't there, and the row's position ``_rn`` inside its chunk."""
-    rows = readings if "_hour" in readings.columns else readings.withColumn("_hour", hour_start("ts"))
-    return rows.withColumn("_rn", F.row_number().over(chunk_window()))
+    """Add the chunk key ``_hour`` and the row's position ``_rn`` inside its chunk."""
+    return readings.withColumn("_hour", hour_start("ts")).withColumn("_rn", F.row_number().over(chunk_window()))
 
 
 def chunk_offsets(chunked: DataFrame) -> DataFrame:
@@ -133,7 +138,7 @@ def gap_filled(readings: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """
     keep = keep or []
     cols = ["meter_id", "ts", C, I] + [c for c in keep if c not in ("meter_id", "ts", C, I)]
-    chunked = with_chunks(readings.select(*cols, *(c for c in readings.columns if c == "_hour")))
+    chunked = with_chunks(readings.select(*cols))
     w = chunk_window()
     chunked = chunked.withColumn("_ff", F.last(C, ignorenulls=True).over(w.rowsBetween(_UNB, 0)))
     chunked = chunked.withColumn("_ff_prev", F.lag("_ff").over(w))
@@ -165,57 +170,77 @@ def gap_filled(readings: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
-def longest_true_runs(rows: DataFrame, flags: dict[str, Column]) -> DataFrame:
-    """Per meter, the most consecutive rows (in series order) where each flag holds.
+def filled_days(rows: DataFrame, aggregates: list[Column]) -> DataFrame:
+    """One row per meter and day of :func:`dealt_by_chunk` rows, with its gap-filled consumption in order as ``series``.
+
+    A day is filled forward from its own values. Before its first value the
+    series is NULL; :func:`carried_values` tells what belongs there.
+    ``aggregates`` are worked out over the columns ``filled_consumption`` (NULL
+    likewise), ``ts`` and ``clock``, its microseconds since midnight.
+    """
+    w = Window.partitionBy(*DAY_KEYS).orderBy(*_order_cols())
+    filled = F.last(C, ignorenulls=True).over(w.rowsBetween(_UNB, 0))
+    ordered = rows.withColumns({"_rn": F.row_number().over(w), "filled_consumption": filled})
+    by_place = F.sort_array(F.collect_list(F.struct("_rn", "filled_consumption")))
+    ordered = ordered.withColumn("clock", time_of_day_micros("ts"))
+    days = ordered.groupBy(*DAY_KEYS).agg(by_place.getField("filled_consumption").alias("series"), *aggregates)
+    # Days are read more than once. Shuffled again, they are made once; Spark leaves out a shuffle by the same keys in the same order.
+    return days.repartition(*reversed(DAY_KEYS))
+
+
+def carried_values(days: DataFrame) -> DataFrame:
+    """``days`` without their ``series``, but with ``fill``, the value for readings before the day's first value.
 
-    ``rows`` must carry the chunk columns of :func:`gap_filled`; ``flags`` maps
-    output names to boolean columns (NULL counts as false). All flags share one
-    in-chunk scan: each chunk reports, per flag, its leading run, trailing run,
-    longest inner run and size, and a window over the chunk table joins runs
-    that span chunk boundaries. Returns ``meter_id`` plus one BIGINT per flag,
-    0 when the flag never holds.
+    It is the latest value of an earlier day, else the meter's first, and NULL
+    only for a meter without any value. ``_n`` is the day's number of readings.
+    """
+    # Forward filling leaves no NULL after the first value.
+    first = F.get("series", F.size(F.filter("series", lambda x: x.isNull())))
+    ends = days.withColumns({"_n": F.size("series"), "_first": first, "_last": F.element_at("series", -1)}).drop("series")
+    by_day = Window.partitionBy("meter_id").orderBy("_day")
+    earlier = F.last("_last", ignorenulls=True).over(by_day.rowsBetween(_UNB, -1))
+    start = F.first("_first", ignorenulls=True).over(by_day.rowsBetween(_UNB, _UNF))
+    return ends.withColumn("fill", F.coalesce(earlier, start)).drop("_first", "_last")
+
+
+def with_true_runs(days: DataFrame, flags: dict[str, Callable[[Column, Column], Column]]) -> DataFrame:
+    """``days`` with, per flag, the most consecutive readings (in series order) where it holds, of runs that end or go on in the day.
+
+    ``days`` has the ``series`` of :func:`filled_days`, which is left out of the
+    result, and the ``fill`` of :func:`carried_values`. ``flags`` maps output
+    names to conditions on a value and the one before it (NULL counts as false);
+    a meter's first value has itself before it. Each day reports its leading,
+    trailing and longest run, and a window over the days joins runs that go on
+    past midnight. A run counts on each of its days with its length so far, so
+    a meter's largest number is its longest run.
     """
     names = list(flags)
-    # Order by the position itself: ``rows`` may have been re-sorted since ``_rn``
-    # was numbered, and exact duplicate rows tie on the series order.
-    w = Window.partitionBy(*CHUNK_KEYS).orderBy("_rn").rowsBetween(_UNB, 0)
-    flagged = rows.select(
-        *CHUNK_KEYS, "ts", C, I, "_rn", *[F.coalesce(flags[n], F.lit(False)).alias(f"_f_{n}") for n in names]
-    )
-    runs = {}
-    for n in names:
-        f = F.col(f"_f_{n}")
-        last_break = F.max(F.when(~f, F.col("_rn"))).over(w)
-        runs[f"_run_{n}"] = F.when(f, F.col("_rn") - F.coalesce(last_break, F.lit(0))).otherwise(0)
-    flagged = flagged.withColumns(runs)
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for n in names:
-        f = F.col(f"_f_{n}")
-        aggs += [
-            F.max(f"_run_{n}").alias(f"_inner_{n}"),
-            F.min(F.when(~f, F.col("_rn"))).alias(f"_first_{n}"),
-            F.max(F.when(~f, F.col("_rn"))).alias(f"_last_{n}"),
-        ]
-    chunks = flagged.groupBy(*CHUNK_KEYS).agg(*aggs)
-    wm = _meter_chunks()
-    before = wm.rowsBetween(_UNB, -1)
-    rows_before = F.coalesce(F.sum("_n").over(before), F.lit(0))
-    chunks = chunks.withColumn("_rows_before", rows_before)
-    marks = {}
-    for n in names:
-        all_true = F.col(f"_first_{n}").isNull()
-        suffix = F.col("_n") - F.coalesce(F.col(f"_last_{n}"), F.lit(0))
-        marks[f"_break_end_{n}"] = F.when(~all_true, F.col("_rows_before") + F.col("_n"))
-        marks[f"_break_suffix_{n}"] = F.when(~all_true, suffix)
-    chunks = chunks.withColumns(marks)
-    best = []
-    for n in names:
-        carry_in = (
-            F.coalesce(F.last(f"_break_suffix_{n}", ignorenulls=True).over(before), F.lit(0))
-            + F.col("_rows_before")
-            - F.coalesce(F.last(f"_break_end_{n}", ignorenulls=True).over(before), F.lit(0))
-        )
-        prefix = F.coalesce(F.col(f"_first_{n}") - 1, F.col("_n"))
-        best.append(F.greatest(F.col(f"_inner_{n}"), carry_in + prefix).alias(f"_best_{n}"))
-    per_chunk = chunks.select("meter_id", *best)
-    return per_chunk.groupBy("meter_id").agg(*[F.max(f"_best_{n}").cast("bigint").alias(n) for n in names])
+    none = F.lit(0).cast("bigint")
+    # ``lead`` is NULL until the flag has failed once.
+    start = F.struct(none.alias("run"), none.alias("best"), F.lit(None).cast("bigint").alias("lead"))
+
+    def step(seen: Column, x: Column) -> Column:
+        value = F.coalesce(x, F.col("fill"))
+        out = [value.alias("value")]
+        for n in names:
+            holds = F.coalesce(flags[n](value, seen["value"]), F.lit(False))
+            run = F.when(holds, seen[n]["run"] + 1).otherwise(none)
+            lead = F.when(holds, seen[n]["lead"]).otherwise(F.coalesce(seen[n]["lead"], seen[n]["run"]))
+            out.append(F.struct(run.alias("run"), F.greatest(seen[n]["best"], run).alias("best"), lead.alias("lead")).alias(n))
+        return F.struct(*out)
+
+    def ends_of(seen: Column) -> Column:
+        # An array, because Spark would walk once for each field of a struct.
+        return F.array(*(seen[n][x] for n in names for x in ("run", "best", "lead")))
+
+    walked = F.aggregate("series", F.struct(F.col("fill").alias("value"), *[start.alias(n) for n in names]), step, ends_of)
+    ends = days.withColumns({"_n": F.size("series").cast("bigint"), "_runs": walked}).drop("series")
+    before = Window.partitionBy("meter_id").orderBy("_day").rowsBetween(_UNB, -1)
+    ends = ends.withColumn("_before", F.coalesce(F.sum("_n").over(before), none))
+    longest = {}
+    for k, n in enumerate(names):
+        run, best, lead = (F.col("_runs")[3 * k + x] for x in range(3))
+        # The run that reaches into a day began right after the last failure on an earlier one.
+        began = F.last(F.when(lead.isNotNull(), F.col("_before") + F.col("_n") - run), ignorenulls=True).over(before)
+        longest[n] = F.greatest(best, F.col("_before") - F.coalesce(began, none) + F.coalesce(lead, F.col("_n")))
+    return ends.withColumns(longest).drop("_n", "_runs", "_before")

@@ -1,17 +1,25 @@
 """Behavioural load signatures of each meter, read from its gap-filled series.
 
-All aggregates are computed per meter-hour chunk first (sums and counts), then
+All aggregates are computed per meter and day first (sums and counts), then
 combined per meter, so a very large meter is spread over many tasks. The two
-run-length signatures use :func:`gridlens.operators.series.longest_true_runs`.
+run-length signatures use :func:`gridlens.operators.series.with_true_runs`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.functions.calendar import EPS, epsilon_ratio, in_clock_band
-from gridlens.operators.series import CHUNK_KEYS, gap_filled, longest_true_runs
+from gridlens.functions.calendar import EPS, MICROS_PER_HOUR, epsilon_ratio, time_of_day_micros
+from gridlens.operators.series import (
+    CHUNK_KEYS,
+    DAY_KEYS,
+    carried_values,
+    dealt_by_chunk,
+    filled_days,
+    gap_filled,
+    with_true_runs,
+)
 
 # Clock-time bands of the signatures, in hours; both ends are included.
 BANDS = {
@@ -33,42 +41,34 @@ SIGNATURE_COLUMNS = [
 ]
 
 
-def _chunk_partials(filled: DataFrame, bands: dict) -> DataFrame:
-    f = F.col("filled_consumption")
-    weekend = F.weekday("ts") >= 5
-    aggs = [
-        F.sum(f).alias("_sum"),
-        F.count(f).alias("_cnt"),
-        F.max(f).alias("_max"),
-        F.min(f).alias("_min"),
-        F.sum(F.when(weekend, f)).alias("_we_sum"),
-        F.count(F.when(weekend, f)).alias("_we_cnt"),
-        F.sum(F.when(~weekend, f)).alias("_wd_sum"),
-        F.count(F.when(~weekend, f)).alias("_wd_cnt"),
+def _partials(bands: dict) -> list[Column]:
+    """Extremes of the filled consumption, and its sums, values and unfilled rows in all, on weekends, on weekdays and by band.
+
+    They are arrays, so that every use of them reads the same columns.
+    """
+    f, weekend = F.col("filled_consumption"), F.weekday("ts") >= 5
+    parts = [F.lit(True), weekend, ~weekend]
+    parts += [F.col("clock").between(*(int(round(h * MICROS_PER_HOUR)) for h in band)) for band in bands.values()]
+    return [
+        F.array(F.min(f), F.max(f)).alias("extremes"),
+        F.array(*(F.sum(F.when(p, f)) for p in parts)).alias("sums"),
+        F.array(*(F.count(F.when(p, f)) for p in parts)).alias("counts"),
+        F.array(*(F.count_if(p & f.isNull()) for p in parts)).alias("unfilled"),
     ]
-    for name, (lo, hi) in bands.items():
-        inside = in_clock_band("ts", lo, hi)
-        aggs += [
-            F.sum(F.when(inside, f)).alias(f"_{name}_sum"),
-            F.count(F.when(inside, f)).alias(f"_{name}_cnt"),
-            F.count(F.when(inside, F.lit(1))).alias(f"_{name}_rows"),
-        ]
-    return filled.groupBy(*CHUNK_KEYS).agg(*aggs)
 
 
-def _mean(prefix: str):
-    return F.try_divide(F.sum(f"{prefix}_sum"), F.sum(f"{prefix}_cnt"))
+def _total(k: int) -> Column:
+    """Sum of part ``k`` with ``fill`` in its unfilled rows."""
+    n = F.col("unfilled")[k]
+    return F.coalesce(F.col("sums")[k], F.lit(0.0)) + F.when((n > 0) & F.col("fill").isNotNull(), n * F.col("fill")).otherwise(0.0)
 
 
-def _meter_level(partials: DataFrame, bands: dict) -> DataFrame:
-    return partials.groupBy("meter_id").agg(
-        F.try_divide(F.sum("_sum"), F.sum("_cnt")).alias("mean_f"),
-        F.max("_max").alias("max_f"),
-        F.min("_min").alias("min_f"),
-        _mean("_we").alias("weekend_mean"),
-        _mean("_wd").alias("weekday_mean"),
-        *[_mean(f"_{b}").alias(f"{b}_mean") for b in bands],
-    )
+def _values(k: int) -> Column:
+    return F.col("counts")[k] + F.when(F.col("fill").isNotNull(), F.col("unfilled")[k]).otherwise(0)
+
+
+def _mean(k: int) -> Column:
+    return F.try_divide(F.sum(_total(k)), F.sum(_values(k)))
 
 
 def time_of_day_band_means(readings: DataFrame, bands: dict | None = None) -> DataFrame:
@@ -77,10 +77,11 @@ def time_of_day_band_means(readings: DataFrame, bands: dict | None = None) -> Da
     Every band appears for every meter, with a NULL mean when it has no value.
     """
     bands = bands or BANDS
-    partials = _chunk_partials(gap_filled(readings), bands)
+    filled = gap_filled(readings).withColumn("clock", time_of_day_micros("ts"))
+    partials = filled.groupBy(*CHUNK_KEYS).agg(*_partials(bands)).withColumn("fill", F.lit(None).cast("double"))
     per_meter = partials.groupBy("meter_id").agg(
-        *[_mean(f"_{b}").alias(f"{b}_mean") for b in bands],
-        *[F.sum(f"_{b}_rows").alias(f"{b}_rows") for b in bands],
+        *[_mean(k).alias(f"{b}_mean") for k, b in enumerate(bands, 3)],
+        *[F.sum(F.col("counts")[k] + F.col("unfilled")[k]).alias(f"{b}_rows") for k, b in enumerate(bands, 3)],
     )
     stacked = F.array(
         *[
@@ -103,45 +104,39 @@ def load_signatures(readings: DataFrame, eps: float = EPS, bands: dict | None =
     increases, counted in steps.
     """
     bands = bands or BANDS
-    filled = gap_filled(readings)
-    partials = _chunk_partials(filled, bands)
-    meter = _meter_level(partials, bands)
+    rows = readings if "_day" in readings.columns else dealt_by_chunk(readings)
+    days = filled_days(rows, _partials(bands))
 
-    # The meter mean travels to its rows through the chunk table (one row per
-    # chunk, taken from the partials), so the join is on the chunk key that the
-    # rows are already partitioned by.
+    # The meter mean travels to the series through the days, so that a large
+    # meter's series needn't meet in one task.
     whole = Window.partitionBy("meter_id")
-    chunk_mean = partials.select(
-        *CHUNK_KEYS,
-        F.try_divide(F.sum("_sum").over(whole), F.sum("_cnt").over(whole)).alias("mean_f"),
-        (F.max("_max").over(whole) > F.min("_min").over(whole)).alias("_varies"),
+    least, most = (F.col("extremes")[k] for k in (0, 1))
+    level = carried_values(days).select(
+        *DAY_KEYS,
+        "fill",
+        F.try_divide(F.sum(_total(0)).over(whole), F.sum(_values(0)).over(whole)).alias("mean_f"),
+        (F.max(most).over(whole) > F.min(least).over(whole)).alias("_varies"),
     )
-    with_mean = filled.join(chunk_mean, CHUNK_KEYS)
-    runs = longest_true_runs(
-        with_mean,
+    runs = with_true_runs(
+        days.join(level, DAY_KEYS),
         {
-            "longest_above_mean": F.col("_varies") & (F.col("filled_consumption") > F.col("mean_f")),
-            "longest_increase_streak": F.col("interval_delta") > 0,
+            "longest_above_mean": lambda value, before: F.col("_varies") & (value > F.col("mean_f")),
+            "longest_increase_streak": lambda value, before: value > before,
         },
     )
+    meter = runs.groupBy("meter_id").agg(
+        F.max(most).alias("max_f"),
+        *[_mean(k).alias(f"{p}_mean") for k, p in enumerate(["all", "weekend", "weekday", *bands])],
+        *[F.max(n).alias(n) for n in SIGNATURE_COLUMNS[5:]],
+    )
 
     m = F.col
-    sig = meter.select(
+    return meter.select(
         "meter_id",
-        (m("midday_mean") - m("mean_f")).alias("midday_dip"),
+        (m("midday_mean") - m("all_mean")).alias("midday_dip"),
         (m("evening_mean") - m("afternoon_mean")).alias("evening_ramp"),
         epsilon_ratio(m("night_mean"), m("day_mean"), eps).alias("night_day_ratio"),
         epsilon_ratio(m("weekend_mean"), m("weekday_mean"), eps).alias("weekend_load_factor"),
-        epsilon_ratio(m("max_f"), m("mean_f"), eps).alias("peak_to_avg"),
-    )
-    return _assemble(sig, runs)
-
-
-def _assemble(sig: DataFrame, runs: DataFrame) -> DataFrame:
-    joined = sig.join(runs, "meter_id", "left")
-    return joined.select(
-        "meter_id",
-        *SIGNATURE_COLUMNS[:5],
-        F.coalesce("longest_above_mean", F.lit(0).cast("bigint")).alias("longest_above_mean"),
-        F.coalesce("longest_increase_streak", F.lit(0).cast("bigint")).alias("longest_increase_streak"),
+        epsilon_ratio(m("max_f"), m("all_mean"), eps).alias("peak_to_avg"),
+        *SIGNATURE_COLUMNS[5:],
     )

@@ -1,12 +1,13 @@
 """Summaries that add up, and what is built on them."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridlens import catalog
-from gridlens.operators import daily, features, series, summaries
+from gridlens.operators import daily, features, series, signatures, summaries
 from gridlens.streaming import jobs
 from gridlens.streaming.tables import read_batches
 from tests.fixtures import T0, readings_df, series_rows
@@ -45,6 +46,22 @@ def test_feature_matrix_reads_the_readings_once(spark, sf0001):
     assert plan.count("FileScan") == 1
 
 
+def test_feature_matrix_puts_the_readings_in_order_once(spark, sf0001):
+    matrix = catalog.build_feature_matrix(spark, sf0001)
+    matrix.collect()
+    plan = matrix._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall(r"Sort \[meter_id#\d+L? ASC NULLS FIRST, _\w+#\d+ ASC NULLS FIRST, \w+#", plan)) == 1
+
+
+def test_signatures_carry_values_and_runs_past_midnight(spark):
+    # Three readings a day: the second day begins without a value, the third has none.
+    values = [None, 1, 2, None, 3, 4, None, None, None, 5, 6, 0]
+    got = signatures.load_signatures(readings_df(spark, series_rows(values, step_minutes=8 * 60))).first()
+    filled = [1, 1, 2, 2, 3, 4, 4, 4, 4, 5, 6, 0]
+    assert got["peak_to_avg"] == pytest.approx(6 / (sum(filled) / 12 + 1e-6))
+    assert (got["longest_above_mean"], got["longest_increase_streak"]) == (6, 2)
+
+
 def test_hours_and_days_are_added_up_without_sorting(spark, sf0001):
     hours = features.summarise_hours(series.dealt_by_chunk(catalog.readings(spark, sf0001)))
     plan = features.aggregates_from_hours(hours)._jdf.queryExecution().executedPlan().toString()
