@@ -37,10 +37,11 @@ END_TOKEN = 1
 #: Remainders packed together in one task.
 GROUP_PIECES = 50_000
 #: Words whose ids a worker remembers before it starts afresh.
-_CACHED_STEMS = 600_000
+_CACHED_STEMS = 300_000
 #: The same between two tasks.
-_IDLE_STEMS = 200_000
-_SLICE_BYTES = 3_000_000
+_IDLE_STEMS = 100_000
+#: Text encoded at once; the arrays of its words take some fifty times as much memory.
+_SLICE_BYTES = 1_500_000
 _LENGTH_BINS = 256
 _SOLVER_STEPS = 150
 
@@ -129,16 +130,18 @@ class WordEncoder:
 
 @lru_cache(maxsize=2)
 def _encoder(definition: bytes) -> WordEncoder:
+    # A task has one core. Threads of the tokenizer's own would each hold on to memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(definition)
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with a few megabytes of text each, or a single row."""
+    """Parts of a batch with at most ``_SLICE_BYTES`` of text each, or a single row."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     at = 0
     while at < len(ends):
         before = ends[at - 1] if at else 0
-        stop = max(at + 1, int(np.searchsorted(ends, before + _SLICE_BYTES)))
+        stop = max(at + 1, int(np.searchsorted(ends, before + _SLICE_BYTES, side="right")))
         yield batch.slice(at, stop - at)
         at = stop
 

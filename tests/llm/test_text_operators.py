@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -147,6 +148,14 @@ def test_token_counts_equal_whole_encodings(spark):
         assert encoder.count([t or "" for _, t in texts], chunk, overlap) == [len(model.encode(t or "")) for _, t in texts]
 
 
+def test_packing_encodes_little_text_at_once():
+    texts = ["a" * 400_000] * 10 + ["b" * 5_000_000, None]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(12)), "text": texts})
+    parts = [part["text"].to_pylist() for part in packing._slices(batch)]
+    assert [t for part in parts for t in part] == texts
+    assert all(len(part) == 1 or sum(len(t or "") for t in part) <= 1_500_000 for part in parts)
+
+
 def test_packing_keeps_every_token_once(spark):
     path = os.path.join(TOKENIZERS, packing.TOKENIZER_FILE)
     tokenizer = Tokenizer.from_file(path)
