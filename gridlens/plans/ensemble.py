@@ -5,8 +5,9 @@ Each training run has its own folder under the model folder, and the table
 leaves the old model or the new one, whole. Layout of a run:
 ``schema`` (position, feature), ``scaler`` (position, feature, mean, scale),
 ``classes`` (label, label_index), ``logistic_regression``, ``random_forest``,
-``boosted_trees/<k>`` (one binary model per class), plus the evaluation
-tables ``metrics``, ``confusion_matrix`` and ``classification_report``.
+``boosted_trees/<k>`` (one binary model per class), plus ``scaled``, the
+labelled meters' scaled features, and the evaluation tables ``metrics``,
+``confusion_matrix`` and ``classification_report``.
 Scoring loads everything once and is a narrow map over the feature matrix.
 """
 
@@ -115,7 +116,11 @@ class Ensemble:
     def predict(self, matrix: DataFrame, keep: list[str] | None = None) -> DataFrame:
         """One row per meter: predicted_label and its ensemble probability."""
         keep = keep or ["meter_id"]
-        scored = self.member_scores(self.scaled(matrix, keep))
+        return self.predict_scaled(self.scaled(matrix, keep), keep)
+
+    def predict_scaled(self, scaled: DataFrame, keep: list[str]) -> DataFrame:
+        """:meth:`predict` for rows of :meth:`scaled`."""
+        scored = self.member_scores(scaled)
         p = soft_vote([f"p_{m}" for m in MEMBERS])
         voted = scored.select(*keep, p.alias("probabilities"))
         idx = argmax_index(F.col("probabilities"))
@@ -180,6 +185,7 @@ def train_and_save(labelled: DataFrame, path: str) -> DataFrame:
     run = new_run(path)
     ens.write(spark, run)
     write_table(split, os.path.join(run, "split"))
+    write_table(scaled.select("meter_id", "label", "split", "features"), os.path.join(run, "scaled"))
     write_table(training.schema_frame(spark, ens.features), os.path.join(run, "feature_schema"))
     metrics, preds = evaluate(ens, scaled)
     vote = preds["soft_vote"]

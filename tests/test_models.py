@@ -184,6 +184,39 @@ def test_training_stores_scores_and_reports(spark, trained, tmp_path):
         assert read_table(spark, os.path.join(ens_mod.published_run(spark, str(tmp_path / "m")), name)).count() > 0
 
 
+def _unwanted(*_):
+    raise AssertionError("the features were worked out again")
+
+
+def test_surveyed_meters_are_scored_on_the_features_of_their_training(spark, trained, tmp_path, monkeypatch):
+    path = str(tmp_path / "m")
+    monkeypatch.setattr(ens_mod, "train_ensemble", lambda *_: trained[:3])
+    ens_mod.train_and_save(trained[3], path)
+    monkeypatch.setattr(catalog, "model_dir", lambda *_: path)
+    want = {r["meter_id"]: r["probabilities"] for r in trained[0].predict(trained[3]).collect()}
+    monkeypatch.setattr(catalog, "labelled_feature_matrix", _unwanted)
+    got = catalog.soft_vote_ensemble(spark, "").collect()
+    assert len(got) == 6 and all(r["probabilities"] == pytest.approx(want[r["meter_id"]]) for r in got)
+    assert catalog.evaluate_saved_model(spark, "").agg(F.sum("n")).first()[0] == 30
+
+
+def test_a_model_trained_for_predictions_learns_from_their_features(spark, trained, tmp_path, monkeypatch):
+    worked_out, learned = [], []
+    surveyed = trained[3].where("meter_id <= 20").select("meter_id", "label")
+
+    def train_ensemble(labelled):
+        learned.extend(r["meter_id"] for r in labelled.collect())
+        return trained[:3]
+
+    monkeypatch.setattr(ens_mod, "train_ensemble", train_ensemble)
+    monkeypatch.setattr(catalog, "model_dir", lambda *_: str(tmp_path / "m"))
+    monkeypatch.setattr(catalog, "labelled_meters_df", lambda *_: surveyed)
+    monkeypatch.setattr(catalog, "build_feature_matrix", lambda *_: worked_out.append(1) or trained[3].drop("label"))
+    monkeypatch.setattr(catalog, "labelled_feature_matrix", _unwanted)
+    assert catalog.align_to_feature_schema(spark, "").count() == 30
+    assert sorted(learned) == list(range(1, 21)) and worked_out == [1]
+
+
 def test_a_stopped_training_leaves_the_old_model(spark, trained, tmp_path, monkeypatch):
     ens, _, _, labelled = trained
     path = str(tmp_path / "m")
